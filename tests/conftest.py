@@ -75,7 +75,7 @@ def duckdb_rows(sql: str, root: str, extra: dict[str, pd.DataFrame] | None = Non
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):

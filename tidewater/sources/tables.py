@@ -6,7 +6,8 @@ numbered manifest files:
 
 * ``append``: a Parquet folder whose rows are added to the table;
 * ``replace``: a Parquet folder that becomes the whole table;
-* ``delete``: a Parquet folder of key rows; earlier rows matching a key are dropped.
+* ``delete``: a Parquet folder of key rows; earlier rows matching a key are dropped;
+* ``mark``: no rows, only a tag recording that a run happened (an empty append).
 
 A table that the warehouse has not written yet starts from its input file, if one
 exists. New data is always written before the manifest that makes it visible, so a
@@ -123,7 +124,7 @@ class Warehouse:
     def segments(self, name: str, tag_prefix: str = "") -> list[str]:
         """Paths of the appended segments whose tag starts with ``tag_prefix``."""
         return [e["path"] for e in self._current(name)
-                if e["op"] != "delete" and (e.get("tag") or "").startswith(tag_prefix)]
+                if e["op"] in ("append", "replace") and (e.get("tag") or "").startswith(tag_prefix)]
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The table as of its latest manifest; an empty frame if it was never written."""
@@ -145,10 +146,20 @@ class Warehouse:
 
     # -- writing ----------------------------------------------------------------
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add the rows of ``df``; returns them as written."""
+        """Add the rows of ``df``; returns them as written.
+
+        An empty result is not committed, so a load that finds nothing new leaves
+        the table's manifest as it was (its ``tag`` is still recorded).
+        """
         path = self._new_segment(name, df)
-        self._commit(name, self._current(name) + [{"op": "append", "path": path, "tag": tag}])
-        return self.spark.read.schema(df.schema).parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path)
+        entry = {"op": "append", "path": path, "tag": tag}
+        if written.isEmpty():
+            if tag is None:
+                return written
+            entry = {"op": "mark", "path": path, "tag": tag}
+        self._commit(name, self._current(name) + [entry])
+        return written
 
     def replace(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``df`` the whole table; the new rows are written before the switch."""
