@@ -77,6 +77,8 @@ def duckdb_rows(sql: str, root: str, extra: dict[str, pd.DataFrame] | None = Non
 def _norm(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return [_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v)]
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -105,7 +107,14 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for ra, re_ in zip(a, e):
         for col, x, y in zip(actual.columns, ra, re_):
-            if isinstance(x, float) and isinstance(y, float):
+            if isinstance(x, list) and isinstance(y, list):
+                assert len(x) == len(y), (col, ra, re_)
+                for xi, yi in zip(x, y):
+                    if isinstance(xi, float) and isinstance(yi, float):
+                        assert math.isclose(xi, yi, rel_tol=rel, abs_tol=abs_tol), (col, ra, re_)
+                    else:
+                        assert xi == yi, (col, ra, re_)
+            elif isinstance(x, float) and isinstance(y, float):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), (col, ra, re_)
             elif isinstance(x, datetime.date) and isinstance(y, datetime.date) and type(x) is not type(y):
                 assert str(x)[:10] == str(y)[:10], (col, ra, re_)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ENTITY = ("entity",)
@@ -139,3 +139,54 @@ def replacement_rows(daily: DataFrame, series: str, run_at: str, keys: Sequence[
     return (daily.filter((F.col("series_name") == series) & F.col("value").isNotNull())
             .select(*keys, "date", "series_name", "series_id", "value",
                     F.to_timestamp_ntz(F.lit(run_at)).alias("ingested_at")))
+
+
+def sequential_loads(daily: DataFrame, validation: DataFrame, observations: DataFrame, run_col: str,
+                     run_at: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame:
+    """The rows that loading several runs one after another, in ``run_col`` order,
+    would append, computed for all runs at once.
+
+    ``daily`` and ``validation`` carry ``run_col``; ``run_at`` maps each run to its load
+    time. An entity failing validation in a run loads nothing in that run. A row is
+    appended when it is dated after the stored mark and after every date its entity
+    and series appended in earlier runs. Because a row at or before that mark would
+    not have raised it, the earlier runs' contribution is simply the latest date of
+    their passing rows, a running maximum over runs: one window per entity and series
+    whose length is the number of runs.
+    """
+    ks = [*keys, "series_name"]
+    failed = validation.filter(~F.col("passed")).select(*keys, run_col).distinct()
+    passing = daily.join(failed, [*keys, run_col], "left_anti")
+    tops = passing.groupBy(*ks, run_col).agg(F.max("date").alias("_top"))
+    w = Window.partitionBy(*ks).orderBy(run_col).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = tops.select(*ks, run_col, F.max("_top").over(w).alias("_earlier"))
+    marked = (passing.join(earlier, [*ks, run_col], "left")
+              .join(high_water_marks(observations, keys), ks, "left"))
+    mark = F.greatest(F.col("mark_date"), F.col("_earlier"))
+    fresh = marked.filter(mark.isNull() | (F.col("date") > mark)).join(run_at, run_col)
+    return fresh.select(run_col, *keys, "date", "series_name", "series_id", "value", "ingested_at")
+
+
+def run_audits(appended: DataFrame, validation: DataFrame, catalog: DataFrame, run_at: DataFrame,
+               run_col: str, run_id: F.Column, keys: Sequence[str] = ENTITY) -> DataFrame:
+    """One audit row per run, as :func:`ingestion_audit` gives for a single run."""
+    entity = keys[0]
+    stats = appended.groupBy(run_col).agg(F.count(F.lit(1)).alias("n"), F.min("date").alias("lo"),
+                                          F.max("date").alias("hi"))
+    verdict = validation.groupBy(run_col).agg(
+        F.count_distinct(entity).alias("n_entities"),
+        F.count_distinct(F.when(~F.col("passed"), F.col(entity))).alias("n_failed"),
+        F.count_if(~F.col("passed")).alias("n_failed_series"))
+    configured = _one_row(catalog.agg(F.count_if(F.col("is_active")).alias("n_series")))
+    row = (run_at.join(stats, run_col, "left").join(verdict, run_col, "left")
+           .withColumn("_one", F.lit(1)).join(configured, "_one"))
+    failed = (F.coalesce(F.col("n_entities"), F.lit(0)) > 0) & (F.col("n_failed") == F.col("n_entities"))
+    message = F.format_string("validation failed for every entity (%d series failed)", F.col("n_failed_series"))
+    return row.select(
+        run_id.alias("run_id"), F.col("ingested_at").alias("run_at"),
+        F.col("n_series").cast("int").alias("series_pulled"),
+        F.when(failed, F.lit(0)).otherwise(F.coalesce(F.col("n"), F.lit(0))).cast("int").alias("rows_inserted"),
+        F.when(failed, F.lit(None)).otherwise(F.col("lo")).cast("date").alias("min_date"),
+        F.when(failed, F.lit(None)).otherwise(F.col("hi")).cast("date").alias("max_date"),
+        F.when(failed, F.lit("failed")).otherwise(F.lit("success")).alias("status"),
+        F.when(failed, message).alias("error_message"))

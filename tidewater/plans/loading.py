@@ -79,17 +79,28 @@ def load_quotes(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at: st
 
     Steps: write the daily extract; validate it and record the failed entity series;
     append the rows of passing entities dated after the marks; append the audit row.
-    A rerun of the same extract appends nothing.
+    A rerun of the same extract appends nothing. A run id whose rows were already
+    committed is resumed: its rows are not appended again, only a missing audit row
+    is written, so replaying a run never changes the tables twice.
     """
+    tag = f"run:{run_id}"
     catalog = warehouse.read("series_catalog")
     daily = warehouse.append("daily_extract", ing.daily_quote_averages(quotes, catalog))
     checked = ing.validate_extract(daily).withColumn("run_id", F.lit(run_id))
     validation = warehouse.append("extract_validation", checked)
-    observations = warehouse.read("observations")
-    rows = ing.loadable_rows(daily, validation, observations, run_at)
-    appended = warehouse.append("observations", rows, tag=f"run:{run_id}")
-    audit_row = ing.ingestion_audit(appended, validation, catalog, run_id, run_at)
-    audit = warehouse.append("ingestion_runs", audit_row, tag=f"run:{run_id}")
+    if tag in warehouse.tags("observations"):
+        done = warehouse.segments("observations", tag)
+        appended = (warehouse.spark.read.schema(OBSERVATIONS).parquet(*done) if done
+                    else warehouse.spark.createDataFrame([], OBSERVATIONS))
+    else:
+        observations = warehouse.read("observations")
+        rows = ing.loadable_rows(daily, validation, observations, run_at)
+        appended = warehouse.append("observations", rows, tag=tag)
+    if tag in warehouse.tags("ingestion_runs"):
+        audit = warehouse.read("ingestion_runs").filter(F.col("run_id") == run_id)
+    else:
+        audit_row = ing.ingestion_audit(appended, validation, catalog, run_id, run_at)
+        audit = warehouse.append("ingestion_runs", audit_row, tag=tag)
     return LoadResult(appended.select(*OBSERVATIONS.fieldNames()), audit, validation)
 
 
