@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from frames import assert_same_rows, duckdb_rows, spark_rows
 
 from tidewater.plans import features as jobs
 
