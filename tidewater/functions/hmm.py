@@ -41,41 +41,124 @@ def _scaled(log_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.exp(log_b - shift), shift[:, :, 0]
 
 
-def forward(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray):
-    """Scaled forward pass. Returns (alpha (S, T, k), scale (S, T), loglik (S,))."""
-    b, shift = _scaled(log_b)
+def _blocks(t_: int) -> tuple[int, int]:
+    """Block length and count for the blocked recursions over ``t_`` - 1 steps."""
+    steps = max(t_ - 1, 1)
+    length = max(int(np.ceil(np.sqrt(steps))), 1)
+    return length, int(np.ceil(steps / length))
+
+
+def _blocked(b: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """Emissions of steps 1..T-1 laid out (block step, S, block, k), padded with ones.
+
+    A padded step multiplies by the transition matrix alone; its rows sum to one,
+    so padding changes neither the forward mass nor the backward vectors.
+    """
     s_, t_, k = b.shape
-    alpha = np.empty((s_, t_, k))
-    scale = np.empty((s_, t_))
-    a = start * b[:, 0]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        c = a.sum(1)
-        a = a / c[:, None]
-        alpha[:, 0], scale[:, 0] = a, c
-        for t in range(1, t_):
-            a = np.matmul(a[:, None, :], trans)[:, 0, :] * b[:, t]
-            c = a.sum(1)
-            a = a / c[:, None]
-            alpha[:, t], scale[:, t] = a, c
-        loglik = np.log(scale).sum(1) + shift.sum(1)
-    return alpha, scale, loglik, b
+    length, nb = _blocks(t_)
+    tail = np.ones((s_, nb * length - (t_ - 1), k))
+    steps = np.concatenate([b[:, 1:], tail], axis=1).reshape(s_, nb, length, k)
+    return np.ascontiguousarray(steps.transpose(2, 0, 1, 3)), length, nb
+
+
+def _block_products(trans: np.ndarray, bl: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Normalised transfer matrix of every block, ``prod(A diag(B_t))``, and its log scale."""
+    length = bl.shape[0]
+    prod = trans[:, None, :, :] * bl[0][:, :, None, :]
+    z = prod.sum((2, 3))
+    prod = prod / z[:, :, None, None]
+    log_prod = np.log(z)
+    a_b = trans[:, None, :, :]
+    for j in range(1, length):
+        prod = np.matmul(prod, a_b) * bl[j][:, :, None, :]
+        z = prod.sum((2, 3))
+        prod = prod / z[:, :, None, None]
+        log_prod += np.log(z)
+    return prod, log_prod
+
+
+def forward_loglik(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray) -> np.ndarray:
+    """Log-likelihood (S,) of each model, by block transfer matrices."""
+    b, shift = _scaled(log_b)
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore", under="ignore"):
+        a = start * b[:, 0]
+        z = a.sum(1)
+        loglik = np.log(z) + shift.sum(1)
+        if b.shape[1] == 1:
+            return loglik
+        a = a / z[:, None]
+        bl, _, nb = _blocked(b)
+        prod, log_prod = _block_products(trans, bl)
+        for j in range(nb):
+            a = np.matmul(a[:, None, :], prod[:, j])[:, 0]
+            z = a.sum(1)
+            a = a / z[:, None]
+            loglik += np.log(z) + log_prod[:, j]
+    return loglik
 
 
 def forward_backward(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray):
-    """Log-likelihood (S,), state posteriors (S, T, k) and expected transition counts (S, k, k)."""
-    alpha, scale, loglik, b = forward(start, trans, log_b)
+    """Log-likelihood (S,), state posteriors (S, T, k) and expected transition counts (S, k, k).
+
+    The recursions ``alpha_t = alpha_{t-1} A diag(B_t)`` and
+    ``beta_{t-1} = A diag(B_t) beta_t`` are evaluated in blocks of about sqrt(T)
+    steps: first each block's transfer matrix (all blocks at once), then the vectors
+    at block edges (one step per block), then the vectors inside every block (all
+    blocks at once), about 3 sqrt(T) array steps instead of 2 T. Vectors are
+    renormalised at every step; posteriors are normalised per time step, so those
+    scalings cancel, and the log-likelihood keeps track of them.
+    """
+    b, shift = _scaled(log_b)
     s_, t_, k = b.shape
-    beta = np.empty((s_, t_, k))
-    beta[:, -1] = 1.0
-    bt = np.ones((s_, k))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        for t in range(t_ - 2, -1, -1):
-            bt = np.matmul(trans, (b[:, t + 1] * bt)[:, :, None])[:, :, 0] / scale[:, t + 1, None]
-            beta[:, t] = bt
-        gamma = alpha * beta
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore", under="ignore"):
+        a0 = start * b[:, 0]
+        z0 = a0.sum(1)
+        loglik = np.log(z0) + shift.sum(1)
+        a0 = a0 / z0[:, None]
+        if t_ == 1:
+            return loglik, a0[:, None, :], np.zeros((s_, k, k))
+        bl, length, nb = _blocked(b)
+        prod, log_prod = _block_products(trans, bl)
+        # forward vectors entering each block, and the log-likelihood
+        a_in = np.empty((s_, nb, k))
+        a = a0
+        for j in range(nb):
+            a_in[:, j] = a
+            a = np.matmul(a[:, None, :], prod[:, j])[:, 0]
+            z = a.sum(1)
+            a = a / z[:, None]
+            loglik += np.log(z) + log_prod[:, j]
+        # backward vectors leaving each block
+        b_out = np.empty((s_, nb, k))
+        v = np.ones((s_, k))
+        for j in range(nb - 1, -1, -1):
+            b_out[:, j] = v
+            v = np.matmul(prod[:, j], v[:, :, None])[:, :, 0]
+            v = v / v.sum(1, keepdims=True)
+        # vectors inside every block, all blocks at once
+        alpha = np.empty((length, s_, nb, k))
+        a = a_in
+        for j in range(length):
+            a = np.matmul(a, trans) * bl[j]
+            a = a / a.sum(2, keepdims=True)
+            alpha[j] = a
+        beta = np.empty((length, s_, nb, k))
+        v = b_out
+        trans_t = np.swapaxes(trans, 1, 2)
+        for j in range(length - 1, -1, -1):
+            beta[j] = v
+            v = np.matmul(v * bl[j], trans_t)
+            v = v / v.sum(2, keepdims=True)
+        alpha_all = np.concatenate(
+            [a0[:, None], alpha.transpose(1, 2, 0, 3).reshape(s_, nb * length, k)[:, : t_ - 1]], axis=1)
+        beta_all = np.concatenate(
+            [v[:, :1], beta.transpose(1, 2, 0, 3).reshape(s_, nb * length, k)[:, : t_ - 1]], axis=1)
+        gamma = alpha_all * beta_all
         gamma /= gamma.sum(2, keepdims=True)
-        weighted = b[:, 1:] * beta[:, 1:] / scale[:, 1:, None]
-        xi = np.matmul(np.swapaxes(alpha[:, :-1], 1, 2), weighted) * trans
+        # xi_t(i, j) = alpha_{t-1}(i) A(i, j) B_t(j) beta_t(j) / z_t, summed over t
+        weighted = b[:, 1:] * beta_all[:, 1:]
+        z = (np.matmul(alpha_all[:, :-1], trans) * weighted).sum(2)
+        xi = np.matmul(np.swapaxes(alpha_all[:, :-1], 1, 2), weighted / z[:, :, None]) * trans
     return loglik, gamma, xi
 
 
@@ -195,7 +278,7 @@ def sequence_loglik(X: np.ndarray, p: Params) -> np.ndarray:
     for i in range(p.start.shape[0]):
         one = p.take(slice(i, i + 1))
         try:
-            ll = forward(one.start, one.trans, log_emissions(X, one.means, one.covs))[2][0]
+            ll = forward_loglik(one.start, one.trans, log_emissions(X, one.means, one.covs))[0]
         except np.linalg.LinAlgError:
             continue
         out[i] = ll if np.isfinite(ll) else -np.inf
