@@ -13,6 +13,8 @@ CASES = [
     (reports.regime_distribution, reports.REGIME_DISTRIBUTION_SQL),
     (reports.regime_confidence, reports.REGIME_CONFIDENCE_SQL),
     (reports.recent_predictions, reports.RECENT_PREDICTIONS_SQL),
+    (reports.regime_spells, reports.REGIME_SPELLS_SQL),
+    (reports.regime_transitions, reports.REGIME_TRANSITIONS_SQL),
     (checks.accepted_range_check, checks.ACCEPTED_RANGE_CHECK_SQL),
     (checks.at_least_one_check, checks.AT_LEAST_ONE_CHECK_SQL),
     (checks.cardinality_equality_check, checks.CARDINALITY_EQUALITY_CHECK_SQL),

@@ -74,3 +74,35 @@ def recent_predictions(preds: DataFrame, n: int = 5) -> DataFrame:
     w = Window.partitionBy("entity").orderBy(F.col("date").desc())
     ranked = reduced.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return ranked.select("entity", "rank", "date", *PREDICTION_COLUMNS, "scored_at")
+
+
+def regime_spells(preds: DataFrame) -> DataFrame:
+    """Consecutive runs of one label per entity: spell number, label, first and last
+    date and number of scored days.
+
+    A new spell starts where the label differs from the previous date's; a running
+    count of those starts numbers the spells. One window per entity, and the
+    aggregate reuses its partitioning.
+    """
+    reduced = reduce_predictions(preds)
+    w = Window.partitionBy("entity").orderBy("date")
+    starts = reduced.select("entity", "date", "regime_label",
+                            F.when(F.lag("regime_label").over(w).eqNullSafe(F.col("regime_label")), 0)
+                            .otherwise(1).alias("_new"))
+    numbered = starts.withColumn("spell", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("entity", "spell").agg(
+        F.first("regime_label").alias("regime_label"), F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"), F.count(F.lit(1)).alias("n_days")).select(
+        "entity", F.col("spell").cast("int").alias("spell"), "regime_label", "start_date", "end_date", "n_days")
+
+
+def regime_transitions(preds: DataFrame) -> DataFrame:
+    """Observed day-to-day label transitions per entity: counts and the share of each
+    destination among all moves out of the same label (staying included)."""
+    reduced = reduce_predictions(preds)
+    w = Window.partitionBy("entity").orderBy("date")
+    moves = reduced.select("entity", F.lag("regime_label").over(w).alias("from_label"),
+                           F.col("regime_label").alias("to_label")).filter(F.col("from_label").isNotNull())
+    counts = moves.groupBy("entity", "from_label", "to_label").agg(F.count(F.lit(1)).alias("n_moves"))
+    total = F.sum("n_moves").over(Window.partitionBy("entity", "from_label"))
+    return counts.withColumn("share", F.col("n_moves") / total)

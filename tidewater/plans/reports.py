@@ -33,6 +33,16 @@ def recent_predictions(spark: SparkSession, root: str) -> DataFrame:
     return rg.recent_predictions(source(spark, root, "predictions"), 5)
 
 
+def regime_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive runs of one regime per entity with their first and last date."""
+    return rg.regime_spells(source(spark, root, "predictions"))
+
+
+def regime_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Observed day-to-day regime transitions per entity, counted and as shares."""
+    return rg.regime_transitions(source(spark, root, "predictions"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL
 # ---------------------------------------------------------------------------
@@ -87,3 +97,24 @@ FROM (SELECT *, row_number() OVER (PARTITION BY entity ORDER BY date DESC) AS ra
       FROM ({REDUCED_PREDICTIONS_SQL}))
 WHERE rank <= 5
 """
+
+REGIME_SPELLS_SQL = f"""
+WITH r AS ({REDUCED_PREDICTIONS_SQL}),
+s AS (SELECT entity, date, regime_label,
+        CASE WHEN lag(regime_label) OVER (PARTITION BY entity ORDER BY date) IS NOT DISTINCT FROM regime_label
+             THEN 0 ELSE 1 END AS new_spell FROM r),
+n AS (SELECT *, sum(new_spell) OVER (PARTITION BY entity ORDER BY date
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell FROM s)
+SELECT entity, CAST(spell AS INTEGER) AS spell, min(regime_label) AS regime_label, min(date) AS start_date,
+  max(date) AS end_date, count(*) AS n_days
+FROM n GROUP BY entity, spell
+"""
+
+REGIME_TRANSITIONS_SQL = f"""
+WITH r AS ({REDUCED_PREDICTIONS_SQL}),
+m AS (SELECT entity, lag(regime_label) OVER (PARTITION BY entity ORDER BY date) AS from_label,
+        regime_label AS to_label FROM r),
+c AS (SELECT entity, from_label, to_label, count(*) AS n_moves FROM m WHERE from_label IS NOT NULL
+      GROUP BY entity, from_label, to_label)
+SELECT *, n_moves / sum(n_moves) OVER (PARTITION BY entity, from_label) AS share FROM c
+"""
