@@ -127,8 +127,15 @@ class Warehouse:
                 if e["op"] in ("append", "replace") and (e.get("tag") or "").startswith(tag_prefix)]
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The table as of its latest manifest; an empty frame if it was never written."""
-        schema = schema or TABLES[name]
+        """The table as of its latest manifest; an empty frame if it was never written.
+
+        Stored tables are read with their declared schema; a table this package
+        writes for itself (a report, an extract) is read with the schema it was
+        written with.
+        """
+        schema = schema or TABLES.get(name)
+        if schema is None:
+            return self._read_own(name)
         reader = self.spark.read.schema(schema)
         df = None
         for entry in self._current(name):
@@ -144,6 +151,15 @@ class Warehouse:
             df = self.spark.createDataFrame([], schema)
         return df.select(*[f.name for f in schema.fields])
 
+    def _read_own(self, name: str) -> DataFrame:
+        entries = self._current(name)
+        last_replace = max((i for i, e in enumerate(entries) if e["op"] == "replace"), default=-1)
+        paths = [e["path"] for e in entries[last_replace if last_replace >= 0 else 0:]
+                 if e["op"] in ("append", "replace")]
+        if not paths:
+            raise ValueError(f"table {name} has never been written")
+        return self.spark.read.parquet(*paths)
+
     # -- writing ----------------------------------------------------------------
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Add the rows of ``df``; returns them as written.
