@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.config import MART_REQUIRED, SERIES, WARMUP_ROWS
 from tidewater.operators.timeseries import (
-    ENTITY, complete_cases, drop_warmup, lag_difference, rolling_zscore, stage_series, trailing,
+    ENTITY, complete_cases, lag_difference, rolling_zscore, stage_series, trailing,
 )
 
 SPREAD_COLUMNS = (
@@ -80,18 +80,33 @@ def spread_features(observations: DataFrame, keys: Sequence[str] = ENTITY) -> Da
     return _spread_columns(aligned, keys).select(*keys, "date", *SPREAD_COLUMNS)
 
 
-def cross_asset_features(observations: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame:
+def cross_asset_features(observations: DataFrame, keys: Sequence[str] = ENTITY,
+                         calendar_row: bool = False) -> DataFrame:
     """Spread features plus volatility index, yield curve and interbank spread on the
-    exact date, the volatility z-score, two momenta and the stress composite."""
+    exact date, the volatility z-score, two momenta and the stress composite.
+
+    With ``calendar_row`` the row's 1-based position in its entity's calendar is kept
+    as ``calendar_row``, so the mart can be cut from a stored copy without sorting again.
+    """
     aligned = aligned_series(observations, keys, SERIES)
     spreads = _spread_columns(aligned, keys)
+    w = Window.partitionBy(*keys).orderBy("date")
     crossed = spreads.select(
         "*",
         rolling_zscore("vix", keys, 252).alias("vix_zscore_252d"),
         lag_difference("vix", keys, 21).alias("vix_mom_21d"),
         lag_difference("yield_curve", keys, 21).alias("yield_curve_mom_21d"),
+        F.row_number().over(w).alias("calendar_row"),
     ).withColumn("stress_composite", (F.col("hy_oas_zscore_252d") + F.col("vix_zscore_252d")) / 2.0)
-    return crossed.select(*keys, "date", *CROSS_ASSET_COLUMNS)
+    extra = ["calendar_row"] if calendar_row else []
+    return crossed.select(*keys, "date", *CROSS_ASSET_COLUMNS, *extra)
+
+
+def mart_from_features(features: DataFrame, keys: Sequence[str] = ENTITY, warmup: int = WARMUP_ROWS) -> DataFrame:
+    """The mart cut from cross-asset features that carry ``calendar_row``: rows after the
+    warm-up that are complete. A filter only, so a stored feature table needs no shuffle."""
+    after = features.filter(F.col("calendar_row") > warmup)
+    return complete_cases(after, MART_REQUIRED).select(*keys, "date", *MART_COLUMNS)
 
 
 def feature_mart(observations: DataFrame, keys: Sequence[str] = ENTITY,
@@ -99,6 +114,4 @@ def feature_mart(observations: DataFrame, keys: Sequence[str] = ENTITY,
     """The model input: cross-asset features after each entity's first ``warmup``
     calendar rows, keeping only complete rows. The warm-up is counted before the
     completeness filter, and later rows stay even when earlier ones were dropped."""
-    features = cross_asset_features(observations, keys)
-    mart = complete_cases(drop_warmup(features, keys, warmup), MART_REQUIRED)
-    return mart.select(*keys, "date", *MART_COLUMNS)
+    return mart_from_features(cross_asset_features(observations, keys, calendar_row=True), keys, warmup)

@@ -70,11 +70,17 @@ def fit_scaler(spark: SparkSession, root: str) -> DataFrame:
     return fit_scaler_frame(feat.feature_mart(source(spark, root, "observations")))
 
 
-def quality_checks(observations: DataFrame) -> list[q.Check]:
-    """The data tests of the model build, from the raw table to the mart."""
+def quality_checks(observations: DataFrame, features: DataFrame | None = None,
+                   mart: DataFrame | None = None) -> list[q.Check]:
+    """The data tests of the model build, from the raw table to the mart.
+
+    ``features`` (cross-asset features, which have the spread features' rows and
+    investment-grade values) and ``mart`` may be stored copies, so the tests read them
+    instead of computing them again.
+    """
     staged = ts.stage_series(observations)
-    spreads = feat.spread_features(observations)
-    mart = feat.feature_mart(observations)
+    spreads = features if features is not None else feat.spread_features(observations)
+    mart = mart if mart is not None else feat.feature_mart(observations)
     checks = [q.Check(f"source_not_null_{c}", "error", table=observations, failing=F.col(c).isNull())
               for c in ("date", "series_name", "series_id", "ingested_at")]
     dupes = (staged.groupBy("series_name", "entity", "date").agg(F.count(F.lit(1)).alias("n"))
@@ -104,10 +110,17 @@ def feature_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def build_mart(warehouse: Warehouse) -> tuple[DataFrame, bool]:
     """Rebuilds the stored feature mart from the warehouse's observations and runs the
     data tests. Returns the stored mart and whether an error check blocks scoring;
-    the report is stored as table ``feature_quality_report``."""
+    the report is stored as table ``feature_quality_report``.
+
+    The cross-asset features are computed once and stored with each row's calendar
+    position; the mart is a filter of that table and the data tests read both.
+    """
     observations = warehouse.read("observations")
-    stored = warehouse.replace("feature_mart", feat.feature_mart(observations))
-    report = warehouse.replace("feature_quality_report", feature_quality_report_frame(observations))
+    features = warehouse.replace("cross_asset_features",
+                                 feat.cross_asset_features(observations, calendar_row=True))
+    stored = warehouse.replace("feature_mart", feat.mart_from_features(features))
+    checks = quality_checks(observations, features=features, mart=stored)
+    report = warehouse.replace("feature_quality_report", q.quality_report(checks))
     blocking = bool(report.agg(F.max("blocking")).first()[0])
     return stored, blocking
 
