@@ -36,10 +36,6 @@ cloudpickle.register_pickle_by_value(sys.modules["tidewater"])
 DECODED_SCHEMA = ("entity string, date date, model_version bigint, regime_state int, posteriors array<double>, "
                   "hy_oas double, stress_composite double, labels array<string>")
 LOGLIK_SCHEMA = "entity string, model_name string, version bigint, n_obs bigint, loglik double"
-FIT_SCHEMA = ("entity string, n_components int, n_obs bigint, train_start date, train_end date, loglik double, "
-              "bic_2 double, bic_3 double, converged boolean, start_prob array<double>, "
-              "transition array<array<double>>, means array<array<double>>, "
-              "covariances array<array<array<double>>>, scaler_mean array<double>, scaler_scale array<double>")
 
 
 def _model_arrays(row) -> hmm.Params:
@@ -223,46 +219,35 @@ def rescore_full_refresh(spark: SparkSession, root: str, warehouse: str | Wareho
 # Training
 # ---------------------------------------------------------------------------
 
-def _fit_group(pdf: pd.DataFrame, ks, n_restarts: int, final_restarts: int, max_iter: int, tol: float,
-               bic_mode: str) -> pd.DataFrame:
-    """Model selection and final fit for one entity (see :func:`fit_models`)."""
-    cols = FIT_SCHEMA_COLUMNS
+def _fit_candidate(pdf: pd.DataFrame, seeds, max_iter: int, tol: float, bic_mode: str) -> pd.DataFrame:
+    """The best of the restarts ``seeds`` for one entity and state count."""
     if pdf.empty:
-        return pd.DataFrame(columns=cols)
+        return pd.DataFrame(columns=CANDIDATE_COLUMNS)
     ordered, X = _sequence(pdf)
     n, d = X.shape
-    fits, bics = {}, {}
-    for k in ks:
-        res = hmm.fit(X, k, range(n_restarts), max_iter, tol)
-        b = hmm.best_restart(res)
-        if b is None:
-            continue
-        fits[k] = (res, b)
-        bics[k] = hmm.bic(float(res.loglik[b]), k, n, d, bic_mode)
-    if not fits:
-        return pd.DataFrame(columns=cols)
-    chosen = min(bics, key=lambda k: (round(bics[k], 2), k))
-    res, b = fits[chosen]
-    best = (float(res.loglik[b]), res.params.take(b), bool(res.converged[b]))
-    if final_restarts > n_restarts:
-        more = hmm.fit(X, chosen, range(n_restarts, final_restarts), max_iter, tol)
-        b2 = hmm.best_restart(more)
-        if b2 is not None and more.loglik[b2] > best[0]:
-            best = (float(more.loglik[b2]), more.params.take(b2), bool(more.converged[b2]))
-    ll, p, conv = best
-    first = ordered.iloc[0]
+    k = int(ordered["n_components"].iloc[0])
+    seeds = list(seeds)
+    res = hmm.fit(X, k, seeds, max_iter, tol)
+    b = hmm.best_restart(res)
+    if b is None:
+        return pd.DataFrame(columns=CANDIDATE_COLUMNS)
+    p = res.params.take(b)
+    ll = float(res.loglik[b])
     return pd.DataFrame({
-        "entity": [first["entity"]], "n_components": [chosen], "n_obs": [n],
+        "entity": [ordered["entity"].iloc[0]], "n_components": [k], "n_obs": [n],
         "train_start": [ordered["date"].iloc[0]], "train_end": [ordered["date"].iloc[-1]],
-        "loglik": [ll], "bic_2": [bics.get(2)], "bic_3": [bics.get(3)], "converged": [conv],
-        "start_prob": [p.start.tolist()], "transition": [p.trans.tolist()], "means": [p.means.tolist()],
-        "covariances": [p.covs.tolist()],
-        "scaler_mean": [list(first["scaler_mean"])], "scaler_scale": [list(first["scaler_scale"])]})
+        "best_seed": [seeds[b]], "loglik": [ll], "bic": [hmm.bic(ll, k, n, d, bic_mode)],
+        "converged": [bool(res.converged[b])], "start_prob": [p.start.tolist()], "transition": [p.trans.tolist()],
+        "means": [p.means.tolist()], "covariances": [p.covs.tolist()]})
 
 
-FIT_SCHEMA_COLUMNS = ["entity", "n_components", "n_obs", "train_start", "train_end", "loglik", "bic_2", "bic_3",
-                      "converged", "start_prob", "transition", "means", "covariances", "scaler_mean",
-                      "scaler_scale"]
+CANDIDATE_SCHEMA = ("entity string, n_components int, n_obs bigint, train_start date, train_end date, "
+                    "best_seed int, loglik double, bic double, converged boolean, start_prob array<double>, "
+                    "transition array<array<double>>, means array<array<double>>, "
+                    "covariances array<array<array<double>>>")
+CANDIDATE_COLUMNS = ["entity", "n_components", "n_obs", "train_start", "train_end", "best_seed", "loglik", "bic",
+                     "converged", "start_prob", "transition", "means", "covariances"]
+PARAMETERS = ("best_seed", "loglik", "converged", "start_prob", "transition", "means", "covariances")
 
 
 def scaler_arrays(mart: DataFrame) -> DataFrame:
@@ -275,21 +260,51 @@ def scaler_arrays(mart: DataFrame) -> DataFrame:
         F.transform("_s", lambda s: s["scale"]).alias("scaler_scale"))
 
 
-def fit_models(mart: DataFrame, ks=(2, 3), n_restarts: int = 25, final_restarts: int = 50,
+def fit_candidates(inputs: DataFrame, seeds, max_iter: int, tol: float, bic_mode: str) -> DataFrame:
+    """One grouped task per entity and state count (column ``n_components`` of
+    ``inputs``) fits all ``seeds`` together and returns the best restart."""
+    fn = functools.partial(_fit_candidate, seeds=list(seeds), max_iter=max_iter, tol=tol, bic_mode=bic_mode)
+    return inputs.groupBy("entity", "n_components").applyInPandas(fn, CANDIDATE_SCHEMA)
+
+
+def fit_models(mart: DataFrame, warehouse: Warehouse, ks=(2, 3), n_restarts: int = 25, final_restarts: int = 50,
                max_iter: int = 1000, tol: float = 1e-4, bic_mode: str = "reference") -> DataFrame:
     """Per entity with mart rows: fit k-state models for each k in ``ks`` from
     ``n_restarts`` seeds (0, 1, ...), keep the best log-likelihood per k (lowest seed
     on ties, failed restarts skipped), choose the k with the lowest BIC rounded to 2
     places (smaller k on ties), and refit it with seeds up to ``final_restarts``.
 
-    Seeds below ``n_restarts`` give the same fits as in the selection round, so only
-    the new seeds are fitted again. Features are standardised per entity first.
+    Two grouped stages. The first runs one task per entity and state count; its fits
+    table is stored in the warehouse (``model_candidates``), and the choice of k is a
+    ``min_by`` over it on the JVM. The second runs one task per entity for the chosen
+    k, fitting only the seeds from ``n_restarts`` on: lower seeds give the same fits as
+    in the first stage, whose best is kept when the new seeds do not beat it.
+    Features are standardised per entity first.
     """
     scalers = scaler_arrays(mart)
-    inputs = md.scale_features(mart, scalers).select("entity", "date", "features", "scaler_mean", "scaler_scale")
-    fn = functools.partial(_fit_group, ks=tuple(ks), n_restarts=n_restarts, final_restarts=final_restarts,
-                           max_iter=max_iter, tol=tol, bic_mode=bic_mode)
-    return inputs.groupBy("entity").applyInPandas(fn, FIT_SCHEMA)
+    inputs = md.scale_features(mart, scalers).select("entity", "date", "features")
+    per_k = inputs.withColumn("n_components", F.explode(F.array(*[F.lit(int(k)) for k in ks])))
+    candidates = warehouse.append("model_candidates", fit_candidates(per_k, range(n_restarts), max_iter, tol,
+                                                                     bic_mode))
+    choice = candidates.groupBy("entity").agg(
+        F.min_by("n_components", F.struct(F.round("bic", 2), "n_components")).alias("chosen"),
+        *[F.max(F.when(F.col("n_components") == k, F.col("bic"))).alias(f"bic_{k}") for k in (2, 3)])
+    best = candidates.join(choice, "entity").filter(F.col("n_components") == F.col("chosen")).drop("chosen", "bic")
+    if final_restarts > n_restarts:
+        chosen_inputs = inputs.join(choice.select("entity", F.col("chosen").alias("n_components")), "entity")
+        more = fit_candidates(chosen_inputs, range(n_restarts, final_restarts), max_iter, tol, bic_mode)
+        extra = warehouse.append("model_candidates", more).select(
+            "entity", *[F.col(c).alias(f"_new_{c}") for c in PARAMETERS])
+        better = F.coalesce(F.col("_new_loglik") > F.col("loglik"), F.lit(False))
+        best = best.join(extra, "entity", "left").select(
+            *[c for c in best.columns if c not in PARAMETERS],
+            *[F.when(better, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in PARAMETERS])
+    return best.join(scalers.drop("feature_cols"), "entity").select(*FIT_SCHEMA_COLUMNS)
+
+
+FIT_SCHEMA_COLUMNS = ["entity", "n_components", "n_obs", "train_start", "train_end", "loglik", "bic_2", "bic_3",
+                      "converged", "start_prob", "transition", "means", "covariances", "scaler_mean",
+                      "scaler_scale"]
 
 
 def register(warehouse: Warehouse, new_models: DataFrame) -> DataFrame:
@@ -303,7 +318,7 @@ def register(warehouse: Warehouse, new_models: DataFrame) -> DataFrame:
 def train(warehouse: Warehouse, run_at: str, **fit_options) -> DataFrame:
     """Retrain every entity on the stored mart, label and register the new models."""
     mart = warehouse.read("feature_mart")
-    fits = warehouse.append("model_fits", fit_models(mart, **fit_options))
+    fits = warehouse.append("model_fits", fit_models(mart, warehouse, **fit_options))
     at = F.to_timestamp_ntz(F.lit(run_at))
     new = fits.select(
         md.model_name(F.col("entity")).alias("model_name"), "entity", at.alias("created_at"),
