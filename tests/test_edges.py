@@ -204,3 +204,19 @@ def test_sequential_values_flag_gaps_and_repeats(spark):
     df = spark.createDataFrame([("m", 1), ("m", 2), ("m", 4), ("m", 4), ("n", 7)], "name string, version int")
     bad = q.sequential_values(df, "version", by=["name"]).collect()
     assert sorted((r.version, r.previous_version) for r in bad) == [(4, 2), (4, 4)]
+
+
+def test_check_thresholds_and_row_filters(spark):
+    df = spark.createDataFrame([(1, None), (2, None), (3, 5)], "id int, v int")
+    report = q.quality_report([
+        q.Check("two_allowed", "error", table=df, failing=F.col("v").isNull(), threshold=2),
+        q.Check("filtered", "error", table=df, failing=F.col("v").isNull(), where=F.col("id") > 1),
+    ]).collect()
+    got = {r.check_name: (r.failures, r.status, r.blocking) for r in report}
+    assert got == {"two_allowed": (2, "pass", True), "filtered": (1, "error", True)}
+
+
+def test_combine_series_stacks_extracts(spark):
+    a = spark.createDataFrame([("E1", "hy_oas", 1.0)], "entity string, series_name string, value double")
+    b = spark.createDataFrame([(2.0, "vix", "E1")], "value double, series_name string, entity string")
+    assert sorted(r.series_name for r in ing.combine_series([a, b]).collect()) == ["hy_oas", "vix"]

@@ -22,6 +22,16 @@ def normalized_series_name(c: str = "series_name") -> Column:
     return F.lower(F.trim(F.col(c)))
 
 
+def combine_series(frames: Sequence[DataFrame]) -> DataFrame:
+    """One long table from per-series extracts with the same columns (UNION ALL by name)."""
+    if not frames:
+        raise ValueError("no series to combine")
+    combined = frames[0]
+    for frame in frames[1:]:
+        combined = combined.unionByName(frame)
+    return combined
+
+
 def clip_to_catalog(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows of active configured series within each series' first and last date to keep.
 

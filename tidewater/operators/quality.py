@@ -48,23 +48,27 @@ class Check:
     failing: Column | None = None
     violations: DataFrame | None = None
     weight: str | None = None
+    where: Column | None = None  # only rows meeting this condition are tested
+    threshold: int = 0  # the check fails when more than this many rows fail
 
 
 def _count_frame(check: Check) -> DataFrame:
     if check.violations is not None:
-        df = check.violations
+        df = check.violations if check.where is None else check.violations.filter(check.where)
         total = F.sum(F.col(check.weight)) if check.weight else F.count(F.lit(1))
         return df.agg(F.coalesce(total, F.lit(0)).cast("bigint").alias("failures")).select(
-            F.lit(check.name).alias("check_name"), F.lit(check.severity).alias("severity"), "failures")
+            F.lit(check.name).alias("check_name"), F.lit(check.severity).alias("severity"), "failures",
+            F.lit(check.threshold).cast("bigint").alias("_threshold"))
     raise ValueError(f"check {check.name} has no violations frame")
 
 
 def quality_report(checks: Sequence[Check]) -> DataFrame:
     """One row per check: ``check_name, severity, failures, status, blocking``.
 
-    ``status`` is ``pass`` when nothing fails, else the severity. ``blocking`` is true
-    on every row when any error check fails; a warning never blocks. Predicate checks
-    that share a table are evaluated in one aggregate over it.
+    ``status`` is ``pass`` when no more rows fail than the check's threshold (0 by
+    default), else the severity. ``blocking`` is true on every row when any error check
+    fails; a warning never blocks. Predicate checks that share a table are evaluated in
+    one aggregate over it; a check's ``where`` limits the rows it tests.
     """
     frames: list[DataFrame] = []
     by_table: dict[int, list[Check]] = {}
@@ -76,15 +80,19 @@ def quality_report(checks: Sequence[Check]) -> DataFrame:
         else:
             frames.append(_count_frame(chk))
     for key, group in by_table.items():
-        counts = tables[key].agg(*[F.count_if(F.coalesce(c.failing, F.lit(False))).alias(f"c{i}")
-                                   for i, c in enumerate(group)])
-        stack = ", ".join(f"'{c.name}', '{c.severity}', c{i}" for i, c in enumerate(group))
+        def tested(c: Check) -> Column:
+            cond = F.coalesce(c.failing, F.lit(False))
+            return cond if c.where is None else cond & F.coalesce(c.where, F.lit(False))
+        counts = tables[key].agg(*[F.count_if(tested(c)).alias(f"c{i}") for i, c in enumerate(group)])
+        stack = ", ".join(f"'{c.name}', '{c.severity}', c{i}, CAST({int(c.threshold)} AS BIGINT)"
+                          for i, c in enumerate(group))
         frames.append(counts.selectExpr(
-            f"stack({len(group)}, {stack}) as (check_name, severity, failures)"))
+            f"stack({len(group)}, {stack}) as (check_name, severity, failures, _threshold)"))
     report = reduce(DataFrame.unionByName, frames).withColumn("failures", F.col("failures").cast("bigint"))
-    status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
+    failed = F.col("failures") > F.col("_threshold")
+    status = F.when(failed, F.col("severity")).otherwise(F.lit("pass"))
     # The report holds one row per check, so this window spans a handful of rows.
-    blocking = F.max(F.when((F.col("severity") == "error") & (F.col("failures") > 0), True)
+    blocking = F.max(F.when((F.col("severity") == "error") & failed, True)
                      .otherwise(False)).over(Window.partitionBy())
     return report.select("check_name", "severity", "failures", status.alias("status"),
                          blocking.alias("blocking"))
