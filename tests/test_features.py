@@ -15,6 +15,7 @@ CASES = [
     (jobs.cross_asset_features, jobs.CROSS_ASSET_FEATURES_SQL),
     (jobs.calendar_gaps, jobs.CALENDAR_GAPS_SQL),
     (jobs.fit_scaler, jobs.FIT_SCALER_SQL),
+    (jobs.feature_correlations, jobs.FEATURE_CORRELATIONS_SQL),
     (jobs.feature_quality_report, jobs.FEATURE_QUALITY_REPORT_SQL),
 ]
 

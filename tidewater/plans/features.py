@@ -70,6 +70,27 @@ def fit_scaler(spark: SparkSession, root: str) -> DataFrame:
     return fit_scaler_frame(feat.feature_mart(source(spark, root, "observations")))
 
 
+def feature_correlations_frame(mart: DataFrame) -> DataFrame:
+    """Pearson correlation of every pair of model features per entity over its mart rows.
+
+    One aggregate of ``corr`` per pair; pairs near 1 or -1 flag features the model
+    cannot tell apart (the stress composite is an exact mix of two others).
+    """
+    pairs = [(i, j) for i in range(len(FEATURE_COLS)) for j in range(i + 1, len(FEATURE_COLS))]
+    stats = mart.groupBy("entity").agg(F.count(F.lit(1)).alias("n_obs"), *[
+        F.corr(FEATURE_COLS[i], FEATURE_COLS[j]).alias(f"c{i}_{j}") for i, j in pairs])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(FEATURE_COLS[i]).alias("feature_a"), F.lit(FEATURE_COLS[j]).alias("feature_b"),
+                 F.col(f"c{i}_{j}").alias("correlation")) for i, j in pairs])).alias("_p")
+    return stats.select("entity", "n_obs", rows).select(
+        "entity", "_p.feature_a", "_p.feature_b", "_p.correlation", "n_obs")
+
+
+def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each pair of model features per entity over the feature mart."""
+    return feature_correlations_frame(feat.feature_mart(source(spark, root, "observations")))
+
+
 def quality_checks(observations: DataFrame, features: DataFrame | None = None,
                    mart: DataFrame | None = None) -> list[q.Check]:
     """The data tests of the model build, from the raw table to the mart.
@@ -280,3 +301,8 @@ SELECT check_name, severity, CAST(failures AS BIGINT) AS failures,
   bool_or(severity = 'error' AND failures > 0) OVER () AS blocking
 FROM r
 """
+
+FEATURE_CORRELATIONS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT entity, '{a}' AS feature_a, '{b}' AS feature_b, corr({a}, {b}) AS correlation, count(*) AS n_obs
+FROM ({FEATURE_MART_SQL}) GROUP BY entity"""
+    for i, a in enumerate(FEATURE_COLS) for b in FEATURE_COLS[i + 1:])
