@@ -328,15 +328,17 @@ def parameter_count(k: int, d: int) -> int:
     return k * (k - 1) + k * d + k * d * (d + 1) // 2
 
 
-def bic(loglik: float, k: int, n: int, d: int, mode: str = "reference") -> float:
+def bic(loglik: float, k: int, n: int, d: int, mode: str = "stored") -> float:
     """Model-selection score; lower is better.
 
-    ``reference`` multiplies the total log-likelihood by the number of rows, the
+    ``stored`` multiplies the total log-likelihood by the number of rows, the
     score stored with earlier models; ``standard`` is ``-2 LL + p ln n`` with the
     k - 1 start probabilities counted as well.
     """
     if mode == "standard":
         return -2.0 * loglik + (parameter_count(k, d) + k - 1) * np.log(n)
+    if mode != "stored":
+        raise ValueError("mode must be 'stored' or 'standard'")
     return -2.0 * loglik * n + parameter_count(k, d) * np.log(n)
 
 

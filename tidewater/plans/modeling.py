@@ -268,7 +268,7 @@ def fit_candidates(inputs: DataFrame, seeds, max_iter: int, tol: float, bic_mode
 
 
 def fit_models(mart: DataFrame, warehouse: Warehouse, ks=(2, 3), n_restarts: int = 25, final_restarts: int = 50,
-               max_iter: int = 1000, tol: float = 1e-4, bic_mode: str = "reference") -> DataFrame:
+               max_iter: int = 1000, tol: float = 1e-4, bic_mode: str = "stored") -> DataFrame:
     """Per entity with mart rows: fit k-state models for each k in ``ks`` from
     ``n_restarts`` seeds (0, 1, ...), keep the best log-likelihood per k (lowest seed
     on ties, failed restarts skipped), choose the k with the lowest BIC rounded to 2
