@@ -6,9 +6,10 @@ import datetime as dt
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans import flows
+from tidewater.plans import flows, modeling
 from tidewater.schemas import INGESTION_RUNS, OBSERVATIONS, PREDICTIONS, QUOTES, REGIME_MODELS, SERIES_CATALOG
 from tidewater.sources.tables import Warehouse, list_names
 
@@ -87,6 +88,16 @@ def test_retrain_then_daily_refresh_scores_new_days(spark, scratch):
                            + F.coalesce("prob_stress", F.lit(0.0))).alias("p")).collect()
     assert all(abs(r.p - 1) < 1e-9 for r in probs)
 
+    # laws of a training run: the reported log-likelihood is that of the registered
+    # parameters, rows are stochastic and the chosen state count has the lowest score
+    fits = {r.entity: r for r in wh.read("model_fits").collect()}
+    again = {r.entity: r.loglik for r in modeling.loglik(wh.read("feature_mart"), wh.read("regime_models")).collect()}
+    for entity, fit in fits.items():
+        assert again[entity] == pytest.approx(fit.loglik, abs=1e-6)
+        assert all(abs(sum(row) - 1) < 1e-9 for row in fit.transition) and abs(sum(fit.start_prob) - 1) < 1e-9
+        scores = {2: fit.bic_2, 3: fit.bic_3}
+        assert fit.n_components == min(scores, key=lambda k: (round(scores[k], 2), k))
+
     flows.refresh(wh, "run-1", "2025-02-01 00:00:00")
     after = wh.read("predictions")
     assert after.agg(F.max("date")).first()[0] > last_stored
