@@ -43,10 +43,10 @@ def aligned_series(observations: DataFrame, keys: Sequence[str] = ENTITY,
                    series: Sequence[str] = SERIES) -> DataFrame:
     """One row per entity and staged high-yield date, one column per series.
 
-    A series without a staged value on that exact date is NULL. The input is
-    partitioned by the keys first so the later windows need no further shuffle.
+    A series without a staged value on that exact date is NULL. Staging partitions
+    the input by the keys, so the pivot and the later windows need no further shuffle.
     """
-    staged = stage_series(observations.repartition(*keys), keys, series)
+    staged = stage_series(observations, keys, series)
     wide = staged.groupBy(*keys, "date").agg(
         *[F.max(F.when(F.col("series_name") == s, F.col("value"))).alias(s) for s in series])
     return wide.filter(F.col("hy_oas").isNotNull())

@@ -26,12 +26,16 @@ def latest_revision(observations: DataFrame, keys: Sequence[str] = ENTITY,
     value wins, with NULL below every number, so the result does not depend on row
     order. A newer NULL hides an older value. ``carry`` names the other columns
     kept from the winning row (they only break ties between identical loads).
-    Implemented as one aggregate of ``max(struct)``, so no row is compared with
-    rows of other dates.
+
+    Plan shape: one aggregate of ``max(struct)``, a sort-based aggregate, after one
+    hash partitioning by the entity keys. Every per-entity window or aggregate that
+    follows (staging, the series pivot, fills, gaps, features) reuses that
+    partitioning, so the whole chain sorts and shuffles the table once. An entity's
+    rows are bounded by its calendar, so no partition key is hot.
     """
     group = [*keys, "series_name", "date"]
     newest = F.max(F.struct("ingested_at", "value", *carry)).alias("_newest")
-    return (observations.groupBy(*group).agg(newest)
+    return (observations.repartition(*keys).groupBy(*group).agg(newest)
             .select(*keys, "date", "series_name",
                     *[F.col(f"_newest.{c}").alias(c) for c in carry],
                     F.col("_newest.value").alias("value"),
