@@ -38,6 +38,7 @@ CASES = [
     (loading.recent_ingestion_runs, loading.RECENT_INGESTION_RUNS_SQL),
     (reshaping.deduplicate_quotes, reshaping.DEDUPLICATE_QUOTES_SQL),
     (reshaping.union_relations, reshaping.UNION_RELATIONS_SQL),
+    (reshaping.union_by_pattern, reshaping.UNION_BY_PATTERN_SQL),
     (reshaping.pivot_series_counts, reshaping.PIVOT_SERIES_COUNTS_SQL),
     (reshaping.unpivot_probabilities, reshaping.UNPIVOT_PROBABILITIES_SQL),
     (reshaping.column_values, reshaping.COLUMN_VALUES_SQL),

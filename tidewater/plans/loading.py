@@ -13,27 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.operators import ingest as ing
 from tidewater.plans.common import DEFAULT_RUN_AT, DEFAULT_RUN_ID, source, warehouse_for
 from tidewater.schemas import OBSERVATIONS
 from tidewater.sources.tables import Warehouse
 
-DAILY_EXTRACT = T.StructType([
-    T.StructField("entity", T.StringType()), T.StructField("series_name", T.StringType()),
-    T.StructField("date", T.DateType()), T.StructField("series_id", T.StringType()),
-    T.StructField("value", T.DoubleType()), T.StructField("n_quotes", T.LongType()),
-])
-
-VALIDATION = T.StructType([
-    T.StructField("entity", T.StringType()), T.StructField("series_name", T.StringType()),
-    T.StructField("n_days", T.LongType()), T.StructField("null_share", T.DoubleType()),
-    T.StructField("negative_days", T.LongType()), T.StructField("passed", T.BooleanType()),
-    T.StructField("run_id", T.StringType()),
-])
-
-
 def daily_quote_averages(spark: SparkSession, root: str) -> DataFrame:
     """Landed quotes normalised and averaged to one value per entity, series and day."""
     return ing.daily_quote_averages(source(spark, root, "quotes"), source(spark, root, "series_catalog"))

@@ -142,6 +142,19 @@ SELECT entity, CAST(NULL AS DATE), series_name, CAST(NULL AS VARCHAR), value, in
 FROM quotes
 """
 
+UNION_BY_PATTERN_SQL = """
+SELECT entity, date, series_name, series_id, value, ingested_at,
+  CAST(NULL AS VARCHAR) AS regime_label, CAST(NULL AS INTEGER) AS regime_state,
+  CAST(NULL AS DOUBLE) AS prob_compression, CAST(NULL AS DOUBLE) AS prob_elevated,
+  CAST(NULL AS DOUBLE) AS prob_stress, CAST(NULL AS DOUBLE) AS hy_oas, CAST(NULL AS DOUBLE) AS stress_composite,
+  CAST(NULL AS TIMESTAMP) AS scored_at, 'observations' AS source_relation
+FROM observations
+UNION ALL
+SELECT entity, date, NULL, NULL, NULL, NULL, regime_label, regime_state, prob_compression, prob_elevated,
+  prob_stress, hy_oas, stress_composite, scored_at, 'predictions'
+FROM predictions
+"""
+
 PIVOT_SERIES_COUNTS_SQL = """
 SELECT entity, date,
   CAST(sum(CASE WHEN series_name = 'hy_oas' THEN 1 ELSE 0 END) AS BIGINT) AS hy_oas,
