@@ -118,3 +118,33 @@ def test_bic_parameter_counts():
 
 def test_state_ranks_break_ties_by_index():
     assert hmm.state_ranks(np.array([0.5, -1.0, 0.5])).tolist() == [2, 1, 3]
+
+
+def sequential_viterbi(start, trans, log_b):
+    """Textbook Viterbi, one time step at a time."""
+    with np.errstate(divide="ignore"):
+        ls, lt = np.log(start), np.log(trans)
+    t_, k = log_b.shape
+    delta, back = ls + log_b[0], np.zeros((t_, k), dtype=int)
+    for t in range(1, t_):
+        cand = delta[:, None] + lt
+        back[t] = cand.argmax(0)
+        delta = cand[back[t], np.arange(k)] + log_b[t]
+    path = [int(delta.argmax())]
+    for t in range(t_ - 1, 0, -1):
+        path.append(int(back[t, path[-1]]))
+    return path[::-1], float(delta.max())
+
+
+@pytest.mark.parametrize("k,t_", [(2, 1000), (3, 4961), (4, 777)])
+def test_blocked_viterbi_matches_the_sequential_recursion(k, t_):
+    rng = np.random.default_rng(k * t_)
+    start = rng.dirichlet(np.ones(k))
+    trans = rng.dirichlet(np.ones(k) * 0.3, size=k)
+    trans[0, 1] = 0.0  # a forbidden move
+    trans[0] /= trans[0].sum()
+    log_b = rng.normal(size=(t_, k)) * 3
+    path, score = hmm.viterbi(start, trans, log_b)
+    expected_path, expected_score = sequential_viterbi(start, trans, log_b)
+    assert path.tolist() == expected_path
+    assert score == pytest.approx(expected_score, rel=1e-12)

@@ -163,22 +163,50 @@ def forward_backward(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray):
 
 
 def viterbi(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray) -> tuple[np.ndarray, float]:
-    """Most probable state path of one model: ``log_b`` (T, k). Returns (path, log prob)."""
+    """Most probable state path of one model: ``log_b`` (T, k). Returns (path, log prob).
+
+    Max-plus form of the blocked scheme of :func:`forward_backward`: block transfer
+    matrices ``max_k (P(i, k) + M_t(k, j))`` for all blocks at once, the best scores at
+    block edges, then the scores and back-pointers inside every block at once; the
+    backtrack walks plain lists. When two paths score the same, either may be returned.
+    """
     t_, k = log_b.shape
     with np.errstate(divide="ignore"):
         log_start, log_trans = np.log(start), np.log(trans)
-    delta = log_start + log_b[0]
-    back = np.empty((t_, k), dtype=np.int64)
-    cols = np.arange(k)
-    for t in range(1, t_):
-        cand = delta[:, None] + log_trans
-        back[t] = cand.argmax(0)
-        delta = cand[back[t], cols] + log_b[t]
-    path = np.empty(t_, dtype=np.int64)
-    path[-1] = int(delta.argmax())
-    for t in range(t_ - 1, 0, -1):
-        path[t - 1] = back[t, path[t]]
-    return path, float(delta.max())
+    delta0 = log_start + log_b[0]
+    if t_ == 1:
+        return np.array([int(delta0.argmax())]), float(delta0.max())
+    length, nb = _blocks(t_)
+    pad = nb * length - (t_ - 1)
+    # padded steps add a zero score for staying and minus infinity for moving
+    stay = np.where(np.eye(k, dtype=bool), 0.0, -np.inf)
+    steps = np.concatenate([log_trans[None] + log_b[1:, None, :], np.broadcast_to(stay, (pad, k, k))])
+    m = np.ascontiguousarray(steps.reshape(nb, length, k, k).transpose(1, 0, 2, 3))
+    with np.errstate(invalid="ignore"):
+        prod = m[0]
+        for j in range(1, length):
+            prod = (prod[:, :, :, None] + m[j][:, None, :, :]).max(axis=2)
+        d_in = np.empty((nb, k))
+        d = delta0
+        for b in range(nb):
+            d_in[b] = d
+            d = (d[:, None] + prod[b]).max(axis=0)
+        back = np.empty((length, nb, k), dtype=np.int64)
+        scores = np.empty((length, nb, k))
+        d = d_in
+        for j in range(length):
+            cand = d[:, :, None] + m[j]
+            back[j] = cand.argmax(axis=1)
+            d = np.take_along_axis(cand, back[j][:, None, :], axis=1)[:, 0, :]
+            scores[j] = d
+    pointers = back.transpose(1, 0, 2).reshape(nb * length, k)[: t_ - 1].tolist()
+    last = scores.transpose(1, 0, 2).reshape(nb * length, k)[t_ - 2]
+    state = int(last.argmax())
+    path = [state]
+    for t in range(t_ - 2, -1, -1):
+        state = pointers[t][state]
+        path.append(state)
+    return np.array(path[::-1], dtype=np.int64), float(last.max())
 
 
 @dataclass
