@@ -74,6 +74,18 @@ def test_warehouse_appends_replaces_and_never_deletes(spark, scratch):
     assert len(list_names(spark, os.path.join(scratch, "wh", "t", "_manifest"))) == 4
 
 
+def test_compaction_keeps_rows_and_run_tags(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    schema = spark.createDataFrame([], "k int, v string").schema
+    for i in range(4):
+        wh.append("t", spark.createDataFrame([(i, str(i))], schema), tag=f"run:{i}")
+    before = sorted(tuple(r) for r in wh.read("t", schema).collect())
+    after = sorted(tuple(r) for r in wh.compact("t", schema).collect())
+    assert after == before and len(after) == 4
+    assert {f"run:{i}" for i in range(4)} <= wh.tags("t")
+    assert len(wh.segments("t")) == 1
+
+
 def test_retrain_then_daily_refresh_scores_new_days(spark, scratch):
     tables = os.path.join(scratch, "tables")
     last_stored = made_up_tables(spark, tables)

@@ -183,6 +183,23 @@ class Warehouse:
         self._commit(name, [{"op": "replace", "path": path, "tag": tag}])
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def compact(self, name: str, schema: T.StructType | None = None, files: int | None = None) -> DataFrame:
+        """Rewrite the table as it reads now into one segment and switch to it.
+
+        A table that grows by many small appends (one per stream micro-batch) reads
+        as a union of all of them; compacting turns it back into one scan. Tags of
+        earlier runs are kept, so replays are still recognised. Old segments stay on
+        disk like every other superseded version.
+        """
+        entries = self._current(name)
+        current = self.read(name, schema)
+        if files:
+            current = current.repartition(files)
+        path = self._new_segment(name, current)
+        marks = [{"op": "mark", "path": e["path"], "tag": e["tag"]} for e in entries if e.get("tag")]
+        self._commit(name, [{"op": "replace", "path": path, "tag": "compacted"}] + marks)
+        return self.read(name, schema)
+
     def replace_keys(self, name: str, keys: DataFrame, on: Iterable[str], df: DataFrame,
                      tag: str | None = None) -> None:
         """Drop every row matching a row of ``keys`` on ``on``, then add ``df``.
