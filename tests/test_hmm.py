@@ -148,3 +148,34 @@ def test_blocked_viterbi_matches_the_sequential_recursion(k, t_):
     expected_path, expected_score = sequential_viterbi(start, trans, log_b)
     assert path.tolist() == expected_path
     assert score == pytest.approx(expected_score, rel=1e-12)
+
+
+def test_emission_densities_match_the_gaussian_formula():
+    rng = np.random.default_rng(21)
+    s_, k, d, t_ = 3, 4, 6, 50
+    X = rng.normal(size=(t_, d)) * 2
+    means = rng.normal(size=(s_, k, d))
+    a = rng.normal(size=(s_, k, d, d))
+    covs = a @ np.swapaxes(a, -1, -2) + 1e-3 * np.eye(d)
+    got = hmm.log_emissions(X, means, covs)
+    for s in range(s_):
+        for j in range(k):
+            sign, logdet = np.linalg.slogdet(covs[s, j])
+            diff = X - means[s, j]
+            maha = np.einsum("td,td->t", diff, np.linalg.solve(covs[s, j], diff.T).T)
+            expected = -0.5 * (d * np.log(2 * np.pi) + logdet + maha)
+            np.testing.assert_allclose(got[s, :, j], expected, rtol=1e-9, atol=1e-8)
+
+
+def test_m_step_matches_weighted_moments():
+    rng = np.random.default_rng(22)
+    X = rng.normal(size=(40, 3))
+    p = hmm.initial_params(X, 2, [0])
+    ll, gamma, xi = hmm.forward_backward(p.start, p.trans, hmm.log_emissions(X, p.means, p.covs))
+    new = hmm.m_step(X, gamma, xi, p)
+    for j in range(2):
+        w = gamma[0, :, j]
+        mu = (w[:, None] * X).sum(0) / w.sum()
+        cov = ((X - mu).T * w) @ (X - mu) / w.sum() + hmm.MIN_COVAR * np.eye(3)
+        np.testing.assert_allclose(new.means[0, j], mu, atol=1e-12)
+        np.testing.assert_allclose(new.covs[0, j], cov, atol=1e-10)

@@ -23,17 +23,29 @@ LOG_2PI = float(np.log(2.0 * np.pi))
 MIN_COVAR = 1e-3
 
 
-def log_emissions(X: np.ndarray, means: np.ndarray, covs: np.ndarray) -> np.ndarray:
+def outer_rows(X: np.ndarray) -> np.ndarray:
+    """Each row's outer product with itself, flattened: (T, d * d)."""
+    return (X[:, :, None] * X[:, None, :]).reshape(X.shape[0], -1)
+
+
+def log_emissions(X: np.ndarray, means: np.ndarray, covs: np.ndarray, xx: np.ndarray | None = None) -> np.ndarray:
     """Log Gaussian densities: ``X`` (T, d), ``means`` (S, k, d), ``covs`` (S, k, d, d) ->
-    (S, T, k). Raises ``numpy.linalg.LinAlgError`` if a covariance is not positive definite."""
-    d = X.shape[1]
+    (S, T, k). Raises ``numpy.linalg.LinAlgError`` if a covariance is not positive definite.
+
+    The quadratic form is expanded as ``x'Px - 2 (P mu)'x + mu'P mu`` with precision
+    ``P``, so every state of every seed is evaluated by two matrix products against the
+    rows and their outer products ``xx`` (computed here when not given).
+    """
+    s_, k, d = means.shape
     chol = np.linalg.cholesky(covs)
     inv_chol = np.linalg.inv(chol)
-    diff = X[None, None, :, :] - means[:, :, None, :]
-    y = np.matmul(diff, np.swapaxes(inv_chol, -1, -2))
-    maha = np.einsum("sktd,sktd->skt", y, y)
+    prec = np.matmul(np.swapaxes(inv_chol, -1, -2), inv_chol)
     logdet = 2.0 * np.log(np.diagonal(chol, axis1=-2, axis2=-1)).sum(-1)
-    return np.swapaxes(-0.5 * (d * LOG_2PI + logdet[:, :, None] + maha), 1, 2)
+    xx = outer_rows(X) if xx is None else xx
+    pm = np.matmul(prec, means[..., None])[..., 0]
+    quad = (xx @ prec.reshape(s_ * k, d * d).T - 2.0 * (X @ pm.reshape(s_ * k, d).T)).reshape(-1, s_, k)
+    quad = quad + (means * pm).sum(-1)[None]
+    return np.swapaxes(-0.5 * (d * LOG_2PI + logdet[None] + quad), 0, 1)
 
 
 def _scaled(log_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -255,19 +267,25 @@ def initial_params(X: np.ndarray, k: int, seeds) -> Params:
                   np.broadcast_to(cov, (s_, k, d, d)).copy())
 
 
-def m_step(X: np.ndarray, gamma: np.ndarray, xi: np.ndarray, old: Params) -> Params:
-    """Maximum-likelihood update; a state or row without mass keeps its old values."""
+def m_step(X: np.ndarray, gamma: np.ndarray, xi: np.ndarray, old: Params, xx: np.ndarray | None = None) -> Params:
+    """Maximum-likelihood update; a state or row without mass keeps its old values.
+
+    Covariances come from the posterior-weighted sums of the rows' outer products
+    ``xx`` minus the mean's outer product, one matrix product for all states and seeds.
+    """
     d = X.shape[1]
     start = gamma[:, 0]
     rows = xi.sum(2, keepdims=True)
+    xx = outer_rows(X) if xx is None else xx
+    weights = np.swapaxes(gamma, 1, 2)
     with np.errstate(divide="ignore", invalid="ignore"):
         trans = np.where(rows > 0, xi / rows, old.trans)
         mass = gamma.sum(1)
-        means = np.matmul(np.swapaxes(gamma, 1, 2), X) / mass[:, :, None]
+        means = np.matmul(weights, X) / mass[:, :, None]
         means = np.where(mass[:, :, None] > 1e-10, means, old.means)
-        diff = X[None, None, :, :] - means[:, :, None, :]
-        weighted = diff * np.swapaxes(gamma, 1, 2)[:, :, :, None]
-        covs = np.matmul(np.swapaxes(weighted, -1, -2), diff) / mass[:, :, None, None]
+        second = (np.matmul(weights, xx) / mass[:, :, None]).reshape(*mass.shape, d, d)
+        covs = second - means[..., :, None] * means[..., None, :]
+        covs = 0.5 * (covs + np.swapaxes(covs, -1, -2))
     covs = np.where(mass[:, :, None, None] > 1e-10, covs + MIN_COVAR * np.eye(d), old.covs)
     return Params(start, trans, means, covs)
 
@@ -280,10 +298,10 @@ class FitResult:
     iterations: np.ndarray  # (S,)
 
 
-def _estep(X: np.ndarray, p: Params):
+def _estep(X: np.ndarray, p: Params, xx: np.ndarray | None = None):
     """Batched E-step; a seed whose covariance is not positive definite gets NaN."""
     try:
-        return forward_backward(p.start, p.trans, log_emissions(X, p.means, p.covs))
+        return forward_backward(p.start, p.trans, log_emissions(X, p.means, p.covs, xx))
     except np.linalg.LinAlgError:
         pass
     s_, k = p.start.shape
@@ -294,7 +312,7 @@ def _estep(X: np.ndarray, p: Params):
         one = p.take(slice(i, i + 1))
         try:
             ll[i:i + 1], gamma[i:i + 1], xi[i:i + 1] = forward_backward(
-                one.start, one.trans, log_emissions(X, one.means, one.covs))
+                one.start, one.trans, log_emissions(X, one.means, one.covs, xx))
         except np.linalg.LinAlgError:
             continue
     return ll, gamma, xi
@@ -328,19 +346,20 @@ def fit(X: np.ndarray, k: int, seeds, max_iter: int = 1000, tol: float = 1e-4) -
     converged = np.zeros(s_, dtype=bool)
     iterations = np.zeros(s_, dtype=np.int64)
     previous = np.full(s_, -np.inf)
+    xx = outer_rows(X)
     for _ in range(max_iter):
         idx = np.flatnonzero(active)
         if idx.size == 0:
             break
         sub = p.take(idx)
-        ll, gamma, xi = _estep(X, sub)
+        ll, gamma, xi = _estep(X, sub, xx)
         ok = np.isfinite(ll) & np.isfinite(gamma).all((1, 2)) & np.isfinite(xi).all((1, 2))
         bad = idx[~ok]
         failed[bad], active[bad] = True, False
         good = np.flatnonzero(ok)
         if good.size:
             sel = idx[good]
-            p.put(sel, m_step(X, gamma[good], xi[good], sub.take(good)))
+            p.put(sel, m_step(X, gamma[good], xi[good], sub.take(good), xx))
             iterations[sel] += 1
             done = sel[(ll[good] - previous[sel]) < tol]
             converged[done], active[done] = True, False
