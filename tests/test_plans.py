@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -19,9 +20,13 @@ def plan(df) -> str:
     return out.getvalue()
 
 
-def test_the_model_build_shuffles_once_and_prunes_the_scan(spark, sf001):
+def test_the_model_build_combines_before_shuffling_and_prunes_the_scan(spark, sf001):
     text = plan(feat.feature_mart(read_table(spark, sf001, "observations")))
-    assert text.count("Exchange hashpartitioning") == 1 or text.count("Exchange (") == 1
+    # copies collapse before the first shuffle; one more partitions the calendar by entity
+    assert text.count("Exchange (") == 2
+    details = text[text.index("(1) "):]
+    first_exchange = re.search(r"^\(\d+\) Exchange", details, re.M).start()
+    assert "partial_max" in details[:first_exchange]
     assert "SinglePartition" not in text
     assert "series_id" not in text.split("ReadSchema:")[1].splitlines()[0]
     assert "PushedFilters: [In(series_name" in text
@@ -63,6 +68,13 @@ def test_decoding_groups_each_entity_with_its_model(spark, sf001):
     assert "BatchEvalPython" not in text
 
 
+def test_prediction_reports_combine_repeats_before_shuffling(spark, sf001):
+    text = plan(reports.regime_change_alert(spark, sf001))
+    details = text[text.index("(1) "):]
+    first_exchange = re.search(r"^\(\d+\) Exchange", details, re.M).start()
+    assert "partial_max" in details[:first_exchange]
+
+
 def test_top_k_reports_limit_before_ranking(spark, sf001):
     text = plan(loading.recent_ingestion_runs(spark, sf001))
     assert "TakeOrderedAndProject" in text

@@ -1,10 +1,11 @@
 """Feature engineering: spreads aligned to the high-yield calendar, rolling statistics
 and the feature mart that training and scoring read.
 
-Plan shape: the observations are hash-partitioned once by the entity keys. The
-revision aggregate, the pivot of the five series into columns and every window
-below are then satisfied by that one partitioning, so the whole build costs one
-shuffle and one sort per entity. The pivot replaces the per-series left joins: an
+Plan shape: two shuffles. The revision aggregate combines copies and revisions in
+every task before shuffling by (entity, series, date), so no entity can overload a
+task however many rows it holds. Its output, bounded by each entity's calendar, is
+then partitioned by entity once; the pivot of the five series into columns and every
+window below reuse that partitioning. The pivot replaces the per-series left joins: an
 entity's calendar is its staged high-yield dates and every other series is looked up
 on the exact date, which is what a group-by on (entity, date) gives directly.
 """
@@ -43,10 +44,11 @@ def aligned_series(observations: DataFrame, keys: Sequence[str] = ENTITY,
                    series: Sequence[str] = SERIES) -> DataFrame:
     """One row per entity and staged high-yield date, one column per series.
 
-    A series without a staged value on that exact date is NULL. Staging partitions
-    the input by the keys, so the pivot and the later windows need no further shuffle.
+    A series without a staged value on that exact date is NULL. The staged rows
+    (de-duplicated, so bounded by each entity's calendar) are partitioned by the keys
+    once; the pivot and every later window reuse that partitioning.
     """
-    staged = stage_series(observations, keys, series)
+    staged = stage_series(observations, keys, series).repartition(*keys)
     wide = staged.groupBy(*keys, "date").agg(
         *[F.max(F.when(F.col("series_name") == s, F.col("value"))).alias(s) for s in series])
     return wide.filter(F.col("hy_oas").isNotNull())

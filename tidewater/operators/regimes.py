@@ -22,12 +22,12 @@ def reduce_predictions(preds: DataFrame) -> DataFrame:
 
     A single aggregate of ``max(struct)``: the struct orders by scoring time, then
     label, then the remaining columns, so repeated rows count once and the choice
-    never depends on row order. The rows are partitioned by entity first, so this
-    aggregate and every per-entity window or aggregate of a report after it share one
-    shuffle (repeats are few, so little is lost by not combining before it).
+    never depends on row order. It combines in every task before its shuffle, so
+    repeated rows collapse where they are read and a heavily repeated entity spreads
+    over dates; the per-entity windows after it see at most one row per scored day.
     """
     newest = F.max(F.struct("scored_at", *PREDICTION_COLUMNS)).alias("_p")
-    reduced = preds.repartition("entity").groupBy("entity", "date").agg(newest)
+    reduced = preds.groupBy("entity", "date").agg(newest)
     return reduced.select("entity", "date", *[F.col(f"_p.{c}").alias(c) for c in PREDICTION_COLUMNS],
                           F.col("_p.scored_at").alias("scored_at"))
 
