@@ -220,3 +220,10 @@ def test_combine_series_stacks_extracts(spark):
     a = spark.createDataFrame([("E1", "hy_oas", 1.0)], "entity string, series_name string, value double")
     b = spark.createDataFrame([(2.0, "vix", "E1")], "value double, series_name string, entity string")
     assert sorted(r.series_name for r in ing.combine_series([a, b]).collect()) == ["hy_oas", "vix"]
+
+
+def test_identical_ranges_overlap_all_but_the_last_copy(spark):
+    rows = [("E", D0, D0 + dt.timedelta(days=5))] * 3 + [("E", D0 + dt.timedelta(days=5), None)]
+    df = spark.createDataFrame(rows, "k string, lo date, hi date")
+    bad = q.mutually_exclusive_ranges(df, "lo", "hi", ["k"], open_upper=F.to_date(F.lit("9999-12-31"))).collect()
+    assert sorted((r.lower_bound, r.next_lower_bound) for r in bad) == [(D0, D0), (D0, D0)]

@@ -233,8 +233,15 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_b
     lo = F.col(lower)
     up = F.coalesce(F.col(upper), F.lit(open_upper)) if open_upper is not None else F.col(upper)
     bounded = df.select(*partition_by, lo.alias("lower_bound"), up.alias("upper_bound"))
+    # Identical ranges are combined (with their count) before the window, so a pile of
+    # copies never lands in one task; every copy but the last has its own range next.
+    copies = bounded.groupBy(*partition_by, "lower_bound", "upper_bound").agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy(*partition_by).orderBy("lower_bound", "upper_bound")
-    ranged = bounded.withColumn("next_lower_bound", F.lead("lower_bound").over(w))
+    distinct = copies.withColumn("_next", F.lead("lower_bound").over(w))
+    each = distinct.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    ranged = each.select(*partition_by, "lower_bound", "upper_bound",
+                         F.when(F.col("_copy") < F.col("_copies"), F.col("lower_bound"))
+                         .otherwise(F.col("_next")).alias("next_lower_bound"))
     ordered_ok = (F.col("lower_bound") <= F.col("upper_bound")) if zero_length_range_allowed \
         else (F.col("lower_bound") < F.col("upper_bound"))
     nxt = F.col("next_lower_bound")
