@@ -320,18 +320,26 @@ def recency(df: DataFrame, field: str, datepart: str, interval: int, as_of: str,
 
 
 def sequential_values(df: DataFrame, col: str, interval: int = 1, datepart: str | None = None,
-                      by: Sequence[str] = (), order_by: Sequence[str] | None = None) -> DataFrame:
+                      by: Sequence[str] = ()) -> DataFrame:
     """Rows whose ``col`` is not the previous row's plus ``interval`` (in ``datepart``
-    units for dates and timestamps). The first row of a group passes; a repeated value
-    fails. Returns the rows with ``previous_<col>``."""
-    w = Window.partitionBy(*by).orderBy(*(order_by or [col]))
-    prev = F.lag(col).over(w)
-    with_prev = df.withColumn(f"previous_{col}", prev)
-    p = F.col(f"previous_{col}")
+    units for dates and timestamps), ordering each group by ``col``. The first row of a
+    group passes; a repeated value fails. Returns ``by``, ``col`` and
+    ``previous_<col>`` for every violating row.
+
+    Repeated values are combined with their count before the window, so a pile of
+    copies never lands in one task: every copy after the first has the same value before it.
+    """
+    prev_name = f"previous_{col}"
+    copies = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col(col).isNotNull())
+    w = Window.partitionBy(*by).orderBy(col)
+    distinct = copies.withColumn("_before", F.lag(col).over(w))
+    each = distinct.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    rows = each.select(*by, col, F.when(F.col("_copy") > 1, F.col(col)).otherwise(F.col("_before")).alias(prev_name))
+    p = F.col(prev_name)
     expected = F.timestamp_add(datepart, F.lit(interval), p) if datepart else p + F.lit(interval)
     if datepart:
         expected = expected.cast(dict(df.dtypes)[col])
-    return with_prev.filter(p.isNotNull() & ~F.col(col).eqNullSafe(expected))
+    return rows.filter(p.isNotNull() & ~F.col(col).eqNullSafe(expected))
 
 
 def unique_combination_of_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
