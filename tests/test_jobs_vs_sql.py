@@ -15,6 +15,7 @@ CASES = [
     (reports.recent_predictions, reports.RECENT_PREDICTIONS_SQL),
     (reports.regime_spells, reports.REGIME_SPELLS_SQL),
     (reports.regime_transitions, reports.REGIME_TRANSITIONS_SQL),
+    (reports.regime_duration_summary, reports.REGIME_DURATION_SUMMARY_SQL),
     (checks.accepted_range_check, checks.ACCEPTED_RANGE_CHECK_SQL),
     (checks.at_least_one_check, checks.AT_LEAST_ONE_CHECK_SQL),
     (checks.cardinality_equality_check, checks.CARDINALITY_EQUALITY_CHECK_SQL),

@@ -108,3 +108,12 @@ def regime_transitions(preds: DataFrame) -> DataFrame:
     counts = moves.groupBy("entity", "from_label", "to_label").agg(F.count(F.lit(1)).alias("n_moves"))
     total = F.sum("n_moves").over(Window.partitionBy("entity", "from_label"))
     return counts.withColumn("share", F.col("n_moves") / total)
+
+
+def regime_duration_summary(preds: DataFrame) -> DataFrame:
+    """Per entity and regime: how many spells, their mean and longest length in scored
+    days, and the days spent in the regime overall."""
+    spells = regime_spells(preds)
+    return spells.groupBy("entity", "regime_label").agg(
+        F.count(F.lit(1)).alias("n_spells"), F.avg("n_days").alias("mean_days"),
+        F.max("n_days").alias("longest_days"), F.sum("n_days").alias("total_days"))

@@ -43,6 +43,11 @@ def regime_transitions(spark: SparkSession, root: str) -> DataFrame:
     return rg.regime_transitions(source(spark, root, "predictions"))
 
 
+def regime_duration_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Number, mean and longest length of each regime's spells per entity."""
+    return rg.regime_duration_summary(source(spark, root, "predictions"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL
 # ---------------------------------------------------------------------------
@@ -118,3 +123,9 @@ c AS (SELECT entity, from_label, to_label, count(*) AS n_moves FROM m WHERE from
       GROUP BY entity, from_label, to_label)
 SELECT *, n_moves / sum(n_moves) OVER (PARTITION BY entity, from_label) AS share FROM c
 """
+
+REGIME_DURATION_SUMMARY_SQL = f"""
+SELECT entity, regime_label, count(*) AS n_spells, avg(n_days) AS mean_days, max(n_days) AS longest_days,
+  sum(n_days) AS total_days
+FROM ({REGIME_SPELLS_SQL}) GROUP BY entity, regime_label
+"""
