@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.functions import hmm
 from tidewater.plans import flows, modeling
 from tidewater.schemas import INGESTION_RUNS, OBSERVATIONS, PREDICTIONS, QUOTES, REGIME_MODELS, SERIES_CATALOG
 from tidewater.sources.tables import Warehouse, list_names
@@ -110,6 +111,16 @@ def test_retrain_then_daily_refresh_scores_new_days(spark, scratch):
         scores = {2: fit.bic_2, 3: fit.bic_3}
         assert fit.n_components == min(scores, key=lambda k: (round(scores[k], 2), k))
 
+    # both selection scores agree with the kernel's formulas, and the stored one picks
+    # the registered state count
+    candidates = wh.read("model_candidates")
+    scores = modeling.selection_scores(candidates.filter(F.col("best_seed") < FIT["n_restarts"])).collect()
+    for r in scores:
+        assert r.bic_stored == pytest.approx(hmm.bic(r.loglik, r.n_components, r.n_obs, 6, "stored"), rel=1e-12)
+        assert r.bic_standard == pytest.approx(hmm.bic(r.loglik, r.n_components, r.n_obs, 6, "standard"), rel=1e-12)
+        if r.chosen_by_stored:
+            assert r.n_components == fits[r.entity].n_components
+
     flows.refresh(wh, "run-1", "2025-02-01 00:00:00")
     after = wh.read("predictions")
     assert after.agg(F.max("date")).first()[0] > last_stored

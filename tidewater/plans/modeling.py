@@ -267,6 +267,49 @@ def fit_candidates(inputs: DataFrame, seeds, max_iter: int, tol: float, bic_mode
     return inputs.groupBy("entity", "n_components").applyInPandas(fn, CANDIDATE_SCHEMA)
 
 
+def selection_fits(inputs: DataFrame, warehouse: Warehouse, ks=(2, 3), n_restarts: int = 25,
+                   max_iter: int = 1000, tol: float = 1e-4, bic_mode: str = "stored") -> DataFrame:
+    """The first training stage: per entity and state count, the best of ``n_restarts``
+    restarts on the scaled sequences ``inputs`` (entity, date, features), stored in the
+    warehouse as ``model_candidates`` and returned as stored."""
+    per_k = inputs.withColumn("n_components", F.explode(F.array(*[F.lit(int(k)) for k in ks])))
+    return warehouse.append("model_candidates", fit_candidates(per_k, range(n_restarts), max_iter, tol, bic_mode))
+
+
+def selection_scores(candidates: DataFrame, n_features: int = len(FEATURE_COLS)) -> DataFrame:
+    """Both model-selection scores of each candidate and the state count each one picks.
+
+    ``bic_stored`` multiplies the total log-likelihood by the number of rows, as the
+    registry's scores do; ``bic_standard`` is ``-2 LL + p ln n`` with the ``k - 1`` start
+    probabilities counted. Each picks the lowest score rounded to 2 places, the smaller
+    state count on ties.
+    """
+    k, n, d = F.col("n_components"), F.col("n_obs").cast("double"), F.lit(float(n_features))
+    params = k * (k - 1) + k * d + k * d * (d + 1) / 2
+    scored = candidates.select(
+        "entity", "n_components", "n_obs", "loglik", "converged",
+        (F.lit(-2.0) * F.col("loglik") * n + params * F.log(n)).alias("bic_stored"),
+        (F.lit(-2.0) * F.col("loglik") + (params + k - 1) * F.log(n)).alias("bic_standard"))
+    picks = scored.groupBy("entity").agg(
+        F.min_by("n_components", F.struct(F.round("bic_stored", 2), "n_components")).alias("_by_stored"),
+        F.min_by("n_components", F.struct(F.round("bic_standard", 2), "n_components")).alias("_by_standard"))
+    return scored.join(picks, "entity").select(
+        "entity", "n_components", "n_obs", "loglik", "converged", "bic_stored", "bic_standard",
+        (F.col("n_components") == F.col("_by_stored")).alias("chosen_by_stored"),
+        (F.col("n_components") == F.col("_by_standard")).alias("chosen_by_standard"))
+
+
+def model_selection_scores(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None) -> DataFrame:
+    """Per entity and state count: the best selection fit and its score under both
+    model-selection conventions, with the count each convention would choose."""
+    wh = warehouse_for(spark, root, warehouse)
+    if not wh.exists("feature_mart"):
+        build_mart(wh)
+    mart = wh.read("feature_mart")
+    inputs = md.scale_features(mart, scaler_arrays(mart)).select("entity", "date", "features")
+    return selection_scores(selection_fits(inputs, wh))
+
+
 def fit_models(mart: DataFrame, warehouse: Warehouse, ks=(2, 3), n_restarts: int = 25, final_restarts: int = 50,
                max_iter: int = 1000, tol: float = 1e-4, bic_mode: str = "stored") -> DataFrame:
     """Per entity with mart rows: fit k-state models for each k in ``ks`` from
@@ -283,9 +326,7 @@ def fit_models(mart: DataFrame, warehouse: Warehouse, ks=(2, 3), n_restarts: int
     """
     scalers = scaler_arrays(mart)
     inputs = md.scale_features(mart, scalers).select("entity", "date", "features")
-    per_k = inputs.withColumn("n_components", F.explode(F.array(*[F.lit(int(k)) for k in ks])))
-    candidates = warehouse.append("model_candidates", fit_candidates(per_k, range(n_restarts), max_iter, tol,
-                                                                     bic_mode))
+    candidates = selection_fits(inputs, warehouse, ks, n_restarts, max_iter, tol, bic_mode)
     choice = candidates.groupBy("entity").agg(
         F.min_by("n_components", F.struct(F.round("bic", 2), "n_components")).alias("chosen"),
         *[F.max(F.when(F.col("n_components") == k, F.col("bic"))).alias(f"bic_{k}") for k in (2, 3)])
