@@ -5,10 +5,15 @@ from __future__ import annotations
 import pytest
 from frames import assert_same_rows, duckdb_rows, spark_rows
 
-from tidewater.plans import checks, loading, reports, reshaping
+from tidewater.plans import checks, loading, modeling, reports, reshaping
 
 CASES = [
     (reports.regime_change_alert, reports.REGIME_CHANGE_ALERT_SQL),
+    (modeling.model_version_drift, modeling.MODEL_VERSION_DRIFT_SQL),
+    (modeling.label_states, modeling.LABEL_STATES_SQL),
+    (modeling.regime_profiles, modeling.REGIME_PROFILES_SQL),
+    (modeling.model_training_summary, modeling.MODEL_TRAINING_SUMMARY_SQL),
+    (modeling.latest_models, modeling.LATEST_MODELS_SQL),
     (reports.current_regime, reports.CURRENT_REGIME_SQL),
     (reports.regime_distribution, reports.REGIME_DISTRIBUTION_SQL),
     (reports.regime_confidence, reports.REGIME_CONFIDENCE_SQL),

@@ -165,3 +165,45 @@ def scale_features(mart: DataFrame, scalers: DataFrame) -> DataFrame:
         F.col("feature_cols"),
         lambda name, i: F.try_divide(by_name[name] - F.col("scaler_mean")[i], F.col("scaler_scale")[i]))
     return joined.withColumn("features", scaled)
+
+
+def model_version_drift(models: DataFrame) -> DataFrame:
+    """For each registered version after a name's first: per regime label, how far the
+    state's mean moved from the same-labelled state of the previous version (Euclidean
+    distance of the mean vectors in original units) and how its stay probability changed.
+
+    States are matched by label, not index, because a retrain may number its states in
+    any order. A label without a counterpart in the previous version has NULL changes.
+    Rows of one name and version that repeat are told apart by creation time.
+    """
+    labeled = with_state_labels(models)
+    states = labeled.select(
+        "model_name", "version", "created_at", "labels", "transition", "scaler_mean", "scaler_scale",
+        F.posexplode("means").alias("state", "_mean"))
+    original = F.zip_with("_mean", F.arrays_zip("scaler_mean", "scaler_scale"),
+                          lambda m, s: m * s["scaler_scale"] + s["scaler_mean"])
+    per_state = states.select(
+        "model_name", "version", "created_at", F.col("state").cast("int").alias("state"),
+        F.element_at("labels", F.col("state") + 1).alias("label"),
+        original.alias("mean_original"),
+        F.element_at(F.element_at("transition", F.col("state") + 1), F.col("state") + 1).alias("stay"))
+    order = Window.partitionBy("model_name").orderBy("version", "created_at")
+    ranked = labeled.select("model_name", "version", "created_at").withColumn("_n", F.row_number().over(order))
+    pairs = ranked.alias("cur").join(ranked.alias("prev"), (F.col("cur.model_name") == F.col("prev.model_name"))
+                                     & (F.col("prev._n") == F.col("cur._n") - 1))
+    pairs = pairs.select(F.col("cur.model_name").alias("model_name"), F.col("cur.version").alias("version"),
+                         F.col("cur.created_at").alias("created_at"),
+                         F.col("prev.version").alias("previous_version"),
+                         F.col("prev.created_at").alias("_prev_created"))
+    cur = per_state.alias("c")
+    prev = per_state.select(F.col("model_name").alias("_pm"), F.col("version").alias("_pv"),
+                            F.col("created_at").alias("_pc"), F.col("label").alias("_pl"),
+                            F.col("mean_original").alias("_pmean"), F.col("stay").alias("_pstay"))
+    with_cur = pairs.join(cur, ["model_name", "version", "created_at"])
+    joined = with_cur.join(prev, (F.col("_pm") == F.col("model_name")) & (F.col("_pv") == F.col("previous_version"))
+                           & (F.col("_pc") == F.col("_prev_created")) & (F.col("_pl") == F.col("label")), "left")
+    shift = F.sqrt(F.aggregate(F.zip_with("mean_original", "_pmean", lambda a, b: (a - b) * (a - b)),
+                               F.lit(0.0), lambda acc, x: acc + x))
+    return joined.select("model_name", "version", "created_at", "previous_version", "state", "label",
+                         F.when(F.col("_pmean").isNotNull(), shift).alias("mean_shift"),
+                         (F.col("stay") - F.col("_pstay")).alias("stay_change"))

@@ -158,6 +158,11 @@ def regime_profiles(spark: SparkSession, root: str) -> DataFrame:
     return md.regime_profiles(md.latest_models(source(spark, root, "regime_models")))
 
 
+def model_version_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each registered version's states moved from the previous version, by label."""
+    return md.model_version_drift(source(spark, root, "regime_models"))
+
+
 def model_training_summary(spark: SparkSession, root: str) -> DataFrame:
     """The training record of every registered model as typed columns."""
     return md.training_summary(source(spark, root, "regime_models"))
@@ -457,3 +462,23 @@ SELECT mart.entity, mart.date,
    (mart.stress_composite - m.scaler_mean[6]) / m.scaler_scale[6]] AS features
 FROM mart JOIN m ON m.entity = mart.entity
 """
+
+MODEL_VERSION_DRIFT_SQL = f"""
+WITH r AS ({_ranked_states_sql("SELECT * FROM regime_models")}),
+s AS (SELECT model_name, version, created_at, state, {_LABEL_CASE_SQL} AS label,
+        list_transform(range(len(means[state + 1])),
+                       lambda f: means[state + 1][f + 1] * scaler_scale[f + 1] + scaler_mean[f + 1]) AS m,
+        transition[state + 1][state + 1] AS stay
+      FROM r),
+v AS (SELECT DISTINCT model_name, version, created_at FROM regime_models),
+n AS (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY version, created_at) AS k FROM v),
+p AS (SELECT c.model_name, c.version, c.created_at, q.version AS previous_version, q.created_at AS prev_created
+      FROM n c JOIN n q ON q.model_name = c.model_name AND q.k = c.k - 1)
+SELECT p.model_name, p.version, p.created_at, p.previous_version, CAST(cs.state AS INTEGER) AS state, cs.label,
+  CASE WHEN ps.m IS NOT NULL THEN sqrt(list_sum(list_transform(range(len(cs.m)),
+       lambda f: (cs.m[f + 1] - ps.m[f + 1]) * (cs.m[f + 1] - ps.m[f + 1])))) END AS mean_shift,
+  cs.stay - ps.stay AS stay_change
+FROM p JOIN s cs ON cs.model_name = p.model_name AND cs.version = p.version AND cs.created_at = p.created_at
+LEFT JOIN s ps ON ps.model_name = p.model_name AND ps.version = p.previous_version
+  AND ps.created_at = p.prev_created AND ps.label = cs.label
+"""
