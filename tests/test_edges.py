@@ -227,3 +227,17 @@ def test_identical_ranges_overlap_all_but_the_last_copy(spark):
     df = spark.createDataFrame(rows, "k string, lo date, hi date")
     bad = q.mutually_exclusive_ranges(df, "lo", "hi", ["k"], open_upper=F.to_date(F.lit("9999-12-31"))).collect()
     assert sorted((r.lower_bound, r.next_lower_bound) for r in bad) == [(D0, D0), (D0, D0)]
+
+
+def test_version_drift_matches_states_by_label(spark):
+    first = model_row(3, [0.0, 2.0, 1.0], 1)
+    renumbered = list(model_row(3, [2.0, 1.0, 0.0], 2))  # same states, listed in another order
+    renumbered[3] = T0 + dt.timedelta(days=1)
+    moved = list(model_row(2, [0.5, 3.0], 3))
+    moved[3] = T0 + dt.timedelta(days=2)
+    models = spark.createDataFrame([first, tuple(renumbered), tuple(moved)], REGIME_MODELS)
+    drift = {(r.version, r.label): r for r in md.model_version_drift(models).collect()}
+    assert all(drift[(2, label)].mean_shift == 0.0 for label in ("compression", "elevated", "stress"))
+    assert drift[(3, "compression")].mean_shift == pytest.approx(0.5)
+    assert drift[(3, "stress")].mean_shift == pytest.approx(1.0)
+    assert (1, "compression") not in drift
