@@ -127,6 +127,15 @@ def labelled_scores(decoded: DataFrame, run_at: str) -> DataFrame:
         F.to_timestamp_ntz(F.lit(run_at)).alias("scored_at"))
 
 
+def entities_with_new_days(mart: DataFrame, stored: DataFrame) -> DataFrame:
+    """Mart rows of the entities whose latest mart date is after their latest stored
+    prediction (or that have none). Only they can gain rows, so only they are decoded."""
+    last = mart.groupBy("entity").agg(F.max("date").alias("_last"))
+    marks = stored.groupBy("entity").agg(F.max("date").alias("_mark"))
+    todo = last.join(marks, "entity", "left").filter(F.col("_mark").isNull() | (F.col("_last") > F.col("_mark")))
+    return mart.join(todo.select("entity"), "entity", "left_semi")
+
+
 def after_stored(scores: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows dated after the entity's latest stored prediction (all rows of a new entity)."""
     marks = stored.groupBy("entity").agg(F.max("date").alias("_mark"))
@@ -189,8 +198,9 @@ def score_incremental(warehouse: Warehouse, run_at: str) -> DataFrame:
     """Scores the stored mart with the latest models and appends the days after each
     entity's stored predictions; returns exactly the appended rows."""
     mart = warehouse.read("feature_mart")
-    scores = labelled_scores(decode(mart, warehouse.read("regime_models")), run_at)
-    fresh = after_stored(scores, warehouse.read("predictions"))
+    stored = warehouse.read("predictions")
+    scores = labelled_scores(decode(entities_with_new_days(mart, stored), warehouse.read("regime_models")), run_at)
+    fresh = after_stored(scores, stored)
     return warehouse.append("predictions", fresh.select(*PREDICTIONS.fieldNames()), tag=f"score:{run_at}")
 
 
