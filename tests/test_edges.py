@@ -241,3 +241,12 @@ def test_version_drift_matches_states_by_label(spark):
     assert drift[(3, "compression")].mean_shift == pytest.approx(0.5)
     assert drift[(3, "stress")].mean_shift == pytest.approx(1.0)
     assert (1, "compression") not in drift
+
+
+def test_only_entities_with_new_days_are_decoded(spark):
+    from tidewater.plans.modeling import entities_with_new_days
+    mart = spark.createDataFrame([("A", D0), ("A", D0 + dt.timedelta(days=1)), ("B", D0), ("C", D0)],
+                                 "entity string, date date")
+    stored = spark.createDataFrame([prediction("A", 0, "stress"), prediction("B", 0, "stress")], PREDICTIONS)
+    kept = sorted((r.entity, r.date.day) for r in entities_with_new_days(mart, stored).collect())
+    assert kept == [("A", 1), ("A", 2), ("C", 1)]
