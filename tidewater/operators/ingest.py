@@ -118,12 +118,12 @@ def ingestion_audit(appended: DataFrame, validation: DataFrame, catalog: DataFra
     stats = _one_row(appended.agg(F.count(F.lit(1)).alias("n"), F.min("date").alias("lo"),
                                   F.max("date").alias("hi")))
     entity = keys[0]
-    verdict = _one_row(validation.agg(
+    outcome = _one_row(validation.agg(
         F.count_distinct(entity).alias("n_entities"),
         F.count_distinct(F.when(~F.col("passed"), F.col(entity))).alias("n_failed"),
         F.count_if(~F.col("passed")).alias("n_failed_series")))
     configured = _one_row(catalog.agg(F.count_if(F.col("is_active")).alias("n_series")))
-    row = stats.join(verdict, "_one").join(configured, "_one")
+    row = stats.join(outcome, "_one").join(configured, "_one")
     failed = (F.col("n_entities") > 0) & (F.col("n_failed") == F.col("n_entities"))
     message = F.format_string("validation failed for every entity (%d series failed)", F.col("n_failed_series"))
     return row.select(
@@ -183,12 +183,12 @@ def run_audits(appended: DataFrame, validation: DataFrame, catalog: DataFrame, r
     entity = keys[0]
     stats = appended.groupBy(run_col).agg(F.count(F.lit(1)).alias("n"), F.min("date").alias("lo"),
                                           F.max("date").alias("hi"))
-    verdict = validation.groupBy(run_col).agg(
+    outcome = validation.groupBy(run_col).agg(
         F.count_distinct(entity).alias("n_entities"),
         F.count_distinct(F.when(~F.col("passed"), F.col(entity))).alias("n_failed"),
         F.count_if(~F.col("passed")).alias("n_failed_series"))
     configured = _one_row(catalog.agg(F.count_if(F.col("is_active")).alias("n_series")))
-    row = (run_at.join(stats, run_col, "left").join(verdict, run_col, "left")
+    row = (run_at.join(stats, run_col, "left").join(outcome, run_col, "left")
            .withColumn("_one", F.lit(1)).join(configured, "_one"))
     failed = (F.coalesce(F.col("n_entities"), F.lit(0)) > 0) & (F.col("n_failed") == F.col("n_entities"))
     message = F.format_string("validation failed for every entity (%d series failed)", F.col("n_failed_series"))
