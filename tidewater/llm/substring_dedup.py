@@ -25,7 +25,9 @@ from tidewater.llm.recompression import RangeHashes, passage_names
 from tidewater.llm.words import pieces, split_words, word_hashes
 
 PASSAGE_WORDS = 20
-PASSAGES_PER_GROUP = 3_000_000
+PASSAGES_PER_GROUP = 2_000_000
+# Small corpora too are spread over this many groups, so that any cluster is busy.
+LEAST_GROUPS = 64
 _SENT = "part int, keys binary, gaps binary, doc_ids array<long>, firsts array<int>, counts array<int>"
 
 
@@ -51,10 +53,10 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame
     A document has one row or none. Words are runs of anything but ASCII white space.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(docs.sparkSession.sparkContext.defaultParallelism, int(size / 6 / PASSAGES_PER_GROUP) + 1)
+    parts = max(LEAST_GROUPS, int(size / 6 / PASSAGES_PER_GROUP) + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, piece in enumerate(pieces(batches, "text", 4 << 20)):
+        for turn, piece in enumerate(pieces(batches, "text", 2 << 20)):
             # In order of ids, so that the first of equal passages here is the earliest.
             piece = piece.take(pa.array(np.argsort(np.asarray(piece["doc_id"]), kind="stable")))
             ids = np.asarray(piece["doc_id"])
