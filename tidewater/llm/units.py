@@ -1,8 +1,9 @@
 """Encoding texts with a byte-level BPE vocabulary by way of their repeated units.
 
-Such tokenizers first cut a text at white space and never merge across a cut. A text can
-therefore be cut into units (a word with the blank before it, a line break) that encode on
-their own, and each distinct unit has to be encoded once only. A Python worker remembers
+Such tokenizers first cut a text at white space and between letters and marks, and never
+merge across a cut. A text can therefore be cut into units (a word with the blank before it,
+a full stop, a line break) that encode on their own, and each distinct unit has to be encoded
+once only. A Python worker remembers
 the units it meets first, up to a limit, for all its later batches; beyond the limit units
 are encoded again in each batch that has them, with the same result.
 """
@@ -20,7 +21,11 @@ import pyarrow as pa
 from tidewater.llm.common import ranges
 from tidewater.llm.words import Words, split_words, word_hashes
 
-REMEMBERED_UNITS = 700_000
+REMEMBERED_UNITS = 1_200_000
+_MARKS = np.zeros(256, bool)
+_MARKS[list(b".,!?;:|")] = True
+_LETTERS = np.zeros(256, bool)
+_LETTERS[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
 
 # White space outside ASCII, as UTF-8.
 _WIDE_SPACE = re.compile(b"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
@@ -30,7 +35,8 @@ Encoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
 def split_units(texts: pa.Array) -> Words:
-    """Cuts before every run of white space, and after a run that is one character but no blank."""
+    """Cuts before every run of white space, after a run that is one character but no blank, and
+    between an ASCII letter and a mark."""
     whole = split_words(texts, b"", lower=False)
     data = whole.data
     space = np.zeros(len(data) + 1, bool)
@@ -45,6 +51,7 @@ def split_units(texts: pa.Array) -> Words:
     alone = np.flatnonzero(cut & (data != 32) & (data < 128) & ~space[1:]) + 1
     cut[alone[alone < len(data)]] = True
     cut[edge] = True
+    cut[1:] |= _MARKS[data[1:]] & _LETTERS[data[:-1]]
     starts = np.flatnonzero(cut)
     ends = np.append(starts[1:], len(data)) if len(starts) else starts
     return Words(data, starts, ends, np.searchsorted(starts, whole.offsets), whole.offsets)
