@@ -26,6 +26,8 @@ from tidewater.llm.common import ranges
 from tidewater.llm.units import UnitEncoder
 from tidewater.llm.words import pieces
 
+# The library keeps much besides the ids, so it gets few units at a time.
+UNITS_AT_ONCE = 20_000
 SCHEMA = "shard int, first long, doc_ids array<long>, lengths array<long>, words binary, blocks array<long>"
 
 
@@ -39,10 +41,13 @@ def encoder(tokenizer_path: str) -> UnitEncoder:
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
     def encode(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if not units:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        got = tokenizer.encode([u.decode() for u in units], is_pretokenized=True, add_special_tokens=False)
-        return np.array(got.ids, np.int64), np.bincount(np.array(got.word_ids, np.int64), minlength=len(units))
+        ids, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for at in range(0, len(units), UNITS_AT_ONCE):
+            part = [u.decode() for u in units[at : at + UNITS_AT_ONCE]]
+            got = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(got.ids, np.int64))
+            counts.append(np.bincount(np.array(got.word_ids, np.int64), minlength=len(part)))
+        return np.concatenate(ids), np.concatenate(counts)
 
     return UnitEncoder(encode)
 
@@ -56,7 +61,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, first = TaskContext.get().partitionId(), 0
-        for piece in pieces(batches, "text", 8 << 20):
+        for piece in pieces(batches, "text", 4 << 20):
             got = encoder(tokenizer_path)(piece["text"])
             lengths = np.diff(got.bounds) + 1
             stream = np.full(int(lengths.sum()), end_id, np.uint64)

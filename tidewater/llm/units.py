@@ -21,7 +21,7 @@ import pyarrow as pa
 from tidewater.llm.common import ranges
 from tidewater.llm.words import Words, split_words, word_hashes
 
-REMEMBERED_UNITS = 1_200_000
+REMEMBERED_UNITS = 800_000
 _MARKS = np.zeros(256, bool)
 _MARKS[list(b".,!?;:|")] = True
 _LETTERS = np.zeros(256, bool)
