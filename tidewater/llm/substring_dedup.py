@@ -143,23 +143,25 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     those without words from the start stay. Other columns are unchanged.
     """
 
+    extra = "starts"
+    while extra in docs.columns:
+        extra += "_"
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", 4 << 20):
-            texts = []
-            for text, starts in zip(piece["text"], piece["starts"]):
-                words = split_words(pa.array([text.as_py()], pa.string()), lower=False)
-                keep = _kept(len(words.starts), np.asarray(starts.values), length)
-                stays = np.ones(len(words.data), bool)
-                for a, b, k in zip(words.starts.tolist(), [*words.starts[1:].tolist(), len(words.data)], keep.tolist()):
-                    if not k:
-                        stays[a:b] = False
-                texts.append(words.data[stays].tobytes().decode() if keep.any() else None)
-            yield pa.RecordBatch.from_arrays([piece["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
-
-    repeats = repeated_passages(docs, length)
-    changed = docs.select("doc_id", "text").join(repeats, "doc_id").mapInArrow(cut, "doc_id long, text string")
-    changed = changed.select("doc_id", F.struct("text").alias("cut"))
-    names = [c for c in docs.columns if c != "text"]
-    joined = docs.alias("d").join(changed.alias("c"), "doc_id", "left").filter("c.cut is null or c.cut.text is not null")
-    text = F.when(F.col("c.cut").isNotNull(), F.col("c.cut.text")).otherwise(F.col("d.text")).alias("text")
-    return joined.select(*[text if c == "text" else F.col(f"d.{c}") for c in docs.columns]) if names else joined.select(text)
+            texts, stays = piece["text"].to_pylist(), np.ones(piece.num_rows, bool)
+            for row in np.flatnonzero(np.asarray(piece[extra].is_valid())).tolist():
+                words = split_words(piece["text"].slice(row, 1), lower=False)
+                keep = _kept(len(words.starts), np.asarray(piece[extra][row].values), length)
+                stays[row] = keep.any()
+                # A word takes the white space after it along.
+                size = np.diff(np.append(words.starts, len(words.data)))
+                inside = np.append(np.ones(words.starts[0], bool), np.repeat(keep, size))
+                texts[row] = words.data[inside].tobytes().decode()
+            columns = [pa.array(texts, c.type) if name == "text" else c for name, c in zip(piece.schema.names, piece.columns) if name != extra]
+            yield pa.RecordBatch.from_arrays(columns, docs_names).filter(pa.array(stays))
+
+    docs_names = docs.columns
+    repeats = repeated_passages(docs, length).withColumnRenamed("starts", extra)
+    joined = docs.join(repeats, "doc_id", "left").select(*docs_names, extra)
+    return joined.mapInArrow(cut, docs.schema)
