@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from frames import assert_same_rows, duckdb_rows, spark_rows
 
-from tidewater.plans import checks, loading, modeling, reports, reshaping
+from tidewater.plans import checks, features, loading, modeling, reports, reshaping
 
 CASES = [
     (reports.regime_change_alert, reports.REGIME_CHANGE_ALERT_SQL),
@@ -65,4 +65,5 @@ CASES = [
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_job_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
-    assert_same_rows(spark_rows(job(spark, root)), duckdb_rows(sql, root), rel=1e-9, abs_tol=1e-12)
+    extra = {"feature_mart": spark_rows(features.build_feature_mart(spark, root))} if "feature_mart" in sql else {}
+    assert_same_rows(spark_rows(job(spark, root)), duckdb_rows(sql, root, extra), rel=1e-9, abs_tol=1e-12)

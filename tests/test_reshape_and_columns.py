@@ -36,7 +36,7 @@ def test_pivot_fills_absent_cells_with_zero_and_keeps_odd_values(spark):
     assert out["S"]["red"] == 1 and out["S"]["blue"] == 1 and out["S"]["it's"] == 0
     assert out["L"]["it's"] == 1 and out["M"]["blue"] == 0
     slug = rs.pivot(df, ["size"], "color", ["it's"], quote_identifiers=False, prefix="n ")
-    assert "n_it_s" in slug.columns
+    assert "n_its" in slug.columns
 
 
 def test_unpivot_keeps_nulls_and_casts(spark):

@@ -95,9 +95,14 @@ def double_text(c: ColumnOrName) -> Column:
     the magnitude. Other values keep Spark's text (``13.0``, ``-0.35``).
     """
     text = _col(c).cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(_col(c).cast("decimal(38,20)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(F.instr(text, "E") > 0, plain).otherwise(text)
+    part = lambda n: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", n)
+    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
+    power = F.coalesce(part(4).try_cast("int"), F.lit(0))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0")
+    rest = F.substring(padded, power + 2, F.length(padded))
+    large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(F.instr(text, "E") > 0, F.concat(part(1), F.when(power < 0, small).otherwise(large))).otherwise(text)
 
 
 def surrogate_key(parts: list[tuple[ColumnOrName, str]]) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.config import MART_REQUIRED, SERIES, WARMUP_ROWS
 from tidewater.operators.timeseries import (
-    ENTITY, complete_cases, lag_difference, rolling_zscore, stage_series, trailing,
+    ENTITY, complete_cases, lag_difference, rolling_zscore, spread, stage_series, trailing,
 )
 
 SPREAD_COLUMNS = (
@@ -48,7 +48,7 @@ def aligned_series(observations: DataFrame, keys: Sequence[str] = ENTITY,
     (de-duplicated, so bounded by each entity's calendar) are partitioned by the keys
     once; the pivot and every later window reuse that partitioning.
     """
-    staged = stage_series(observations, keys, series).repartition(*keys)
+    staged = spread(stage_series(observations, keys, series), *keys)
     wide = staged.groupBy(*keys, "date").agg(
         *[F.max(F.when(F.col("series_name") == s, F.col("value"))).alias(s) for s in series])
     return wide.filter(F.col("hy_oas").isNotNull())

@@ -264,8 +264,8 @@ def not_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
 
 def not_constant(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Groups with exactly one distinct non-NULL ``col``, with that value."""
-    grouped = df.groupBy(*by).agg(F.count_distinct(col).alias("_n"), F.min(col).alias(col))
-    return grouped.filter(F.col("_n") == 1).drop("_n")
+    grouped = df.groupBy(*by).agg(F.max(col).alias("_most"), F.min(col).alias(col))
+    return grouped.filter(F.col("_most") == F.col(col)).drop("_most")
 
 
 def not_empty_string(df: DataFrame, col: str, trim_whitespace: bool = True) -> DataFrame:

@@ -96,8 +96,8 @@ def pivot(df: DataFrame, by: Sequence[str], col: str, values: Sequence, agg: str
 
 
 def slugify(text: str) -> str:
-    """Lower case, non-word runs to ``_``, a leading digit prefixed with ``_``."""
-    slug = re.sub(r"[^a-z0-9_]+", "_", re.sub(r"[ \-]+", "_", text.lower())).strip()
+    """Lower case, blanks and hyphens to ``_``, other marks removed, ``_`` before a leading digit."""
+    slug = re.sub(r"[^a-z0-9_]+", "", re.sub(r"[ \-]+", "_", text.lower()))
     return f"_{slug}" if slug[:1].isdigit() else slug
 
 
@@ -106,7 +106,8 @@ def unpivot(df: DataFrame, cast_to: str = "string", exclude: Sequence[str] = (),
     """Wide to long: ``exclude`` columns are kept as ids, ``remove`` dropped, every other
     column becomes a ``(field_name, value)`` row, cast to ``cast_to``; NULLs are kept."""
     dropped = {c.lower() for c in remove}
-    ids = [c for c in exclude]
+    kept = {c.lower() for c in exclude}
+    ids = [c for c in df.columns if c.lower() in kept]
     values = [c for c in df.columns if c not in ids and c.lower() not in dropped]
     casted = df.select(*ids, *[F.col(c).cast(cast_to).alias(c) for c in values])
     return casted.unpivot(ids, values, field_name, value_name)

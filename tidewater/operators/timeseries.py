@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 ENTITY = ("entity",)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` partitioned by ``keys`` into as many tasks as the session shuffles to.
+
+    Adaptive execution merges small partitions by their bytes. Model fits and long windows are
+    small but slow, so they ask for a number of partitions, which it leaves alone.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def latest_revision(observations: DataFrame, keys: Sequence[str] = ENTITY,
                     carry: Sequence[str] = ("series_id",)) -> DataFrame:
     """One row per entity, series and date: the newest load.

@@ -9,7 +9,6 @@ from tidewater.functions.columns import round_half_away
 from tidewater.operators import features as feat
 from tidewater.operators import quality as q
 from tidewater.plans.common import source
-from tidewater.plans.features import FEATURE_MART_SQL
 
 # Parameters of the checks, kept together so a reader sees every threshold.
 HY_RANGE = (0.0, 25.0)
@@ -168,7 +167,7 @@ FROM a FULL OUTER JOIN b ON a.entity = b.entity
 
 EQUALITY_CHECK_SQL = f"""
 WITH a AS (SELECT DISTINCT entity, date, round(hy_oas, 2) AS hy_oas FROM predictions),
-b AS (SELECT DISTINCT entity, date, round(hy_oas, 2) AS hy_oas FROM ({FEATURE_MART_SQL}))
+b AS (SELECT DISTINCT entity, date, round(hy_oas, 2) AS hy_oas FROM feature_mart)
 SELECT 'a_minus_b' AS which_diff, * FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
 UNION ALL
 SELECT 'b_minus_a' AS which_diff, * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)

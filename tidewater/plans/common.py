@@ -15,6 +15,14 @@ DEFAULT_RUN_AT = "2027-01-01 00:00:00"
 DEFAULT_RUN_ID = "00000000-0000-4000-8000-000000000001"
 
 
+def run_identity(warehouse: str | Warehouse | None, run_id: str | None, run_at: str | None) -> tuple[str, str]:
+    """The id and time of a run. Only a run on a fresh warehouse may leave them out: a second
+    run with the first one's id would count as its repetition and load nothing."""
+    if warehouse is not None and (run_id is None or run_at is None):
+        raise ValueError("a run on a stored warehouse needs a run_id and a run_at of its own")
+    return run_id or DEFAULT_RUN_ID, run_at or DEFAULT_RUN_AT
+
+
 def warehouse_for(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None) -> Warehouse:
     """The warehouse a job writes to.
 

@@ -178,89 +178,6 @@ SELECT entity, series_name, date, value,
 FROM ({LATEST_REVISION_SQL})
 """
 
-_CALENDAR_SQL = f"""
-SELECT entity, date,
-  max(CASE WHEN series_name = 'hy_oas' THEN value END) AS hy_oas,
-  max(CASE WHEN series_name = 'ig_oas' THEN value END) AS ig_oas,
-  max(CASE WHEN series_name = 'vix' THEN value END) AS vix,
-  max(CASE WHEN series_name = 'yield_curve' THEN value END) AS yield_curve,
-  max(CASE WHEN series_name = 'ted_spread' THEN value END) AS ted_spread
-FROM ({STAGE_SERIES_SQL})
-GROUP BY entity, date
-HAVING max(CASE WHEN series_name = 'hy_oas' THEN value END) IS NOT NULL
-"""
-
-CROSS_ASSET_FEATURES_SQL = f"""
-WITH cal AS ({_CALENDAR_SQL}),
-chg AS (
-  SELECT *, hy_oas - lag(hy_oas) OVER (PARTITION BY entity ORDER BY date) AS hy_change FROM cal),
-f AS (
-  SELECT entity, date, hy_oas, ig_oas,
-    CASE WHEN ig_oas > 0 THEN hy_oas / ig_oas END AS hy_ig_spread_ratio,
-    hy_oas - lag(hy_oas, 21) OVER w AS hy_oas_mom_21d,
-    hy_oas - lag(hy_oas, 63) OVER w AS hy_oas_mom_63d,
-    (hy_oas - avg(hy_oas) OVER w252) / nullif(stddev_samp(hy_oas) OVER w252, 0) AS hy_oas_zscore_252d,
-    (ig_oas - avg(ig_oas) OVER w252) / nullif(stddev_samp(ig_oas) OVER w252, 0) AS ig_oas_zscore_252d,
-    stddev_samp(hy_change) OVER w21 AS hy_oas_vol_21d,
-    stddev_samp(hy_change) OVER w63 AS hy_oas_vol_63d,
-    avg(hy_oas) OVER w63 AS hy_oas_avg_63d,
-    avg(hy_oas) OVER w252 AS hy_oas_avg_252d,
-    vix, yield_curve, ted_spread,
-    (vix - avg(vix) OVER w252) / nullif(stddev_samp(vix) OVER w252, 0) AS vix_zscore_252d,
-    vix - lag(vix, 21) OVER w AS vix_mom_21d,
-    yield_curve - lag(yield_curve, 21) OVER w AS yield_curve_mom_21d
-  FROM chg
-  WINDOW w AS (PARTITION BY entity ORDER BY date),
-    w21 AS (PARTITION BY entity ORDER BY date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW),
-    w63 AS (PARTITION BY entity ORDER BY date ROWS BETWEEN 62 PRECEDING AND CURRENT ROW),
-    w252 AS (PARTITION BY entity ORDER BY date ROWS BETWEEN 251 PRECEDING AND CURRENT ROW))
-SELECT entity, date, hy_oas, ig_oas, hy_ig_spread_ratio, hy_oas_mom_21d, hy_oas_mom_63d,
-  hy_oas_zscore_252d, ig_oas_zscore_252d, hy_oas_vol_21d, hy_oas_vol_63d, hy_oas_avg_63d,
-  hy_oas_avg_252d, vix, yield_curve, ted_spread, vix_zscore_252d, vix_mom_21d,
-  yield_curve_mom_21d, (hy_oas_zscore_252d + vix_zscore_252d) / 2.0 AS stress_composite
-FROM f
-"""
-
-SPREAD_FEATURES_SQL = f"""
-WITH cal AS (
-  SELECT entity, date,
-    max(CASE WHEN series_name = 'hy_oas' THEN value END) AS hy_oas,
-    max(CASE WHEN series_name = 'ig_oas' THEN value END) AS ig_oas
-  FROM ({STAGE_SERIES_SQL}) WHERE series_name IN ('hy_oas', 'ig_oas')
-  GROUP BY entity, date
-  HAVING max(CASE WHEN series_name = 'hy_oas' THEN value END) IS NOT NULL),
-chg AS (
-  SELECT *, hy_oas - lag(hy_oas) OVER (PARTITION BY entity ORDER BY date) AS hy_change FROM cal)
-SELECT entity, date, hy_oas, ig_oas,
-  CASE WHEN ig_oas > 0 THEN hy_oas / ig_oas END AS hy_ig_spread_ratio,
-  hy_oas - lag(hy_oas, 21) OVER w AS hy_oas_mom_21d,
-  hy_oas - lag(hy_oas, 63) OVER w AS hy_oas_mom_63d,
-  (hy_oas - avg(hy_oas) OVER w252) / nullif(stddev_samp(hy_oas) OVER w252, 0) AS hy_oas_zscore_252d,
-  (ig_oas - avg(ig_oas) OVER w252) / nullif(stddev_samp(ig_oas) OVER w252, 0) AS ig_oas_zscore_252d,
-  stddev_samp(hy_change) OVER w21 AS hy_oas_vol_21d,
-  stddev_samp(hy_change) OVER w63 AS hy_oas_vol_63d,
-  avg(hy_oas) OVER w63 AS hy_oas_avg_63d,
-  avg(hy_oas) OVER w252 AS hy_oas_avg_252d
-FROM chg
-WINDOW w AS (PARTITION BY entity ORDER BY date),
-  w21 AS (PARTITION BY entity ORDER BY date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW),
-  w63 AS (PARTITION BY entity ORDER BY date ROWS BETWEEN 62 PRECEDING AND CURRENT ROW),
-  w252 AS (PARTITION BY entity ORDER BY date ROWS BETWEEN 251 PRECEDING AND CURRENT ROW)
-"""
-
-FEATURE_MART_SQL = f"""
-SELECT entity, date, hy_oas, ig_oas, vix, yield_curve, hy_ig_spread_ratio, hy_oas_zscore_252d,
-  ig_oas_zscore_252d, vix_zscore_252d, hy_oas_mom_21d, hy_oas_mom_63d, vix_mom_21d,
-  yield_curve_mom_21d, hy_oas_vol_21d, hy_oas_vol_63d, stress_composite
-FROM (SELECT *, row_number() OVER (PARTITION BY entity ORDER BY date) AS rn
-      FROM ({CROSS_ASSET_FEATURES_SQL}))
-WHERE rn > 252
-  AND hy_oas IS NOT NULL AND ig_oas IS NOT NULL AND vix IS NOT NULL AND yield_curve IS NOT NULL
-  AND hy_oas_zscore_252d IS NOT NULL AND ig_oas_zscore_252d IS NOT NULL
-  AND vix_zscore_252d IS NOT NULL AND hy_oas_mom_21d IS NOT NULL
-  AND hy_oas_vol_21d IS NOT NULL AND stress_composite IS NOT NULL
-"""
-
 CALENDAR_GAPS_SQL = f"""
 WITH staged AS ({STAGE_SERIES_SQL}),
 bounds AS (SELECT entity, series_name, min(date) AS lo, max(date) AS hi FROM staged GROUP BY entity, series_name),
@@ -273,16 +190,16 @@ WHERE dayofweek(s.date) NOT IN (0, 6)
                   WHERE t.entity = s.entity AND t.series_name = s.series_name AND t.date = s.date)
 """
 
+# Reads the stored mart as table feature_mart.
 FIT_SCALER_SQL = "\nUNION ALL\n".join(
     f"""SELECT entity, '{c}' AS feature, {i} AS feature_index, avg({c}) AS mean,
   CASE WHEN stddev_pop({c}) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS scale, count(*) AS n_obs
-FROM ({FEATURE_MART_SQL}) GROUP BY entity"""
+FROM feature_mart GROUP BY entity"""
     for i, c in enumerate(FEATURE_COLS))
 
+# Reads the features as tables spread_features and feature_mart.
 FEATURE_QUALITY_REPORT_SQL = f"""
 WITH staged AS ({STAGE_SERIES_SQL}),
-spreads AS ({SPREAD_FEATURES_SQL}),
-mart AS ({FEATURE_MART_SQL}),
 dupes AS (SELECT series_name FROM staged GROUP BY series_name, entity, date HAVING count(*) > 1),
 r AS (
   SELECT 'source_not_null_date' AS check_name, 'error' AS severity, count(*) FILTER (WHERE date IS NULL) AS failures FROM observations
@@ -292,10 +209,10 @@ r AS (
   {"".join(f"UNION ALL SELECT 'staged_unique_{s}', 'error', count(*) FILTER (WHERE series_name = '{s}') FROM dupes " for s in SERIES)}
   UNION ALL SELECT 'staged_non_negative_hy_oas', 'error', count(*) FILTER (WHERE series_name = 'hy_oas' AND value < 0) FROM staged
   UNION ALL SELECT 'staged_non_negative_ig_oas', 'error', count(*) FILTER (WHERE series_name = 'ig_oas' AND value < 0) FROM staged
-  UNION ALL SELECT 'ig_oas_present', 'warn', count(*) FILTER (WHERE ig_oas IS NULL) FROM spreads
+  UNION ALL SELECT 'ig_oas_present', 'warn', count(*) FILTER (WHERE ig_oas IS NULL) FROM spread_features
   UNION ALL SELECT 'mart_not_null', 'error', count(*) FILTER (WHERE date IS NULL OR hy_oas IS NULL OR ig_oas IS NULL
     OR vix IS NULL OR yield_curve IS NULL OR hy_oas_zscore_252d IS NULL OR ig_oas_zscore_252d IS NULL
-    OR vix_zscore_252d IS NULL OR hy_oas_mom_21d IS NULL OR hy_oas_vol_21d IS NULL OR stress_composite IS NULL) FROM mart)
+    OR vix_zscore_252d IS NULL OR hy_oas_mom_21d IS NULL OR hy_oas_vol_21d IS NULL OR stress_composite IS NULL) FROM feature_mart)
 SELECT check_name, severity, CAST(failures AS BIGINT) AS failures,
   CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status,
   bool_or(severity = 'error' AND failures > 0) OVER () AS blocking
@@ -304,5 +221,5 @@ FROM r
 
 FEATURE_CORRELATIONS_SQL = "\nUNION ALL\n".join(
     f"""SELECT entity, '{a}' AS feature_a, '{b}' AS feature_b, corr({a}, {b}) AS correlation, count(*) AS n_obs
-FROM ({FEATURE_MART_SQL}) GROUP BY entity"""
+FROM feature_mart GROUP BY entity"""
     for i, a in enumerate(FEATURE_COLS) for b in FEATURE_COLS[i + 1:])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import regimes as rg
-from tidewater.plans.common import DEFAULT_RUN_AT, DEFAULT_RUN_ID, warehouse_for
+from tidewater.plans.common import DEFAULT_RUN_AT, run_identity, warehouse_for
 from tidewater.plans.features import build_mart
 from tidewater.plans.loading import load_quotes
 from tidewater.plans.modeling import rescore, score_incremental, train
@@ -28,8 +28,12 @@ def refresh(warehouse: Warehouse, run_id: str, run_at: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None,
-                  run_id: str = DEFAULT_RUN_ID, run_at: str = DEFAULT_RUN_AT) -> DataFrame:
-    """The scheduled daily run; returns the regime-change alerts after it."""
+                  run_id: str | None = None, run_at: str | None = None) -> DataFrame:
+    """The scheduled daily run; returns the regime-change alerts after it.
+
+    With a ``warehouse``, each run needs its own ``run_id`` and ``run_at``.
+    """
+    run_id, run_at = run_identity(warehouse, run_id, run_at)
     return refresh(warehouse_for(spark, root, warehouse), run_id, run_at)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import ingest as ing
-from tidewater.plans.common import DEFAULT_RUN_AT, DEFAULT_RUN_ID, source, warehouse_for
+from tidewater.plans.common import DEFAULT_RUN_AT, run_identity, source, warehouse_for
 from tidewater.schemas import OBSERVATIONS
 from tidewater.sources.tables import Warehouse
 
@@ -74,7 +74,7 @@ def load_quotes(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at: st
     checked = ing.validate_extract(daily).withColumn("run_id", F.lit(run_id))
     validation = warehouse.append("extract_validation", checked)
     if tag in warehouse.tags("observations"):
-        done = warehouse.segments("observations", tag)
+        done = warehouse.tagged("observations", tag)
         appended = (warehouse.spark.read.schema(OBSERVATIONS).parquet(*done) if done
                     else warehouse.spark.createDataFrame([], OBSERVATIONS))
     else:
@@ -90,8 +90,12 @@ def load_quotes(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at: st
 
 
 def ingest_observations(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None,
-                        run_id: str = DEFAULT_RUN_ID, run_at: str = DEFAULT_RUN_AT) -> DataFrame:
-    """Daily incremental load of the landed quotes; returns exactly the appended rows."""
+                        run_id: str | None = None, run_at: str | None = None) -> DataFrame:
+    """Daily incremental load of the landed quotes; returns exactly the appended rows.
+
+    With a ``warehouse``, each run needs its own ``run_id`` and ``run_at``.
+    """
+    run_id, run_at = run_identity(warehouse, run_id, run_at)
     wh = warehouse_for(spark, root, warehouse)
     return load_quotes(wh, wh.read("quotes"), run_id, run_at).appended
 

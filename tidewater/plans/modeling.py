@@ -24,8 +24,9 @@ from tidewater.config import FEATURE_COLS, PROBABILITY_LABELS
 from tidewater.functions import hmm
 from tidewater.operators import features as feat
 from tidewater.operators import models as md
+from tidewater.operators.timeseries import spread
 from tidewater.plans.common import DEFAULT_RUN_AT, source, warehouse_for
-from tidewater.plans.features import FEATURE_MART_SQL, build_mart, fit_scaler_frame
+from tidewater.plans.features import build_mart, fit_scaler_frame
 from tidewater.schemas import PREDICTIONS, REGIME_MODELS
 from tidewater.sources.tables import Warehouse
 
@@ -104,14 +105,14 @@ def decode(mart: DataFrame, models: DataFrame) -> DataFrame:
     seq = model_inputs(mart, current)
     params = current.select("entity", "model_name", "version", "start_prob", "transition", "means",
                             "covariances", "labels")
-    return seq.groupBy("entity").cogroup(params.groupBy("entity")).applyInPandas(_decode_group, DECODED_SCHEMA)
+    return spread(seq, "entity").groupBy("entity").cogroup(params.groupBy("entity")).applyInPandas(_decode_group, DECODED_SCHEMA)
 
 
 def loglik(mart: DataFrame, models: DataFrame) -> DataFrame:
     current = current_models(models)
     seq = model_inputs(mart, current)
     params = current.select("entity", "model_name", "version", "start_prob", "transition", "means", "covariances")
-    return seq.groupBy("entity").cogroup(params.groupBy("entity")).applyInPandas(_loglik_group, LOGLIK_SCHEMA)
+    return spread(seq, "entity").groupBy("entity").cogroup(params.groupBy("entity")).applyInPandas(_loglik_group, LOGLIK_SCHEMA)
 
 
 def labelled_scores(decoded: DataFrame, run_at: str) -> DataFrame:
@@ -279,7 +280,7 @@ def fit_candidates(inputs: DataFrame, seeds, max_iter: int, tol: float, bic_mode
     """One grouped task per entity and state count (column ``n_components`` of
     ``inputs``) fits all ``seeds`` together and returns the best restart."""
     fn = functools.partial(_fit_candidate, seeds=list(seeds), max_iter=max_iter, tol=tol, bic_mode=bic_mode)
-    return inputs.groupBy("entity", "n_components").applyInPandas(fn, CANDIDATE_SCHEMA)
+    return spread(inputs, "entity", "n_components").groupBy("entity", "n_components").applyInPandas(fn, CANDIDATE_SCHEMA)
 
 
 def selection_fits(inputs: DataFrame, warehouse: Warehouse, ks=(2, 3), n_restarts: int = 25,
@@ -462,7 +463,7 @@ FROM regime_models
 
 SCALED_FEATURES_SQL = f"""
 WITH m AS ({_LATEST_MODEL_ROWS_SQL}),
-mart AS ({FEATURE_MART_SQL})
+mart AS (SELECT * FROM feature_mart)
 SELECT mart.entity, mart.date,
   [(mart.hy_oas_zscore_252d - m.scaler_mean[1]) / m.scaler_scale[1],
    (mart.ig_oas_zscore_252d - m.scaler_mean[2]) / m.scaler_scale[2],

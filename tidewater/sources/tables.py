@@ -58,12 +58,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes under another name and renames, so that readers never see half a file.
+
+    Fails if ``path`` exists: another writer took this version. File systems whose rename is
+    not atomic, such as plain object stores, need one writer per table.
+    """
     fs, jpath = _hadoop_fs(spark, path)
-    out = fs.create(jpath, False)  # fails if another writer took this version
+    jvm = spark.sparkContext._jvm
+    unfinished = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.unfinished")
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    keep = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(unfinished), fs.makeQualified(jpath), keep)
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -126,6 +136,10 @@ class Warehouse:
         return [e["path"] for e in self._current(name)
                 if e["op"] in ("append", "replace") and (e.get("tag") or "").startswith(tag_prefix)]
 
+    def tagged(self, name: str, tag: str) -> list[str]:
+        """Paths of the appended segments with exactly this tag."""
+        return [e["path"] for e in self._current(name) if e["op"] in ("append", "replace") and e.get("tag") == tag]
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The table as of its latest manifest; an empty frame if it was never written.
 

@@ -39,7 +39,7 @@ def ingest_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, prefix:
     daily = warehouse.append("daily_extract", ing.daily_quote_averages(quotes, catalog, keys))
     validation = warehouse.append("extract_validation", ing.validate_extract(daily, keys))
     if tag in warehouse.tags("observations"):
-        done = warehouse.segments("observations", tag)
+        done = warehouse.tagged("observations", tag)
         appended = warehouse.spark.read.parquet(*done) if done else None
     else:
         rows = ing.sequential_loads(daily, validation, warehouse.read("observations"), RUN_DAY, runs)
