@@ -3,8 +3,8 @@
 Shape of the work: the stored feature mart is keyed by entity; each entity's
 date-ordered sequence (bounded by its calendar, a few thousand rows) is handed to
 one grouped Pandas task together with its model, via ``cogroup`` for scoring and
-``groupBy`` for training. Entities are the parallelism: a thousand executors work
-on a thousand entities at once, and no sequence or model ever visits the driver.
+``groupBy`` for training. Entities are the parallelism: they are dealt to as many
+tasks as the session shuffles to, and no sequence or model ever visits the driver.
 Everything around the NumPy kernel (model choice, labels, scaling, probabilities
 by label, increments) is column arithmetic on the JVM.
 """
