@@ -8,6 +8,8 @@ from frames import assert_same_rows, duckdb_rows, spark_rows
 from tidewater.plans import checks, features, loading, modeling, reports, reshaping
 
 CASES = [
+    (reports.regimes_by_rating, reports.REGIMES_BY_RATING_SQL),
+    (reports.sector_stress_breadth, reports.SECTOR_STRESS_BREADTH_SQL),
     (reports.regime_change_alert, reports.REGIME_CHANGE_ALERT_SQL),
     (modeling.model_version_drift, modeling.MODEL_VERSION_DRIFT_SQL),
     (modeling.label_states, modeling.LABEL_STATES_SQL),

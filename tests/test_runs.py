@@ -59,3 +59,14 @@ def test_unpivot_ignores_case_of_kept_columns(spark):
 def test_small_groups_keep_their_own_tasks(spark):
     df = spread(spark.range(64).withColumn("k", F.col("id") % 16), "k").groupBy("k").count()
     assert df.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_agreement_of_stored_and_fresh_labels(spark):
+    from tidewater.operators.regimes import PREDICTION_COLUMNS, regime_agreement
+
+    rows = spark.createDataFrame([("a", 1, "wide"), ("a", 2, "stress"), ("b", 1, "wide")], "entity string, date int, regime_label string")
+    missing = [F.lit(None).cast("double").alias(c) for c in PREDICTION_COLUMNS if c != "regime_label"]
+    stored = rows.select("*", *missing, F.lit(0).alias("scored_at"))
+    fresh = spark.createDataFrame([("a", 1, "wide"), ("a", 2, "wide"), ("c", 1, "wide")], rows.schema)
+    assert {tuple(r) for r in regime_agreement(stored, fresh).collect()} == {
+        ("a", 1, "wide", "wide", True), ("a", 2, "stress", "wide", False), ("b", 1, "wide", None, None), ("c", 1, None, "wide", None)}

@@ -117,3 +117,42 @@ def regime_duration_summary(preds: DataFrame) -> DataFrame:
     return spells.groupBy("entity", "regime_label").agg(
         F.count(F.lit(1)).alias("n_spells"), F.avg("n_days").alias("mean_days"),
         F.max("n_days").alias("longest_days"), F.sum("n_days").alias("total_days"))
+
+
+def regimes_by_rating(preds: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Days, entities and mean high-yield spread per agency, rating in force and regime.
+
+    The rating in force on a day is that of the agency's spell holding the day; of several,
+    the one that began last, then the one that ends last. An entity has few spells, so the
+    join stays within a small multiple of its days.
+    """
+    days = preds.groupBy("entity", "date").agg(F.max(F.struct("scored_at", "regime_label", "hy_oas")).alias("_p"))
+    days = days.select("entity", "date", "_p.regime_label", "_p.hy_oas")
+    spells = ratings.select("entity", "agency", "rating", "valid_from", "valid_to").distinct()
+    held = days.join(spells, "entity").filter("valid_from <= date and (valid_to > date or valid_to is null)")
+    latest = F.max(F.struct("valid_from", F.col("valid_to").isNull().alias("open"), "valid_to", "rating")).alias("_r")
+    rated = held.groupBy("entity", "date", "agency", "regime_label", "hy_oas").agg(latest)
+    return rated.groupBy("agency", F.col("_r.rating").alias("rating"), "regime_label").agg(
+        F.count("*").alias("n_days"), F.count_distinct("entity").alias("n_entities"),
+        F.avg(F.when(~F.isnan("hy_oas"), F.col("hy_oas"))).alias("mean_hy_oas"))
+
+
+def sector_stress_breadth(preds: DataFrame, entities: DataFrame) -> DataFrame:
+    """Share of each sector's scored entities that are in stress, per day.
+
+    Sectors are compared in lower case without surrounding blanks; entities without one, or
+    without a row in ``entities``, count as ``unknown``.
+    """
+    sector = F.lower(F.trim("sector"))
+    named = entities.select("entity", F.when(sector != "", sector).alias("sector"))
+    days = reduce_predictions(preds).select("entity", "date", "regime_label").join(named, "entity", "left")
+    stressed = F.count_if(F.col("regime_label") == "stress")
+    return days.groupBy(F.coalesce("sector", F.lit("unknown")).alias("sector"), "date").agg(
+        F.count("*").alias("n_entities"), stressed.alias("n_stress"), (stressed / F.count("*")).alias("stress_share"))
+
+
+def regime_agreement(preds: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored and fresh label of every entity and day found on either side, and whether they agree."""
+    stored = reduce_predictions(preds).select("entity", "date", F.col("regime_label").alias("stored_label"))
+    fresh = fresh.select("entity", "date", F.col("regime_label").alias("fresh_label"))
+    return stored.join(fresh, ["entity", "date"], "full").withColumn("agrees", F.col("stored_label") == F.col("fresh_label"))

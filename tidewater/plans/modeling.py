@@ -24,6 +24,7 @@ from tidewater.config import FEATURE_COLS, PROBABILITY_LABELS
 from tidewater.functions import hmm
 from tidewater.operators import features as feat
 from tidewater.operators import models as md
+from tidewater.operators import regimes as rg
 from tidewater.operators.timeseries import spread
 from tidewater.plans.common import DEFAULT_RUN_AT, source, warehouse_for
 from tidewater.plans.features import build_mart, fit_scaler_frame
@@ -195,6 +196,12 @@ def decode_regimes(spark: SparkSession, root: str) -> DataFrame:
     return out.select("entity", "date", "model_version", "regime_state", "posteriors")
 
 
+def regime_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Stored labels against a fresh decode with the latest models: what a rescore would change."""
+    fresh = labelled_scores(decode(_mart(spark, root), source(spark, root, "regime_models")), DEFAULT_RUN_AT)
+    return rg.regime_agreement(source(spark, root, "predictions"), fresh)
+
+
 def score_incremental(warehouse: Warehouse, run_at: str) -> DataFrame:
     """Scores the stored mart with the latest models and appends the days after each
     entity's stored predictions; returns exactly the appended rows."""

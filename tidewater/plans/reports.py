@@ -48,6 +48,16 @@ def regime_duration_summary(spark: SparkSession, root: str) -> DataFrame:
     return rg.regime_duration_summary(source(spark, root, "predictions"))
 
 
+def regimes_by_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Days and mean spread per agency, rating in force and regime."""
+    return rg.regimes_by_rating(source(spark, root, "predictions"), source(spark, root, "ratings"))
+
+
+def sector_stress_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each sector's scored entities in stress, per day."""
+    return rg.sector_stress_breadth(source(spark, root, "predictions"), source(spark, root, "entities"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL
 # ---------------------------------------------------------------------------
@@ -129,3 +139,27 @@ SELECT entity, regime_label, count(*) AS n_spells, avg(n_days) AS mean_days, max
   sum(n_days) AS total_days
 FROM ({REGIME_SPELLS_SQL}) GROUP BY entity, regime_label
 """
+
+REGIMES_BY_RATING_SQL = """
+WITH days AS (
+  SELECT entity, date, regime_label, hy_oas FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY entity, date ORDER BY scored_at DESC, regime_label DESC, hy_oas DESC NULLS LAST) = 1),
+rated AS (
+  SELECT d.*, r.agency, r.rating FROM days d JOIN ratings r
+    ON r.entity = d.entity AND r.valid_from <= d.date AND coalesce(r.valid_to > d.date, true)
+  QUALIFY row_number() OVER (PARTITION BY d.entity, d.date, r.agency
+    ORDER BY r.valid_from DESC, r.valid_to DESC NULLS FIRST, r.rating DESC) = 1)
+SELECT agency, rating, regime_label, count(*) AS n_days, count(DISTINCT entity) AS n_entities,
+  avg(hy_oas) FILTER (WHERE NOT isnan(hy_oas)) AS mean_hy_oas
+FROM rated GROUP BY ALL
+"""
+
+SECTOR_STRESS_BREADTH_SQL = """
+WITH days AS (
+  SELECT entity, date, regime_label FROM predictions
+  QUALIFY row_number() OVER (PARTITION BY entity, date ORDER BY scored_at DESC, regime_label DESC) = 1)
+SELECT coalesce(nullif(lower(trim(e.sector, ' ')), ''), 'unknown') AS sector, date, count(*) AS n_entities,
+  count(*) FILTER (WHERE regime_label = 'stress') AS n_stress,
+  count(*) FILTER (WHERE regime_label = 'stress') / count(*) AS stress_share
+FROM days LEFT JOIN entities e USING (entity) GROUP BY ALL
+"""
