@@ -189,7 +189,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", 4 << 20):
+        for piece in pieces(batches, "text", 2 << 20):
             got = encoder(ranks_path)(piece["text"])
             ids = pa.ListArray.from_arrays(pa.array(got.bounds.astype(np.int32)), pa.array(got.ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([piece["doc_id"], ids], ["doc_id", "ids"])
@@ -218,7 +218,7 @@ def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode, digest = vocabulary(ranks_path).decode, hashlib.sha256
-        for piece in pieces(batches, "text", 4 << 20):
+        for piece in pieces(batches, "text", 2 << 20):
             got = encoder(ranks_path)(piece["text"])
             per_text = np.split(got.ids, got.bounds[1:-1])
             yield pa.RecordBatch.from_arrays([

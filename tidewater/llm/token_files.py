@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, first = TaskContext.get().partitionId(), 0
-        for piece in pieces(batches, "text", 4 << 20):
+        for piece in pieces(batches, "text", 2 << 20):
             got = encoder(tokenizer_path)(piece["text"])
             lengths = np.diff(got.bounds) + 1
             stream = np.full(int(lengths.sum()), end_id, np.uint64)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from tidewater.llm.common import ranges
 from tidewater.llm.words import Words, split_words, word_hashes
 
-REMEMBERED_UNITS = 800_000
+REMEMBERED_UNITS = 1_200_000
 _MARKS = np.zeros(256, bool)
 _MARKS[list(b".,!?;:|")] = True
 _LETTERS = np.zeros(256, bool)
@@ -67,25 +67,28 @@ class UnitEncoder:
 
     def __init__(self, encode: Encoder, limit: int = REMEMBERED_UNITS):
         self.encode, self.limit = encode, limit
-        self.known: dict[int, int] = {}
-        self.ids, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # Hashes of the remembered units in order, and their numbers; the last entry is none.
+        self.keys, self.numbers = np.array([2**64 - 1], np.uint64), np.array([-1], np.int32)
+        self.ids, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> Encoded:
         units = split_units(texts)
         code, distinct = pd.factorize(word_hashes(units))
         first = np.zeros(len(distinct), np.int64)
         first[code[::-1]] = np.arange(len(code))[::-1]
-        keys = distinct.tolist()
-        number = np.fromiter((self.known.get(k, -1) for k in keys), np.int64, len(keys))
+        at = np.searchsorted(self.keys, distinct)
+        number = np.where(self.keys[at] == distinct, self.numbers[at], -1)
         new = np.flatnonzero(number < 0)
         number[new] = len(self.counts) + np.arange(len(new))
         raw = units.data.tobytes()
-        ids, counts = self.encode([raw[a:b] for a, b in zip(units.starts[first[new]].tolist(), units.ends[first[new]].tolist())])
-        ids, counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
+        found = self.encode([raw[a:b] for a, b in zip(units.starts[first[new]].tolist(), units.ends[first[new]].tolist())])
+        ids, counts = (np.concatenate([old, more.astype(np.int32)]) for old, more in zip((self.ids, self.counts), found))
         if len(counts) <= self.limit:
-            self.known.update((keys[i], n) for i, n in zip(new.tolist(), number[new].tolist()))
+            order = new[np.argsort(distinct[new])]
+            self.keys = np.insert(self.keys, at[order], distinct[order])
+            self.numbers = np.insert(self.numbers, at[order], number[order])
             self.ids, self.counts = ids, counts
         per_unit = number[code]
-        starts = np.cumsum(counts) - counts
-        total = np.concatenate([[0], np.cumsum(counts[per_unit])])
+        starts = np.cumsum(counts, dtype=np.int64) - counts
+        total = np.concatenate([[0], np.cumsum(counts[per_unit], dtype=np.int64)])
         return Encoded(ids[ranges(starts[per_unit], counts[per_unit])], total[units.first])
