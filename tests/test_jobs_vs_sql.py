@@ -41,6 +41,8 @@ CASES = [
     (checks.unique_combination_check, checks.UNIQUE_COMBINATION_CHECK_SQL),
     (loading.daily_quote_averages, loading.DAILY_QUOTE_AVERAGES_SQL),
     (loading.validate_extract, loading.VALIDATE_EXTRACT_SQL),
+    (loading.load_missed_days, loading.LOAD_MISSED_DAYS_SQL),
+    (checks.warehouse_rule_report, checks.WAREHOUSE_RULE_REPORT_SQL),
     (loading.high_water_marks, loading.HIGH_WATER_MARKS_SQL),
     (loading.series_coverage, loading.SERIES_COVERAGE_SQL),
     (loading.recent_ingestion_runs, loading.RECENT_INGESTION_RUNS_SQL),

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.timeseries import stage_series
+
 ENTITY = ("entity",)
 
 
@@ -103,6 +105,20 @@ def loadable_rows(daily: DataFrame, validation: DataFrame, observations: DataFra
                         F.to_timestamp_ntz(F.lit(run_at)).alias("ingested_at"))
 
 
+def missed_rows(daily: DataFrame, validation: DataFrame, observations: DataFrame, run_at: str,
+                keys: Sequence[str] = ENTITY) -> DataFrame:
+    """Late values that :func:`loadable_rows` leaves out for good: of entities whose whole
+    extract passed, dated on or before the stored mark, where no value is stored (the day
+    was never loaded, or its newest revision is NULL). Stored values are never replaced."""
+    failed = validation.filter(~F.col("passed")).select(*keys).distinct()
+    eligible = daily.filter(F.col("value").isNotNull()).join(failed, list(keys), "left_anti")
+    late = (eligible.join(high_water_marks(observations, keys), [*keys, "series_name"])
+            .filter(F.col("date") <= F.col("mark_date")))
+    missed = late.join(stage_series(observations, keys), [*keys, "series_name", "date"], "left_anti")
+    return missed.select(*keys, "date", "series_name", "series_id", "value",
+                         F.to_timestamp_ntz(F.lit(run_at)).alias("ingested_at"))
+
+
 def _one_row(df: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1))
 

@@ -52,6 +52,17 @@ class Check:
     threshold: int = 0  # the check fails when more than this many rows fail
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A condition that every row of a stored table should meet: on the whole row, or on one
+    ``column``, which ``expression`` then continues."""
+
+    name: str
+    table: str
+    expression: str
+    column: str | None = None
+
+
 def _count_frame(check: Check) -> DataFrame:
     if check.violations is not None:
         df = check.violations if check.where is None else check.violations.filter(check.where)
@@ -213,8 +224,13 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None =
     return sides.filter((F.col("_in_a") == 0) | (F.col("_in_b") == 0)).select(which.alias("which_diff"), *cols)
 
 
-def expression_is_true(df: DataFrame, expression: str | Column) -> DataFrame:
-    """Rows for which the predicate is false; a NULL result passes."""
+def expression_is_true(df: DataFrame, expression: str | Column, column: str | None = None) -> DataFrame:
+    """Rows for which the predicate is false; a NULL result passes.
+
+    With ``column``, the text ``expression`` continues it: ``column="n", expression="<= 3"``.
+    """
+    if column is not None:
+        expression = f"`{column}` {expression}"
     cond = F.expr(expression) if isinstance(expression, str) else expression
     return df.filter(~cond)
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import round_half_away
 from tidewater.operators import features as feat
 from tidewater.operators import quality as q
-from tidewater.plans.common import source
+from tidewater.plans.common import source, warehouse_for
+from tidewater.sources.tables import Warehouse
 
 # Parameters of the checks, kept together so a reader sees every threshold.
 HY_RANGE = (0.0, 25.0)
@@ -19,6 +23,28 @@ RECENCY_DAYS = 3
 ACTIVE_SINCE = "2026-01-01"
 OPEN_END = "9999-12-31"
 PROBABILITY_TOLERANCE = 1e-6
+WAREHOUSE_RULES = (
+    q.Rule("series_name_normalized", "quotes", "= lower(trim(series_name))", column="series_name"),
+    q.Rule("country_upper_case", "entities", "= upper(country)", column="country"),
+    # Stored predictions have three probability columns.
+    q.Rule("state_count_storable", "regime_models", "<= 3", column="n_components"),
+    q.Rule("loaded_after_date", "observations", "to_date(ingested_at) >= date"),
+    q.Rule("failure_explained", "ingestion_runs", "status <> 'failed' or error_message is not null"),
+)
+
+
+def warehouse_rule_report(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None,
+                          rules: Sequence[q.Rule] = WAREHOUSE_RULES) -> DataFrame:
+    """Failing rows of each rule; the rows themselves are stored as tables ``failing_<rule>``."""
+    wh = warehouse_for(spark, root, warehouse)
+    counts = []
+    for rule in rules:
+        failing = wh.replace(f"failing_{rule.name}", q.expression_is_true(wh.read(rule.table), rule.expression, rule.column))
+        counts.append(failing.agg(F.count("*").alias("failures")).select(
+            F.lit(rule.name).alias("rule_name"), F.lit(rule.table).alias("table_name"),
+            F.lit(rule.column).cast("string").alias("column_name"), "failures",
+            F.when(F.col("failures") > 0, "fail").otherwise("pass").alias("status")))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _hy_observations(spark, root):
@@ -229,3 +255,15 @@ UNIQUE_COMBINATION_CHECK_SQL = """
 SELECT entity, series_name, date, count(*) AS n_rows FROM observations
 GROUP BY entity, series_name, date HAVING count(*) > 1
 """
+
+WAREHOUSE_RULE_REPORT_SQL = """
+WITH r AS (
+  SELECT 'series_name_normalized' AS rule_name, 'quotes' AS table_name, 'series_name' AS column_name,
+    count(*) FILTER (WHERE series_name <> lower(trim(series_name))) AS failures FROM quotes
+  UNION ALL SELECT 'country_upper_case', 'entities', 'country', count(*) FILTER (WHERE country <> upper(country)) FROM entities
+  UNION ALL SELECT 'state_count_storable', 'regime_models', 'n_components', count(*) FILTER (WHERE n_components > 3) FROM regime_models
+  UNION ALL SELECT 'loaded_after_date', 'observations', NULL, count(*) FILTER (WHERE CAST(ingested_at AS DATE) < date) FROM observations
+  UNION ALL SELECT 'failure_explained', 'ingestion_runs', NULL,
+    count(*) FILTER (WHERE status = 'failed' AND error_message IS NULL) FROM ingestion_runs)
+SELECT *, CASE WHEN failures > 0 THEN 'fail' ELSE 'pass' END AS status FROM r
+"""

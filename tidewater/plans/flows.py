@@ -8,12 +8,15 @@ without recomputing the ones before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import regimes as rg
+from tidewater.operators.models import latest_models
 from tidewater.plans.common import DEFAULT_RUN_AT, run_identity, warehouse_for
 from tidewater.plans.features import build_mart
 from tidewater.plans.loading import load_quotes
 from tidewater.plans.modeling import rescore, score_incremental, train
+from tidewater.schemas import PREDICTIONS
 from tidewater.sources.tables import Warehouse
 
 
@@ -37,12 +40,19 @@ def daily_refresh(spark: SparkSession, root: str, warehouse: str | Warehouse | N
     return refresh(warehouse_for(spark, root, warehouse), run_id, run_at)
 
 
-def retrain(warehouse: Warehouse, run_at: str, **fit_options) -> DataFrame:
-    """Retrain and register models on the stored mart, rescore all history, then alert."""
+def retrain(warehouse: Warehouse, run_at: str, rescore_history: bool = True, **fit_options) -> DataFrame:
+    """Retrain and register models on the stored mart, rescore all history, then alert.
+
+    Without ``rescore_history`` stored predictions stay as they are, and the new models score
+    only the days after them.
+    """
     if not warehouse.exists("feature_mart"):
         build_mart(warehouse)
     train(warehouse, run_at, **fit_options)
-    rescore(warehouse, run_at)
+    if rescore_history:
+        rescore(warehouse, run_at)
+    else:
+        score_incremental(warehouse, run_at)
     return rg.regime_change_alert(warehouse.read("predictions"))
 
 
@@ -50,3 +60,18 @@ def retrain_and_rescore(spark: SparkSession, root: str, warehouse: str | Warehou
                         run_at: str = DEFAULT_RUN_AT) -> DataFrame:
     """The retrain flow; returns the regime-change alerts on the rescored history."""
     return retrain(warehouse_for(spark, root, warehouse), run_at)
+
+
+def retrain_keep_history(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None,
+                         run_at: str = DEFAULT_RUN_AT, **fit_options) -> DataFrame:
+    """Retrain without rescoring: returns the newly scored days with the version that scored them.
+
+    The regime changes on the updated predictions are stored as table ``regime_changes``.
+    """
+    wh = warehouse_for(spark, root, warehouse)
+    wh.replace("regime_changes", retrain(wh, run_at, rescore_history=False, **fit_options))
+    paths = wh.tagged("predictions", f"score:{run_at}")
+    scored = spark.read.schema(PREDICTIONS).parquet(*paths) if paths else spark.createDataFrame([], PREDICTIONS)
+    versions = latest_models(wh.read("regime_models")).select("entity", F.col("version").alias("model_version"))
+    _, _, *rest = PREDICTIONS.fieldNames()
+    return scored.join(versions, "entity").select("entity", "date", "model_version", *rest)

@@ -9,14 +9,17 @@ an executor by reading files rather than lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import ingest as ing
 from tidewater.plans.common import DEFAULT_RUN_AT, run_identity, source, warehouse_for
-from tidewater.schemas import OBSERVATIONS
+from tidewater.plans.features import STAGE_SERIES_SQL
+from tidewater.schemas import INGESTION_RUNS, OBSERVATIONS
 from tidewater.sources.tables import Warehouse
 
 def daily_quote_averages(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +62,8 @@ class LoadResult:
     validation: DataFrame
 
 
-def load_quotes(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at: str) -> LoadResult:
+def load_quotes(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at: str,
+                choose: Callable[..., DataFrame] = ing.loadable_rows) -> LoadResult:
     """One incremental load of ``quotes`` into the warehouse's observations.
 
     Steps: write the daily extract; validate it and record the failed entity series;
@@ -67,7 +71,22 @@ def load_quotes(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at: st
     A rerun of the same extract appends nothing. A run id whose rows were already
     committed is resumed: its rows are not appended again, only a missing audit row
     is written, so replaying a run never changes the tables twice.
+
+    ``choose`` picks the rows to append from the extract, its validation, the stored
+    observations and the run's time. A run that raises leaves a ``failed`` audit row with
+    the error, then raises; it can be repeated under the same id.
     """
+    try:
+        return _load(warehouse, quotes, run_id, run_at, choose)
+    except Exception as error:
+        message = (str(error).splitlines() or [type(error).__name__])[0]
+        crashed = warehouse.spark.createDataFrame(
+            [(run_id, datetime.fromisoformat(run_at), 0, 0, None, None, "failed", message)], INGESTION_RUNS)
+        warehouse.append("ingestion_runs", crashed)
+        raise
+
+
+def _load(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at: str, choose: Callable[..., DataFrame]) -> LoadResult:
     tag = f"run:{run_id}"
     catalog = warehouse.read("series_catalog")
     daily = warehouse.append("daily_extract", ing.daily_quote_averages(quotes, catalog))
@@ -79,7 +98,7 @@ def load_quotes(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at: st
                     else warehouse.spark.createDataFrame([], OBSERVATIONS))
     else:
         observations = warehouse.read("observations")
-        rows = ing.loadable_rows(daily, validation, observations, run_at)
+        rows = choose(daily, validation, observations, run_at)
         appended = warehouse.append("observations", rows, tag=tag)
     if tag in warehouse.tags("ingestion_runs"):
         audit = warehouse.read("ingestion_runs").filter(F.col("run_id") == run_id)
@@ -100,6 +119,18 @@ def ingest_observations(spark: SparkSession, root: str, warehouse: str | Warehou
     return load_quotes(wh, wh.read("quotes"), run_id, run_at).appended
 
 
+def load_missed_days(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None,
+                     run_id: str | None = None, run_at: str | None = None) -> DataFrame:
+    """Loads late quotes of days that the daily load has passed without a usable value.
+
+    Returns exactly the appended rows. With a ``warehouse``, each run needs its own
+    ``run_id`` and ``run_at``.
+    """
+    run_id, run_at = run_identity(warehouse, run_id, run_at)
+    wh = warehouse_for(spark, root, warehouse)
+    return load_quotes(wh, wh.read("quotes"), run_id, run_at, ing.missed_rows).appended
+
+
 def backfill(warehouse: Warehouse, quotes: DataFrame, series: str, run_at: str) -> DataFrame:
     """Replace the stored history of ``series`` for every entity with a fresh pull.
 
@@ -159,6 +190,19 @@ WHERE d.entity NOT IN (SELECT entity FROM v WHERE NOT passed)
   AND (m.mark_date IS NULL OR d.date > m.mark_date)
 """
 
+LOAD_MISSED_DAYS_SQL = f"""
+WITH daily AS ({DAILY_QUOTE_AVERAGES_SQL}),
+v AS ({VALIDATE_EXTRACT_SQL}),
+staged AS ({STAGE_SERIES_SQL}),
+marks AS (SELECT entity, series_name, max(date) AS mark_date FROM observations GROUP BY entity, series_name)
+SELECT d.entity, d.date, d.series_name, d.series_id, d.value,
+  TIMESTAMP '{DEFAULT_RUN_AT}' AS ingested_at
+FROM daily d JOIN marks m ON m.entity = d.entity AND m.series_name = d.series_name AND d.date <= m.mark_date
+WHERE d.value IS NOT NULL AND d.entity NOT IN (SELECT entity FROM v WHERE NOT passed)
+  AND NOT EXISTS (SELECT 1 FROM staged s
+                  WHERE s.entity = d.entity AND s.series_name = d.series_name AND s.date = d.date)
+"""
+
 HIGH_WATER_MARKS_SQL = """
 SELECT entity, series_name, max(date) AS mark_date FROM observations GROUP BY entity, series_name
 """
