@@ -71,6 +71,11 @@ FEATURE_MART = _struct(
     ("hy_oas_vol_21d", _D), ("hy_oas_vol_63d", _D), ("stress_composite", _D),
 )
 
+STREAM_ALERTS = _struct(("entity", _S), ("change_date", _DT), ("previous_label", _S), ("current_label", _S))
+
+# the last row of each entity that the alert stream has worked on
+ALERT_STATE = _struct(("entity", _S), ("date", _DT), ("regime_label", _S))
+
 TABLES: dict[str, T.StructType] = {
     "series_catalog": SERIES_CATALOG,
     "entities": ENTITIES,
@@ -81,4 +86,6 @@ TABLES: dict[str, T.StructType] = {
     "regime_models": REGIME_MODELS,
     "predictions": PREDICTIONS,
     "feature_mart": FEATURE_MART,
+    "stream_alerts": STREAM_ALERTS,
+    "alert_state": ALERT_STATE,
 }

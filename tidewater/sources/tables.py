@@ -151,16 +151,24 @@ class Warehouse:
         if schema is None:
             return self._read_own(name)
         reader = self.spark.read.schema(schema)
-        df = None
+        df, paths = None, []
+
+        def with_appends() -> DataFrame | None:
+            if not paths:
+                return df
+            part = reader.parquet(*paths)
+            return part if df is None else df.unionByName(part)
+
         for entry in self._current(name):
             if entry["op"] == "replace":
-                df = reader.parquet(entry["path"])
+                df, paths = None, [entry["path"]]
             elif entry["op"] == "append":
-                part = reader.parquet(entry["path"])
-                df = part if df is None else df.unionByName(part)
-            elif entry["op"] == "delete" and df is not None:
-                keys = self.spark.read.parquet(entry["path"])
-                df = df.join(keys, on=entry["on"], how="left_anti")
+                paths.append(entry["path"])
+            elif entry["op"] == "delete":
+                df, paths = with_appends(), []
+                if df is not None:
+                    df = df.join(self.spark.read.parquet(entry["path"]), on=entry["on"], how="left_anti")
+        df = with_appends()
         if df is None:
             df = self.spark.createDataFrame([], schema)
         return df.select(*[f.name for f in schema.fields])

@@ -1,17 +1,11 @@
 """Streaming load: landed quote files are read as a stream; each arrival day is one
 load run, validated, filtered against the marks and appended, with its audit row.
 
-A Spark micro-batch may hold several arrival days (all files available, unless
-``files_per_batch`` limits it). Its days are loaded as if one after another in date
-order: the marks of a day include the rows that earlier days appended, so a late
-quote for an already loaded date is dropped. That is computed for all the batch's
-days at once (:func:`tidewater.operators.ingest.sequential_loads`), so a batch costs
-the same few Spark jobs however many days it holds, and the result equals loading
-one day per micro-batch.
-
-Exactly-once: ``foreachBatch`` may replay a batch after a failure, so the batch id
-tags its writes. A batch whose audit rows exist is skipped; one whose rows were
-committed but whose audit rows are missing only writes the audit rows.
+Days are loaded as if one after another in date order: the marks of a day include the
+rows that earlier days appended, so a late quote for an already loaded date is dropped.
+That is computed for all waiting days at once
+(:func:`tidewater.operators.ingest.sequential_loads`), so a load costs the same few Spark
+jobs however many days it holds.
 """
 
 from __future__ import annotations
@@ -22,17 +16,15 @@ from pyspark.sql import functions as F
 from tidewater.operators import ingest as ing
 from tidewater.schemas import OBSERVATIONS, QUOTES
 from tidewater.sources.tables import Warehouse
+from tidewater.streaming.whole_days import day_tag, land, tagged_days, work_by_days
 
 RUN_DAY = "arrival_day"
 
 
-def ingest_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, prefix: str) -> None:
-    """Load one micro-batch of quotes, one run per arrival day; a run's rows are
-    stamped with its latest arrival time."""
-    tag = f"run:{prefix}-{batch_id:08d}"
-    if tag in warehouse.tags("ingestion_runs"):
-        return
-    quotes = batch.withColumn(RUN_DAY, F.to_date("ingested_at"))
+def load_days(warehouse: Warehouse, quotes: DataFrame, tag: str, prefix: str) -> None:
+    """Load the quotes of whole arrival days, one run per day; a run's rows are stamped
+    with its latest arrival time."""
+    quotes = quotes.withColumn(RUN_DAY, F.to_date("ingested_at"))
     catalog = warehouse.read("series_catalog")
     keys = ("entity", RUN_DAY)
     runs = warehouse.append("stream_runs", quotes.groupBy(RUN_DAY).agg(F.max("ingested_at").alias("ingested_at")))
@@ -44,35 +36,30 @@ def ingest_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, prefix:
     else:
         rows = ing.sequential_loads(daily, validation, warehouse.read("observations"), RUN_DAY, runs)
         appended = warehouse.append("observations", rows, tag=tag)
-    if appended is None or RUN_DAY not in appended.columns:
+    if appended is None:
         appended = warehouse.spark.createDataFrame([], OBSERVATIONS).withColumn(RUN_DAY, F.lit(None).cast("date"))
-    run_id = F.concat(F.lit(f"{prefix}-{batch_id:08d}-"), F.date_format(RUN_DAY, "yyyy-MM-dd"))
+    run_id = F.concat(F.lit(f"{prefix}-"), F.date_format(RUN_DAY, "yyyy-MM-dd"))
     audits = ing.run_audits(appended, validation, catalog, runs, RUN_DAY, run_id)
     warehouse.append("ingestion_runs", audits, tag=tag)
 
 
-def stream_ingest(spark: SparkSession, source_dir: str, warehouse: Warehouse, checkpoint: str,
-                  prefix: str = "stream", files_per_batch: int | None = None):
-    """Start the stream over the quote files in ``source_dir`` (explicit schema) and
-    process everything available, then stop. Progress lives in ``checkpoint``, so a
-    later call resumes after the last committed batch."""
-    reader = spark.readStream.schema(QUOTES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    quotes = reader.parquet(source_dir)
-    query = (quotes.writeStream
-             .foreachBatch(lambda df, batch_id: ingest_batch(warehouse, df, batch_id, prefix))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return query
+def stream_ingest(warehouse: Warehouse, source_dir: str, checkpoint: str, prefix: str = "stream",
+                  files_per_batch: int | None = None, close_last_day: bool = False) -> None:
+    """Read the new quote files in ``source_dir`` (explicit schema) and load every complete day.
+
+    The newest arrival day waits for a later one, unless ``close_last_day`` says that all its
+    files have come. Progress lives in ``checkpoint`` and, by day, in the warehouse.
+    """
+    land(warehouse, source_dir, QUOTES, "landed_quotes", checkpoint, files_per_batch)
+    work_by_days(warehouse, "landed_quotes", QUOTES, "ingested_at", prefix, ("observations", "ingestion_runs"),
+                 close_last_day, lambda quotes, tag: load_days(warehouse, quotes, tag, prefix))
 
 
 def streamed_rows(warehouse: Warehouse, prefix: str = "stream") -> DataFrame:
-    """All observation rows appended by the stream's batches."""
-    paths = warehouse.segments("observations", f"run:{prefix}-")
-    spark = warehouse.spark
+    """All observation rows appended by the stream's loads."""
+    days = sorted(tagged_days(warehouse, "observations", prefix))
+    paths = [path for day in days for path in warehouse.tagged("observations", day_tag(prefix, day))]
+    spark: SparkSession = warehouse.spark
     if not paths:
         return spark.createDataFrame([], OBSERVATIONS)
     return spark.read.schema(OBSERVATIONS).parquet(*paths).select(*OBSERVATIONS.fieldNames())

@@ -1,87 +1,68 @@
 """Streaming regime-change alerts over prediction files.
 
-Per entity the stream keeps the last processed date and label in Spark's state
-store (``applyInPandasWithState``). A row dated on or before the last processed date
-is skipped; a row whose label differs from the last one emits an alert; an
-entity's first row only sets the state. Output goes to a file sink, which with the
-checkpoint makes the alerts exactly-once across stops and restarts.
+Per entity the warehouse keeps the last processed date and label (table ``alert_state``).
+A row dated on or before the last processed date is skipped; a row whose label differs
+from the last one emits an alert; an entity's first row only sets the state. Scoring days
+are taken in date order, all waiting days in one pass of column arithmetic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from tidewater.schemas import ALERT_STATE, PREDICTIONS
+from tidewater.sources.tables import Warehouse
+from tidewater.streaming.whole_days import land, work_by_days
 
-from tidewater.schemas import PREDICTIONS
 
-ALERT_SCHEMA = "entity string, change_date date, previous_label string, current_label string"
-STATE_SCHEMA = "last_date date, last_label string"
-ALERT_COLUMNS = ["entity", "change_date", "previous_label", "current_label"]
+def processed_rows(predictions: DataFrame, state: DataFrame) -> DataFrame:
+    """The rows that move an entity's state, as (entity, date, regime_label).
 
-
-def _one_per_day(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row per date: the latest ``scored_at``, then the greatest label."""
-    ordered = rows.sort_values(["date", "scored_at", "regime_label"], kind="stable")
-    return ordered.drop_duplicates("date", keep="last")
-
-
-def track_labels(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function of one entity for one micro-batch.
-
-    A micro-batch may hold several scoring days; they are taken in date order, each
-    reduced to one row per date, exactly as if each had been its own micro-batch.
+    Within a scoring day an entity and date count once: the latest ``scored_at``, then the
+    greatest label. A row counts if its date is after the state's and after every date of
+    earlier scoring days, because a row that was itself skipped is never the latest.
     """
-    (entity,) = key
-    rows = pd.concat(list(batches), ignore_index=True)[["date", "scored_at", "regime_label"]]
-    last_date, last_label = state.get if state.exists else (None, None)
-    scoring_day = pd.to_datetime(rows["scored_at"]).dt.date
-    changed = []
-    for _, part in rows.groupby(scoring_day, sort=True):
-        days = _one_per_day(part)
-        if last_date is not None:
-            days = days[days["date"] > last_date]
-        if days.empty:
-            continue
-        labels = days["regime_label"].tolist()
-        previous = [last_label] + labels[:-1]
-        changed += [(d, p, c) for d, p, c in zip(days["date"].tolist(), previous, labels)
-                    if p is not None and p != c]
-        last_date, last_label = days["date"].iloc[-1], labels[-1]
-    if last_date is not None:
-        state.update((last_date, last_label))
-    yield pd.DataFrame({"entity": [entity] * len(changed), "change_date": [c[0] for c in changed],
-                        "previous_label": [c[1] for c in changed], "current_label": [c[2] for c in changed]},
-                       columns=ALERT_COLUMNS)
-
-
-def regime_changes(predictions: DataFrame) -> DataFrame:
-    """The alert stream of a streaming predictions frame."""
-    return predictions.groupBy("entity").applyInPandasWithState(
-        track_labels, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def stream_regime_changes(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
-                          files_per_batch: int | None = None):
-    """Run the alert stream over the prediction files in ``source_dir`` until all
-    available files are processed; alerts are appended as Parquet to ``sink_dir``."""
-    reader = spark.readStream.schema(PREDICTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    preds = reader.parquet(source_dir)
-    query = (regime_changes(preds).writeStream
-             .format("parquet")
-             .option("path", sink_dir)
-             .option("checkpointLocation", checkpoint)
-             .outputMode("append")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return query
-
-
-def alerts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The alerts committed by the stream so far."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(sink_dir)
+    daily = (predictions.groupBy("entity", F.to_date("scored_at").alias("_day"), "date")
+             .agg(F.max(F.struct("scored_at", "regime_label")).alias("_newest")))
+    tops = daily.groupBy("entity", "_day").agg(F.max("date").alias("_top"))
+    before = Window.partitionBy("entity").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = tops.select("entity", "_day", F.max("_top").over(before).alias("_earlier"))
+    last = state.select("entity", F.col("date").alias("_last"))
+    mark = F.greatest("_earlier", "_last")
+    return (daily.join(earlier, ["entity", "_day"]).join(last, "entity", "left")
+            .filter(mark.isNull() | (F.col("date") > mark))
+            .select("entity", "date", F.col("_newest.regime_label").alias("regime_label")))
+
+
+def label_changes(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """One alert for each row whose label differs from its entity's row before it."""
+    w = Window.partitionBy("entity").orderBy("date")
+    previous = F.lag("regime_label").over(w)
+    return (state.select(*ALERT_STATE.fieldNames()).unionByName(rows).withColumn("previous_label", previous)
+            .filter(F.col("previous_label") != F.col("regime_label"))
+            .select("entity", F.col("date").alias("change_date"), "previous_label",
+                    F.col("regime_label").alias("current_label")))
+
+
+def alert_days(warehouse: Warehouse, predictions: DataFrame, tag: str) -> None:
+    """Append the alerts of whole scoring days, then move the state past them."""
+    state = warehouse.read("alert_state")
+    rows = warehouse.replace("alert_rows", processed_rows(predictions, state))
+    if tag not in warehouse.tags("stream_alerts"):
+        warehouse.append("stream_alerts", label_changes(rows, state), tag=tag)
+    newest = state.unionByName(rows).groupBy("entity").agg(F.max(F.struct("date", "regime_label")).alias("_last"))
+    warehouse.replace("alert_state", newest.select("entity", "_last.date", "_last.regime_label"), tag=tag)
+
+
+def stream_regime_changes(warehouse: Warehouse, source_dir: str, checkpoint: str, prefix: str = "stream",
+                          files_per_batch: int | None = None, close_last_day: bool = False) -> DataFrame:
+    """Read the new prediction files in ``source_dir`` and alert on every complete scoring day.
+
+    The newest scoring day waits for a later one, unless ``close_last_day`` says that all its
+    files have come. Returns all alerts so far.
+    """
+    land(warehouse, source_dir, PREDICTIONS, "landed_predictions", checkpoint, files_per_batch)
+    work_by_days(warehouse, "landed_predictions", PREDICTIONS, "scored_at", prefix, ("stream_alerts", "alert_state"),
+                 close_last_day, lambda rows, tag: alert_days(warehouse, rows, tag))
+    return warehouse.read("stream_alerts")
