@@ -236,6 +236,36 @@ class Params:
         self.means[idx], self.covs[idx] = other.means, other.covs
 
 
+def last_states(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every t, given only the rows up to t: the last state of the most probable state
+    sequence, and the probability that the chain is in that state at t."""
+    with np.errstate(divide="ignore"):
+        log_trans, best = np.log(trans), np.log(start) + log_b[0]
+    total = best
+    states, probabilities = np.empty(len(log_b), dtype=np.int32), np.empty(len(log_b))
+    for t, emission in enumerate(log_b):
+        if t:
+            best = (best[:, None] + log_trans).max(axis=0) + emission
+            total = np.logaddexp.reduce(total[:, None] + log_trans, axis=0) + emission
+        states[t] = best.argmax()
+        probabilities[t] = np.exp(total[states[t]] - np.logaddexp.reduce(total))
+    return states, probabilities
+
+
+def defines_density(start, transition, means, covariances, scaler_mean, scaler_scale) -> bool:
+    """Whether stored parameters can score anything: all numbers finite, no scale of 0, and
+    every covariance matrix symmetric positive definite."""
+    parts = (start, transition, means, covariances, scaler_mean, scaler_scale)
+    try:
+        arrays = [np.asarray(part, dtype=float) for part in parts]
+    except (TypeError, ValueError):
+        return False
+    covs = arrays[3]
+    if not all(np.isfinite(a).all() for a in arrays) or not arrays[5].all() or covs.ndim != 3:
+        return False
+    return np.allclose(covs, covs.swapaxes(1, 2)) and bool((np.linalg.eigvalsh(covs) > 0).all())
+
+
 def kmeans_centers(X: np.ndarray, k: int, seed: int, iterations: int = 10) -> np.ndarray:
     """k-means++ seeding from ``seed`` followed by Lloyd iterations."""
     rng = np.random.default_rng(seed)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.config import SERIES
 from tidewater.operators.timeseries import stage_series
 
 ENTITY = ("entity",)
@@ -153,6 +154,28 @@ def ingestion_audit(appended: DataFrame, validation: DataFrame, catalog: DataFra
         F.when(failed, message).alias("error_message"))
 
 
+def entity_audits(daily: DataFrame, validation: DataFrame, appended: DataFrame, run_id: str, run_at: str,
+                  max_null_share: float = 0.40) -> DataFrame:
+    """One audit row per entity of an extract, each entity counting as a run of its own.
+
+    A failed run's message names its first failed series in alphabetical order.
+    """
+    share = F.format_string("%.1f", F.bround(F.col("null_share") * 100, 1))
+    reason = F.when(F.col("null_share") > max_null_share, F.concat(
+        "series_name", F.lit(" has "), share, F.lit("% null values — possible API or series issue"))).otherwise(
+        F.concat("series_name", F.lit(" contains negative values — data integrity issue")))
+    failed = (validation.filter(~F.col("passed")).groupBy("entity")
+              .agg(F.min_by(reason, "series_name").alias("error_message")))
+    loaded = appended.groupBy("entity").agg(F.count(F.lit(1)).alias("_n"), F.min("date").alias("min_date"),
+                                            F.max("date").alias("max_date"))
+    runs = daily.select("entity").distinct().join(failed, "entity", "left").join(loaded, "entity", "left")
+    return runs.select(
+        F.concat(F.lit(f"{run_id}/"), "entity").alias("run_id"), "entity",
+        F.to_timestamp_ntz(F.lit(run_at)).alias("run_at"), F.lit(len(SERIES)).alias("series_pulled"),
+        F.coalesce("_n", F.lit(0)).cast("int").alias("rows_inserted"), "min_date", "max_date",
+        F.when(F.col("error_message").isNull(), "success").otherwise("failed").alias("status"), "error_message")
+
+
 def series_coverage(observations: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame:
     """First date, last date and stored rows per entity and series."""
     return observations.groupBy(*keys, "series_name").agg(

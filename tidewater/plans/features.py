@@ -128,15 +128,15 @@ def feature_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return feature_quality_report_frame(source(spark, root, "observations"))
 
 
-def build_mart(warehouse: Warehouse) -> tuple[DataFrame, bool]:
-    """Rebuilds the stored feature mart from the warehouse's observations and runs the
+def build_mart(warehouse: Warehouse, observations: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """Rebuilds the stored feature mart from ``observations`` (the warehouse's) and runs the
     data tests. Returns the stored mart and whether an error check blocks scoring;
     the report is stored as table ``feature_quality_report``.
 
     The cross-asset features are computed once and stored with each row's calendar
     position; the mart is a filter of that table and the data tests read both.
     """
-    observations = warehouse.read("observations")
+    observations = warehouse.read("observations") if observations is None else observations
     features = warehouse.replace("cross_asset_features",
                                  feat.cross_asset_features(observations, calendar_row=True))
     stored = warehouse.replace("feature_mart", feat.mart_from_features(features))

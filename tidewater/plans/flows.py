@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import regimes as rg
 from tidewater.operators.models import latest_models
+from tidewater.operators.timeseries import stage_series
 from tidewater.plans.common import DEFAULT_RUN_AT, run_identity, warehouse_for
 from tidewater.plans.features import build_mart
 from tidewater.plans.loading import load_quotes
@@ -40,6 +41,36 @@ def daily_refresh(spark: SparkSession, root: str, warehouse: str | Warehouse | N
     return refresh(warehouse_for(spark, root, warehouse), run_id, run_at)
 
 
+def quarantine(warehouse: Warehouse) -> DataFrame:
+    """Stores the staged high-yield and investment-grade spreads below 0 as table
+    ``quarantined`` and returns the observations with no value on those days. The stored
+    observations keep their values."""
+    observations = warehouse.read("observations")
+    negative = F.col("series_name").isin("hy_oas", "ig_oas") & (F.col("value") < 0)
+    quarantined = warehouse.replace("quarantined", stage_series(observations).filter(negative))
+    keys = ["entity", "series_name", "date"]
+    marked = observations.join(quarantined.select(*keys, F.lit(True).alias("_bad")), keys, "left")
+    value = F.when(F.col("_bad").isNull(), F.col("value")).alias("value")
+    return marked.select(*[value if c == "value" else c for c in observations.columns])
+
+
+def repair_blocked_refresh(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None,
+                           run_id: str | None = None, run_at: str | None = None) -> DataFrame:
+    """The daily run with negative spreads quarantined instead of blocking it.
+
+    Returns the appended predictions: none if another error check fails. The regime changes
+    on the updated predictions are stored as table ``regime_changes``. With a ``warehouse``,
+    each run needs its own ``run_id`` and ``run_at``.
+    """
+    run_id, run_at = run_identity(warehouse, run_id, run_at)
+    wh = warehouse_for(spark, root, warehouse)
+    load_quotes(wh, wh.read("quotes"), run_id, run_at)
+    _, blocking = build_mart(wh, quarantine(wh))
+    scored = spark.createDataFrame([], PREDICTIONS) if blocking else score_incremental(wh, run_at)
+    wh.replace("regime_changes", rg.regime_change_alert(wh.read("predictions")))
+    return scored
+
+
 def retrain(warehouse: Warehouse, run_at: str, rescore_history: bool = True, **fit_options) -> DataFrame:
     """Retrain and register models on the stored mart, rescore all history, then alert.
 

@@ -108,6 +108,47 @@ def _load(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at: str, cho
     return LoadResult(appended.select(*OBSERVATIONS.fieldNames()), audit, validation)
 
 
+def load_entities(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at: str) -> DataFrame:
+    """One incremental load in which every entity is a run of its own, with its own audit row.
+
+    All entities load in the same Spark jobs; an entity that fails validation loads nothing
+    and doesn't hold up the others. If the load itself raises, every entity gets a ``failed``
+    row with the error, and the load can be repeated under the same id.
+    """
+    tag = f"run:{run_id}"
+    daily = warehouse.append("daily_extract", ing.daily_quote_averages(quotes, warehouse.read("series_catalog")))
+    columns = INGESTION_RUNS.fieldNames()
+    try:
+        validation = warehouse.append("extract_validation", ing.validate_extract(daily).withColumn("run_id", F.lit(run_id)))
+        if tag not in warehouse.tags("observations"):
+            warehouse.append("observations", ing.loadable_rows(daily, validation, warehouse.read("observations"), run_at), tag=tag)
+        done = warehouse.tagged("observations", tag)
+        appended = (warehouse.spark.read.schema(OBSERVATIONS).parquet(*done) if done
+                    else warehouse.spark.createDataFrame([], OBSERVATIONS))
+        audits = warehouse.append("entity_loads", ing.entity_audits(daily, validation, appended, run_id, run_at))
+    except Exception as error:
+        message = (str(error).splitlines() or [type(error).__name__])[0]
+        nothing = warehouse.spark.createDataFrame([], OBSERVATIONS)
+        crashed = ing.entity_audits(daily, ing.validate_extract(daily), nothing, run_id, run_at)
+        warehouse.append("ingestion_runs", crashed.withColumns(
+            {"status": F.lit("failed"), "error_message": F.lit(message)}).select(*columns))
+        raise
+    if tag not in warehouse.tags("ingestion_runs"):
+        warehouse.append("ingestion_runs", audits.select(*columns), tag=tag)
+    return audits
+
+
+def audited_entity_loads(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None,
+                         run_id: str | None = None, run_at: str | None = None) -> DataFrame:
+    """Loads each entity as a run of its own; returns every run's audit row with its entity.
+
+    With a ``warehouse``, each load needs its own ``run_id`` and ``run_at``.
+    """
+    run_id, run_at = run_identity(warehouse, run_id, run_at)
+    wh = warehouse_for(spark, root, warehouse)
+    return load_entities(wh, wh.read("quotes"), run_id, run_at)
+
+
 def ingest_observations(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None,
                         run_id: str | None = None, run_at: str | None = None) -> DataFrame:
     """Daily incremental load of the landed quotes; returns exactly the appended rows.

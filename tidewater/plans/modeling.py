@@ -17,8 +17,9 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.config import FEATURE_COLS, PROBABILITY_LABELS
 from tidewater.functions import hmm
@@ -77,6 +78,25 @@ def _decode_group(seq: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         "labels": [labels] * n})
 
 
+REPLAY_SCHEMA = ("entity string, date date, model_version bigint, live_label string, live_probability double, "
+                 "hindsight_label string, agrees boolean")
+
+
+def _replay_group(seq: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    """One entity's labels as known on each day, beside those its whole history gives."""
+    decoded = _decode_group(seq, model)
+    if decoded.empty:
+        return pd.DataFrame(columns=["entity", "date", "model_version", "live_label", "live_probability",
+                                     "hindsight_label", "agrees"])
+    _, X = _sequence(seq)
+    p = _model_arrays(model.iloc[0])
+    states, probabilities = hmm.last_states(p.start[0], p.trans[0], hmm.log_emissions(X, p.means, p.covs)[0])
+    labels = np.asarray(model["labels"].iloc[0], dtype=object)
+    live, hindsight = labels[states], labels[decoded["regime_state"].to_numpy()]
+    return decoded[["entity", "date", "model_version"]].assign(
+        live_label=live, live_probability=probabilities, hindsight_label=hindsight, agrees=live == hindsight)
+
+
 def _loglik_group(seq: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     cols = ["entity", "model_name", "version", "n_obs", "loglik"]
     if seq.empty or model.empty:
@@ -88,9 +108,16 @@ def _loglik_group(seq: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
                          "n_obs": [len(X)], "loglik": [float(ll) if np.isfinite(ll) else None]})
 
 
+def usable() -> Column:
+    """Whether a registered model (one row per entity and version) can score its entity."""
+    check = F.udf(hmm.defines_density, T.BooleanType())
+    return check("start_prob", "transition", "means", "covariances", "scaler_mean", "scaler_scale")
+
+
 def current_models(models: DataFrame) -> DataFrame:
-    """The latest model of every name with its state labels."""
-    return md.with_state_labels(md.latest_models(models))
+    """The latest model of every name with its state labels; models that define no density
+    are left out (:func:`tidewater.plans.model_review.scoring_readiness` lists them)."""
+    return md.with_state_labels(md.latest_models(models).filter(usable()))
 
 
 def model_inputs(mart: DataFrame, models: DataFrame) -> DataFrame:
@@ -100,13 +127,14 @@ def model_inputs(mart: DataFrame, models: DataFrame) -> DataFrame:
     return scaled.select("entity", "date", "features", "hy_oas", "stress_composite")
 
 
-def decode(mart: DataFrame, models: DataFrame) -> DataFrame:
-    """Per entity and mart date: Viterbi state, posteriors, model version, labels."""
+def decode(mart: DataFrame, models: DataFrame, group=_decode_group, schema: str = DECODED_SCHEMA) -> DataFrame:
+    """Per entity and mart date: Viterbi state, posteriors, model version, labels (or what
+    another ``group`` function makes of an entity's sequence and model)."""
     current = current_models(models)
     seq = model_inputs(mart, current)
     params = current.select("entity", "model_name", "version", "start_prob", "transition", "means",
                             "covariances", "labels")
-    return spread(seq, "entity").groupBy("entity").cogroup(params.groupBy("entity")).applyInPandas(_decode_group, DECODED_SCHEMA)
+    return spread(seq, "entity").groupBy("entity").cogroup(params.groupBy("entity")).applyInPandas(group, schema)
 
 
 def loglik(mart: DataFrame, models: DataFrame) -> DataFrame:
@@ -196,6 +224,12 @@ def decode_regimes(spark: SparkSession, root: str) -> DataFrame:
     return out.select("entity", "date", "model_version", "regime_state", "posteriors")
 
 
+def point_in_time_regimes(spark: SparkSession, root: str) -> DataFrame:
+    """The regime scoring would have reported on each day from the history up to it, beside
+    the regime that the whole history gives that day."""
+    return decode(_mart(spark, root), source(spark, root, "regime_models"), _replay_group, REPLAY_SCHEMA)
+
+
 def regime_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Stored labels against a fresh decode with the latest models: what a rescore would change."""
     fresh = labelled_scores(decode(_mart(spark, root), source(spark, root, "regime_models")), DEFAULT_RUN_AT)
@@ -379,18 +413,22 @@ def register(warehouse: Warehouse, new_models: DataFrame) -> DataFrame:
     return warehouse.append("regime_models", versioned.select(*REGIME_MODELS.fieldNames()), tag="register")
 
 
-def train(warehouse: Warehouse, run_at: str, **fit_options) -> DataFrame:
-    """Retrain every entity on the stored mart, label and register the new models."""
-    mart = warehouse.read("feature_mart")
-    fits = warehouse.append("model_fits", fit_models(mart, warehouse, **fit_options))
+def registry_rows(fits: DataFrame, run_at: str) -> DataFrame:
+    """Fitted models as rows of the registry, without a version."""
     at = F.to_timestamp_ntz(F.lit(run_at))
-    new = fits.select(
+    return fits.select(
         md.model_name(F.col("entity")).alias("model_name"), "entity", at.alias("created_at"),
         "n_components", F.array(*[F.lit(c) for c in FEATURE_COLS]).alias("feature_cols"), "start_prob",
         "transition", "means", "covariances", "scaler_mean", "scaler_scale",
         md.training_metadata(at, F.col("n_components"), F.col("bic_2"), F.col("bic_3"), F.col("train_start"),
                              F.col("train_end"), F.col("n_obs"), F.col("converged")).alias("metadata"))
-    registered = register(warehouse, new)
+
+
+def train(warehouse: Warehouse, run_at: str, **fit_options) -> DataFrame:
+    """Retrain every entity on the stored mart, label and register the new models."""
+    mart = warehouse.read("feature_mart")
+    fits = warehouse.append("model_fits", fit_models(mart, warehouse, **fit_options))
+    registered = register(warehouse, registry_rows(fits, run_at))
     labelled = md.with_state_labels(registered).select("entity", "model_name", "version", "labels")
     return labelled.join(fits, "entity").select(
         "entity", "model_name", "version", "n_components", "n_obs", "train_start", "train_end", "loglik",
