@@ -110,7 +110,7 @@ def _loglik_group(seq: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
 
 def usable() -> Column:
     """Whether a registered model (one row per entity and version) can score its entity."""
-    check = F.udf(hmm.defines_density, T.BooleanType())
+    check = F.udf(hmm.defines_density, T.BooleanType(), useArrow=True)
     return check("start_prob", "transition", "means", "covariances", "scaler_mean", "scaler_scale")
 
 
