@@ -41,6 +41,36 @@ def test_scores_equal_a_plain_count_and_held_out_text_is_predicted(spark, docume
     assert sum(r.score for r in held) > -0.35 * size * math.log10(256)
 
 
+def test_words_out_of_order_are_less_likely(spark, documents):
+    pick = random.Random(4)
+    after = {i: [pick.randrange(60) for _ in range(3)] for i in range(60)}
+
+    def fluent(n):
+        words = [pick.randrange(60)]
+        while len(words) < n:
+            words.append(pick.choice(after[words[-1]]))
+        return [f"w{i}" for i in words]
+
+    held = [fluent(80) for _ in range(5)]
+    texts = [*held, *[pick.sample(words, len(words)) for words in held], *[fluent(80) for _ in range(100)]]
+    rows = {r.doc_id: r for r in score_documents(documents([" ".join(t) for t in texts]), F.col("doc_id") < 10).collect()}
+    for i in range(5):
+        assert rows[i].base_score == pytest.approx(rows[i + 5].base_score)
+        assert rows[i].score > rows[i + 5].score + 10
+
+
+def test_words_after_any_word_add_up_to_one():
+    pick = np.random.default_rng(2)
+    customers, room, word = pick.integers(0, 40, 200), np.repeat(np.arange(10), 20), np.tile(np.arange(20), 10)
+    mean, last = pitman_yor.seat_followers(customers, room, word)
+    assert (last <= customers).all() and ((last > 0) == (customers > 0)).all()
+    served = customers - pitman_yor.FOLLOWER_DISCOUNT * mean
+    spare = pitman_yor.STRENGTH + pitman_yor.FOLLOWER_DISCOUNT * np.bincount(room, mean)
+    total = pitman_yor.STRENGTH + np.bincount(room, customers)
+    chance = 10 ** pitman_yor.backed_off(served, spare[room], total[room], np.full(200, -np.log10(20)))
+    assert np.bincount(room, chance) == pytest.approx(np.ones(10))
+
+
 def test_no_documents_and_nothing_to_learn_from(spark, documents):
     assert score_documents(documents([]).limit(0), F.lit(False)).count() == 0
     row = score_documents(documents(["ab"]), F.lit(True)).first()

@@ -7,8 +7,10 @@ it all 256 byte values are alike. How many tables serve each letter is sampled b
 sweeps: the customers of one letter leave their restaurant and are seated anew while all
 others stay. Shares and weights are averaged over the later sweeps.
 
-Above the letters stands one restaurant of whole words: a known word is served by its own
-table or spelt anew, an unknown one is always spelt.
+Above the letters stands one restaurant of whole words, whose new tables are spelt letter by
+letter. Above it, every word is the context of a restaurant of its own, whose customers are
+the words that followed it; its new tables send one customer each to the restaurant of whole
+words. So the words before count where the corpus knows them, and an unknown word is spelt.
 
 Counts are all the model needs of a corpus. Rows of customers who join served tables are
 skipped in one draw, so the steps of a sweep follow the logarithm of the customers.
@@ -25,6 +27,7 @@ ORDER = 4
 # From the restaurant without context to the longest: the more context, the rarer a repeat.
 DISCOUNTS = (0.1, 0.3, 0.5, 0.6, 0.7)
 WORD_DISCOUNT = 0.7
+FOLLOWER_DISCOUNT = 0.8
 STRENGTH = 1.0
 
 
@@ -124,12 +127,48 @@ def log_probabilities(levels: list[Level], data: np.ndarray, lengths: np.ndarray
     return np.add.reduceat(np.log10(chance)[code], np.cumsum(lengths) - lengths)
 
 
-def word_log_probabilities(letters: np.ndarray, counts: np.ndarray, distinct: int, total: int) -> np.ndarray:
-    """Log10 probability of words from a restaurant of whole words above that of their letters.
+def seat_followers(customers: np.ndarray, room: np.ndarray, word: np.ndarray, sweeps: int = 8, burn_in: int = 3, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Tables of each follower in the restaurant of the word before it: their mean and the last sample.
 
-    ``letters`` are the :func:`log_probabilities` and ``counts`` the customers of each word, of
-    which there are ``total`` for ``distinct`` words. One table serves each word.
+    ``room`` numbers the restaurants and ``word`` the followers. The restaurants given, a random
+    part of all, also stand for their parent: a word's probability there is its share of tables.
     """
-    own = np.log(np.maximum(counts - WORD_DISCOUNT, 0), out=np.full(len(counts), -np.inf), where=counts > 0)
-    new = np.log(STRENGTH + WORD_DISCOUNT * distinct) + letters * np.log(10)
-    return (np.logaddexp(own, new) - np.log(total + STRENGTH)) / np.log(10)
+    chance = np.random.default_rng(seed)
+    tables, mean = np.minimum(customers, 1), np.minimum(customers, 1).astype(float)
+    several = np.flatnonzero(customers > 1)
+    if not len(several):
+        return mean, tables
+    mean[several] = 0
+    for sweep in range(sweeps):
+        parent = np.bincount(word, tables)[word[several]] / tables.sum()
+        others = np.bincount(room, tables)[room[several]] - tables[several]
+        tables[several] = np.minimum(_seat(customers[several], parent, others, FOLLOWER_DISCOUNT, chance), customers[several])
+        if sweep >= burn_in:
+            mean[several] += tables[several] / (sweeps - burn_in)
+    return mean, tables
+
+
+def seat_words(customers: np.ndarray, letters: np.ndarray, parts: int, sweeps: int = 8, burn_in: int = 3, seed: int = 1) -> np.ndarray:
+    """Mean tables of each word in the restaurant of whole words, of which one of ``parts`` random parts is given.
+
+    ``letters`` are the :func:`log_probabilities` of the words. The other parts are taken to hold as many tables.
+    """
+    chance = np.random.default_rng(seed)
+    tables, mean = np.minimum(customers, 1), np.minimum(customers, 1).astype(float)
+    several = np.flatnonzero(customers > 1)
+    mean[several] = 0
+    for sweep in range(sweeps if len(several) else 0):
+        others = parts * tables.sum() - tables[several]
+        tables[several] = np.minimum(_seat(customers[several], 10.0 ** letters[several], others, WORD_DISCOUNT, chance), customers[several])
+        if sweep >= burn_in:
+            mean[several] += tables[several] / (sweeps - burn_in)
+    return mean
+
+
+def backed_off(served: np.ndarray, spare: np.ndarray | float, total: np.ndarray | float, parent: np.ndarray) -> np.ndarray:
+    """Log10 probability in a restaurant: ``served`` of its ``total`` by own tables, ``spare`` by the parent.
+
+    ``parent`` has log10 probabilities, which may be too small for a float by themselves.
+    """
+    own = np.log(served, out=np.full(len(served), -np.inf), where=served > 0)
+    return (np.logaddexp(own, np.log(spare) + parent * np.log(10)) - np.log(total)) / np.log(10)
