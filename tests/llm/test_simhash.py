@@ -51,3 +51,10 @@ def test_empty_table_and_clashing_columns(spark, documents):
     kept = keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
+def test_one_row_of_each_group_stays(spark, documents):
+    texts = ["a b c d e", "v w x y z", "k l m n o"]
+    rows = [(4, texts[0]), (4, texts[0]), (9, texts[0]), (4, texts[1]), (7, texts[2])]
+    kept = keep_one_of_each_group(documents(rows)).collect()
+    assert sorted(map(tuple, kept)) == [(4, texts[0]), (4, texts[1]), (7, texts[2])]

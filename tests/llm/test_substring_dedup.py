@@ -57,3 +57,15 @@ def test_documents_keep_their_columns_and_white_space(spark, documents):
     assert kept.columns == docs.columns
     assert {r.doc_id: r.text for r in kept.collect()} == {0: passage, 1: "new\n next one", 3: None, 4: ""}
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_keep_their_text(spark, documents):
+    made = lambda name, n=30: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, made("a")), (1, made("a")), (2, made("b")), (2, f"{made('c', 5)} {made('b')}"), (3, made("a")), (3, made("a"))]
+    for parts in (1, 6):
+        kept = remove_repeats(documents(rows).repartition(parts)).collect()
+        texts = sorted(r.text.strip() for r in kept if r.doc_id == 1)
+        assert texts == [made("a")] * 2
+        # Of two texts under one id, one keeps the passage they share.
+        assert sum("b0 " in r.text for r in kept if r.doc_id == 2) == 1
+        assert not [r for r in kept if r.doc_id == 3]

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.config import shared_dir
 from tidewater.sources.tables import table_path
@@ -26,6 +27,18 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def row_key() -> Column:
+    """A number for each document by its id and text, for joins: ids may be null or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until ``df`` has no such column."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + length)`` of every pair."""
     total = int(lengths.sum())

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import stored
+from tidewater.llm.common import free_name, row_key, stored
 from tidewater.llm.components import connected_components
 from tidewater.llm.words import pieces, split_words
 
@@ -126,7 +126,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The documents without those that have a near duplicate of smaller ``doc_id`` in their group."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group of near duplicates: that of the smallest ``doc_id``.
+
+    A row without an id stays only if its whole group has none. Of rows with equal id and text one stays.
+    """
+    key = free_name(docs, "row")
+    keyed = docs.withColumn(key, row_key())
+    groups = near_duplicate_groups(keyed.select(F.col(key).alias("doc_id"), "text"), shingle_words, max_distance)
+    ids = keyed.select(F.col(key).alias("row"), F.col("doc_id").alias("id"))
+    named = groups.select(F.col("doc_id").alias("row"), "component_id").distinct().join(ids, "row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first"))
+    return keyed.join(first.select(F.col("first.row").alias(key)), key, "left_semi").dropDuplicates([key]).select(docs.columns)

@@ -1,7 +1,9 @@
 """Removing passages that repeat anywhere in a corpus.
 
 A passage is a number of consecutive words of one document. Of equal passages the first
-stays, by document id and then by place; words covered by any later one go.
+stays, by document id and then by place; words covered by any later one go. Rows of equal id
+and text are one document that is stored repeatedly: none is a repeat of the other, and all
+keep the same words. Documents without an id come after all others.
 
 Every task names the passages of its documents by recompression, so equal passages meet in
 one group wherever they come from, and a group checks them by a hash of their words. Of
@@ -18,9 +20,10 @@ from itertools import compress as pick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.common import free_name
 from tidewater.llm.recompression import RangeHashes, passage_names
 from tidewater.llm.words import pieces, split_words, word_hashes
 
@@ -28,7 +31,7 @@ PASSAGE_WORDS = 20
 PASSAGES_PER_GROUP = 2_000_000
 # Small corpora too are spread over this many groups, so that any cluster is busy.
 LEAST_GROUPS = 64
-_SENT = "part int, keys binary, gaps binary, doc_ids array<long>, firsts array<int>, counts array<int>"
+_SENT = "part int, keys binary, gaps binary, ids array<long>, marks array<int>, firsts array<int>, counts array<int>"
 
 
 def _to_planes(numbers: np.ndarray) -> bytes:
@@ -40,15 +43,29 @@ def _from_planes(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
-def _later_passages(batch_ids: np.ndarray, first: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _later_passages(ids: np.ndarray, marks: np.ndarray, first: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
     """The documents of the given word positions, with the first word and the passages of each."""
     doc = np.searchsorted(first, start, "right") - 1
     some, count = np.unique(doc, return_counts=True)
-    return batch_ids[some], first[some].astype(np.int32), count.astype(np.int32)
+    return ids[some], marks[some], first[some].astype(np.int32), count.astype(np.int32)
+
+
+def _identity() -> Column:
+    """What tells documents apart: the id with a mark of the text, or without an id the text's hash and -1."""
+    text = F.xxhash64("text")
+    mark = F.when(F.col("doc_id").isNull(), -1).otherwise(text.bitwiseAND(F.lit(0x7FFFFFFF))).cast("int")
+    return F.struct(F.coalesce(F.col("doc_id").cast("long"), text).alias("id"), mark.alias("mark"))
+
+
+def _in_order(ids: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of documents, and which of them in that order differ from the one before."""
+    order = np.lexsort((marks, ids, marks < 0))
+    ids, marks = ids[order], marks[order]
+    return order, np.append(np.ones(min(len(ids), 1), bool), (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1]))
 
 
 def repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
-    """``doc_id`` and ``starts``: the words at which passages begin that also begin earlier.
+    """``document`` (its :func:`_identity`) and ``starts``: the words at which passages begin that also begin earlier.
 
     A document has one row or none. Words are runs of anything but ASCII white space.
     """
@@ -57,9 +74,10 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turn, piece in enumerate(pieces(batches, "text", 2 << 20)):
-            # In order of ids, so that the first of equal passages here is the earliest.
-            piece = piece.take(pa.array(np.argsort(np.asarray(piece["doc_id"]), kind="stable")))
-            ids = np.asarray(piece["doc_id"])
+            # In order of documents, each once, so that the first of equal passages here is the earliest.
+            order, new = _in_order(np.asarray(piece["id"]), np.asarray(piece["mark"]))
+            piece = piece.take(pa.array(order[new]))
+            ids, marks = np.asarray(piece["id"]), np.asarray(piece["mark"])
             words = split_words(piece["text"], lower=False)
             n_words = np.diff(words.first)
             text = np.repeat(np.arange(len(ids)), n_words)
@@ -77,15 +95,20 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame
                 own, at = int(part[found[0]]), starts[found]
                 rows.append({"part": own if own < parts else turn % parts, "keys": keys[found].tobytes() if own < parts else None,
                              "gaps": _to_planes(np.diff(at, prepend=0)),
-                             **dict(zip(("doc_ids", "firsts", "counts"), _later_passages(ids, words.first, at)))})
+                             **dict(zip(("ids", "marks", "firsts", "counts"), _later_passages(ids, marks, words.first, at)))})
             if rows:
                 yield pa.RecordBatch.from_pydict({k: pa.array([r[k] for r in rows], t) for k, t in (
-                    ("part", pa.int32()), ("keys", pa.binary()), ("gaps", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
-                    ("firsts", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32())))})
+                    ("part", pa.int32()), ("keys", pa.binary()), ("gaps", pa.binary()), ("ids", pa.list_(pa.int64())),
+                    ("marks", pa.list_(pa.int32())), ("firsts", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32())))})
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         counts = np.concatenate(group.counts.to_list())
-        doc = np.repeat(np.concatenate(group.doc_ids.to_list()), counts)
+        ids, marks = np.concatenate(group.ids.to_list()), np.concatenate(group.marks.to_list())
+        ranked, new = _in_order(ids, marks)
+        rank = np.empty(len(ids), np.int32)
+        rank[ranked] = np.cumsum(new) - 1
+        ids, marks = ids[ranked[new]], marks[ranked[new]]
+        doc = np.repeat(rank, counts)
         start = np.concatenate([np.cumsum(_from_planes(g)) for g in group.gaps]) - np.repeat(np.concatenate(group.firsts.to_list()), counts)
         sent = group["keys"].notna().to_numpy()
         known = np.repeat(~sent, [c.sum() for c in group.counts])
@@ -93,18 +116,21 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame
         at = np.flatnonzero(~known)
         order = np.argsort(keys)
         equal = keys[order][1:] == keys[order][:-1]
-        shared = order[np.append(equal, False) | np.append(False, equal)]
+        shared = order[(np.append(equal, False) | np.append(False, equal))[: len(order)]]
         shared = shared[np.lexsort((start[at[shared]], doc[at[shared]], keys[shared]))]
-        later = np.append(False, keys[shared][1:] == keys[shared][:-1])[: len(shared)]
+        # The earliest place of each passage; a document that is stored repeatedly has it several times.
+        run = np.append(True, keys[shared][1:] != keys[shared][:-1])[: len(shared)]
+        earliest = at[shared[run]][np.cumsum(run) - 1]
+        later = (doc[at[shared]] != doc[earliest]) | (start[at[shared]] != start[earliest])
         found = np.concatenate([np.flatnonzero(known), at[shared[later]]])
         found = found[np.lexsort((start[found], doc[found]))]
         some, first = np.unique(doc[found], return_index=True)
         starts = np.split(start[found].astype(np.int32), first[1:]) if len(some) else []
-        return pd.DataFrame({"doc_id": some, "starts": pd.Series(starts, dtype=object)})
+        return pd.DataFrame({"id": ids[some], "mark": marks[some], "starts": pd.Series(starts, dtype=object)})
 
-    sent = docs.select("doc_id", "text").mapInArrow(send, _SENT)
-    found = sent.groupBy("part").applyInPandas(compare, "doc_id long, starts array<int>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    sent = docs.select(_identity().alias("document"), "text").select("document.*", "text").mapInArrow(send, _SENT)
+    found = sent.groupBy("part").applyInPandas(compare, "id long, mark int, starts array<int>")
+    return found.groupBy(F.struct("id", "mark").alias("document")).agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def _kept(n_words: int, starts: np.ndarray, length: int) -> np.ndarray:
@@ -132,8 +158,8 @@ def repeat_digests(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
                 rows.append((n, removed, hashlib.sha256(b" ".join(words)).hexdigest()))
             yield pa.RecordBatch.from_arrays([piece["doc_id"], *map(pa.array, zip(*rows))], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    joined = docs.select("doc_id", "text").join(repeated_passages(docs, length), "doc_id", "left")
-    return joined.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    joined = docs.select("doc_id", "text", _identity().alias("document")).join(repeated_passages(docs, length), "document", "left")
+    return joined.select("doc_id", "text", "starts").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
 def remove_repeats(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
@@ -143,9 +169,7 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     those without words from the start stay. Other columns are unchanged.
     """
 
-    extra = "starts"
-    while extra in docs.columns:
-        extra += "_"
+    extra, document = free_name(docs, "starts"), free_name(docs, "document")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", 4 << 20):
@@ -162,6 +186,6 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, docs_names).filter(pa.array(stays))
 
     docs_names = docs.columns
-    repeats = repeated_passages(docs, length).withColumnRenamed("starts", extra)
-    joined = docs.join(repeats, "doc_id", "left").select(*docs_names, extra)
+    repeats = repeated_passages(docs, length).withColumnsRenamed({"starts": extra, "document": document})
+    joined = docs.withColumn(document, _identity()).join(repeats, document, "left").select(*docs_names, extra)
     return joined.mapInArrow(cut, docs.schema)
