@@ -52,6 +52,16 @@ def test_slop_finds_words_out_of_place(spark, documents):
     assert found == {0, 1}
 
 
+def test_documents_without_an_id_or_with_a_repeated_one(spark, documents):
+    items = spark.createDataFrame([(1, "one two three four"), (2, "five six seven")], "item_id long, text string")
+    docs = documents([(None, "one two three four x"), (None, "clean"), (3, "five six seven"), (3, "clean too")])
+    assert contamination(docs, items).schema["doc_id"].dataType == docs.schema["doc_id"].dataType
+    want = [(0, 1, 0), (0, 5, 4), (3, 2, 0), (3, 3, 3)]
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in contamination(docs, items).collect()) == want
+    assert sorted((r.doc_id or 0, r.n_words) for r in find_passages(docs, items, block_chars=10).collect()) == [w[:2] for w in want]
+    assert sorted(r.text for r in remove_contaminated(docs, items).collect()) == ["clean", "clean too"]
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contamination(documents([]).limit(0), none).count() == 0

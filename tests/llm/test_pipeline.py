@@ -20,3 +20,11 @@ def test_stages_over_the_odd_tables(spark, odd):
     tokens = corpus_pipeline.run(spark, odd)
     assert tokens.columns == ["doc_id", "ids"]
     assert {r.doc_id for r in tokens.select("doc_id").collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_documents_without_an_id_are_kept_like_others(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast(docs.schema["doc_id"].dataType))
+    for name, stage in corpus_pipeline.STAGES[:2]:
+        kept = stage(spark, unnamed, odd)
+        assert kept.dtypes == docs.dtypes and kept.count() == stage(spark, docs, odd).count() > 0, name

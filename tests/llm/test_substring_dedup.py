@@ -69,3 +69,10 @@ def test_repeated_rows_keep_their_text(spark, documents):
         # Of two texts under one id, one keeps the passage they share.
         assert sum("b0 " in r.text for r in kept if r.doc_id == 2) == 1
         assert not [r for r in kept if r.doc_id == 3]
+
+
+def test_documents_without_an_id(spark, documents):
+    made = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(None, made("a")), (None, made("b")), (7, made("b")), (None, "few words")]
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in repeat_digests(documents(rows)).collect()) == [(0, 2, 0), (0, 30, 0), (0, 30, 30), (7, 30, 0)]
+    assert sorted((r.doc_id or 0, r.text) for r in remove_repeats(documents(rows)).collect()) == [(0, made("a")), (0, "few words"), (7, made("b"))]

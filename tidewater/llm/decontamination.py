@@ -15,17 +15,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import stored
+from tidewater.llm.common import free_name, row_key, stored
 from tidewater.llm.words import NOT_ALPHANUMERIC, hashes_of, pieces, split_words, word_hashes
 
-INDEX_SCHEMA = "doc_ids array<long>, lengths array<int>, terms array<long>, counts array<int>, gaps array<int>"
+INDEX_SCHEMA = "segment long, doc_ids array<long>, lengths array<int>, terms array<long>, counts array<int>, gaps array<int>"
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """One row per segment of documents: their ids and word counts, the sorted terms, how
+    """One row per segment of documents: its number, their ids and word counts, the sorted terms, how
     often each stands in the segment, and the gaps between its positions.
 
     Positions count words, with one place left free after each document so that no phrase
@@ -33,7 +34,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", 4 << 20):
+        for number, piece in enumerate(pieces(batches, "text", 4 << 20)):
             words = split_words(piece["text"], NOT_ALPHANUMERIC)
             terms = word_hashes(words).view(np.int64)
             lengths = np.diff(words.first)
@@ -45,8 +46,9 @@ def build_index(docs: DataFrame) -> DataFrame:
             columns = [piece["doc_id"], lengths.astype(np.int32), distinct,
                        np.diff(np.append(start, len(terms))).astype(np.int32), gaps.astype(np.int32)]
             yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns],
-                ["doc_ids", "lengths", "terms", "counts", "gaps"])
+                [pa.array([TaskContext.get().partitionId() << 32 | number]),
+                 *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns)],
+                ["segment", "doc_ids", "lengths", "terms", "counts", "gaps"])
 
     return docs.select("doc_id", "text").mapInArrow(run, INDEX_SCHEMA)
 
@@ -113,7 +115,8 @@ def _search(index: DataFrame, tests: Tests, slop: int) -> DataFrame:
         tests = shared.value
         for batch in batches:
             for row in range(batch.num_rows):
-                doc_ids, lengths, terms, counts, gaps = (np.asarray(batch[c][row].values) for c in range(5))
+                doc_ids = batch["doc_ids"][row].values  # may have nulls
+                lengths, terms, counts, gaps = (np.asarray(batch[c][row].values) for c in ("lengths", "terms", "counts", "gaps"))
                 last = np.cumsum(lengths + 1) - 1  # the free place after each document
                 first = last - lengths
                 change = np.zeros(int(last[-1]) + 2, np.int32)
@@ -132,10 +135,10 @@ def _search(index: DataFrame, tests: Tests, slop: int) -> DataFrame:
                 for d, item in found:
                     items[d].append(tests.ids[item])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(doc_ids), pa.array(lengths.astype(np.int64)), pa.ListArray.from_arrays(bounds, spans),
-                    pa.array(items, pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
+                    pa.array(np.full(len(last), batch["segment"][row].as_py())), pa.array(np.arange(len(last))), doc_ids, pa.array(lengths.astype(np.int64)), pa.ListArray.from_arrays(bounds, spans),
+                    pa.array(items, pa.list_(pa.string()))], ["segment", "place", "doc_id", "n_words", "spans", "items"])
 
-    return index.mapInArrow(run, "doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>")
+    return index.mapInArrow(run, "segment long, place long, doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>")
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, block_chars: int = 4_000_000) -> DataFrame:
@@ -154,12 +157,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slop: int
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block).select(F.col("item_id").cast("string"), "text").collect()
         parts.append(_search(index, prepare([tuple(r) for r in rows], window), slop))
     if n_blocks == 1:
-        return parts[0]
+        return parts[0].drop("segment", "place")
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
-    return found.groupBy("doc_id").agg(F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-                                       F.flatten(F.collect_list("items")).alias("items"))
+    return found.groupBy("segment", "place").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+                                       F.flatten(F.collect_list("items")).alias("items")).drop("segment", "place")
 
 
 def words_covered(spans: str) -> Column:
@@ -181,5 +184,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The documents that hold no window of any item."""
-    hit = contamination(docs, items, window).filter("contaminated").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    key = free_name(docs, "row")
+    keyed = docs.withColumn(key, row_key())
+    found = contamination(keyed.select(F.col(key).alias("doc_id"), "text"), items, window)
+    return keyed.join(found.filter("contaminated").select(F.col("doc_id").alias(key)), key, "left_anti").select(docs.columns)
