@@ -33,5 +33,29 @@ def test_every_notice_is_found_and_its_words_alone_are_not(spark, documents):
         assert found[i + len(texts)].labels == ""
 
 
+def test_customary_variants_are_found(spark, documents):
+    texts = [
+        ("isc", "use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+        ("isc", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided"),
+        ("mit", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation'
+                ' files (the "Software"), to deal in the Software without restriction, including'),
+        ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted (subject to the limitations"
+                " in the disclaimer below) provided that the following conditions are met:"),
+        ("lgpl", "modify it under the terms of version 2.1 of the GNU Lesser General Public License as published by the Free Software Foundation;"),
+        ("agpl", "under the terms of the GNU Affero General Public License, version 3, as published by the Free Software Foundation"),
+        ("mpl", "This file is subject to the terms of the Mozilla Public License, version 2.0"),
+        ("unlicense", "This software is free and unencumbered software released into the public domain."),
+        ("cc0", "To the extent possible under law, Jane Q. Doe has waived all copyright and related or neighboring rights to Example"),
+        ("cc-by", "This article is licensed under the Creative Commons Attribution 4.0 International License"),
+        ("cc-by-nc", "Licensed under the CC BY-NC 4.0"), ("cc-by-sa", "Licensed under a CC-BY-SA 4.0"), ("cc-by-nd", "licensed under the CC BY-ND 4.0"),
+        # Another licence that begins alike.
+        ("", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying"
+             " documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software"),
+    ]
+    found = {r.doc_id: r for r in scan(documents([text for _, text in texts])).collect()}
+    for i, (label, text) in enumerate(texts):
+        assert label in found[i].labels.split(","), (text, found[i].labels, found[i].score)
+
+
 def test_empty_table(spark, documents):
     assert scan(documents([]).limit(0)).count() == 0

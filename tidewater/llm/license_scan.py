@@ -1,10 +1,10 @@
 """Licence notices in documents, found through the rarest words of each notice.
 
-Known notices are indexed by word and position. For each document the notice words it holds
-are looked up by falling rarity over the whole corpus; each gives the place where the notice
-would begin. There the notice is compared word by word, and counts if enough words agree and
-its mandatory key phrase stands in full. Phrases are short notices of which every word is
-mandatory; all their places are counted.
+Every notice has a mandatory key phrase, indexed by its rarest word over the whole corpus. In
+each document that word gives the places where the key phrase would begin. Where it stands in
+full, the words before and after it are aligned with the rest of the notice, so that a missing
+or changed word counts only itself and an inserted one half; the notice counts if enough agree.
+Phrases are short notices of which every word is mandatory; all their places are counted.
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ NOTICES = [
     ("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc by sa"),
     ("cc-by-nd", "Licensed under CC BY-ND 4.0", "cc by nd"),
 ]
-ANCHORS = 4
+# How many words more than the notice has may stand on either side of its key phrase.
+INSERTED_WORDS = 8
 
 
 class Template(NamedTuple):
@@ -99,24 +100,37 @@ def _known_words(texts: pa.Array, known: np.ndarray):
     return at, place, np.searchsorted(words.first, at, "right") - 1, (words, hashes)
 
 
+def _aligned(wanted: np.ndarray, found: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """How many wanted words the best alignment with each row of ``found`` has in order, less half the inserted ones.
+
+    Alignments begin at the first word of a row and may end at any.
+    """
+    inserted = np.arange(found.shape[1] + 1) / 2
+    most = np.tile(-inserted, (len(found), 1))
+    for word in wanted:
+        most[:, 1:] = np.maximum(most[:, 1:], most[:, :-1] + (inside & (found == word)))
+        most = np.maximum.accumulate(most + inserted, axis=1) - inserted
+    return most.max(1)
+
+
 def scan(docs: DataFrame, least_agreement: float = 0.7) -> DataFrame:
     """One row per document with its licences.
 
     ``n_words``; ``n_base`` places of phrases, ``first_word`` and ``last_word`` the smallest
     and largest word number (from 0) at which one starts, or null; ``base_labels`` of the
     phrases and ``labels`` of phrases and notices, each distinct, sorted and comma-joined;
-    ``score``, the largest share of a notice's words that stand in their places (1 for a
+    ``score``, the largest share of a notice's words that agree (1 for a
     phrase, 0 without any). Null and empty texts have no words and empty labels.
     """
     known = templates()
     vocabulary = np.unique(np.concatenate([t.words for t in known]))
     rarity = word_rarity(docs, vocabulary)
-    # Postings of the rarest words of each notice: which notice, and where in it.
+    # Postings of the rarest word of each key phrase: which notice, and where in its key phrase.
     postings: dict[int, list[tuple[int, int]]] = {}
     for number, t in enumerate(known):
-        word = np.searchsorted(vocabulary, t.words)
-        for offset in np.argsort(-rarity[word], kind="stable")[: 1 if t.is_phrase else ANCHORS].tolist():
-            postings.setdefault(int(word[offset]), []).append((number, offset))
+        word = np.searchsorted(vocabulary, t.words[t.key])
+        offset = int(np.argmax(rarity[word]))
+        postings.setdefault(int(word[offset]), []).append((number, offset))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
@@ -125,20 +139,23 @@ def scan(docs: DataFrame, least_agreement: float = 0.7) -> DataFrame:
             base, score = np.zeros(n, np.int64), np.zeros(n)
             first, last = np.full(n, np.iinfo(np.int64).max), np.full(n, -1)
             labels: list[list[set[str]]] = [[set(), set()] for _ in range(n)]
-            starts: dict[int, list[np.ndarray]] = {}
-            for w in sorted(postings, key=lambda w: -rarity[w]):
-                for number, offset in postings[w]:
-                    starts.setdefault(number, []).append(at[word == w] - offset)
-            for number, found in starts.items():
+            for number, start in ((number, at[word == w] - offset) for w in postings for number, offset in postings[w]):
                 t = known[number]
-                start = np.unique(np.concatenate(found))
-                start = start[(start + t.key.start >= 0) & (start + t.key.stop <= len(hashes))]
-                doc = np.searchsorted(words.first, start + t.key.start, "right") - 1
-                place = start[:, None] + np.arange(len(t.words))
-                inside = (place >= words.first[doc][:, None]) & (place < words.first[doc + 1][:, None])
-                same = inside & (hashes[place.clip(0, max(len(hashes) - 1, 0))] == t.words) if len(start) else inside
-                share = same.mean(1) if len(start) else np.zeros(0)
-                good = same[:, t.key].all(1) & (share >= (1.0 if t.is_phrase else least_agreement))
+                key = t.words[t.key]
+                start = start[(start >= 0) & (start + len(key) <= len(hashes))]
+                doc = np.searchsorted(words.first, start, "right") - 1
+                full = (start + len(key) <= words.first[doc + 1]) & (hashes[start[:, None] + np.arange(len(key))] == key).all(1)
+                doc, start = doc[full], start[full]
+                if not len(start):
+                    continue
+                agree = np.full(len(start), float(len(key)))
+                # Both parts are read away from the key phrase.
+                for part, first_place, step in ((t.words[: t.key.start][::-1], -1, -1), (t.words[t.key.stop :], len(key), 1)):
+                    place = start[:, None] + first_place + step * np.arange(len(part) + INSERTED_WORDS if len(part) else 0)
+                    inside = (place >= words.first[doc][:, None]) & (place < words.first[doc + 1][:, None])
+                    agree += _aligned(part, hashes[place.clip(0, len(hashes) - 1)], inside)
+                share = agree / len(t.words)
+                good = share >= least_agreement
                 doc, start, share = doc[good], start[good], share[good]
                 np.maximum.at(score, doc, share)
                 for d in np.unique(doc).tolist():
