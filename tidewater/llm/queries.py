@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.config import shared_dir
-from tidewater.llm import (bpe, decontamination, language_id, language_model, license_scan, neighbours, simhash,
-                           substring_dedup, token_files, toxicity)
+from tidewater.llm import (bpe, decontamination, filter_audit, language_id, language_model, license_scan, neighbours,
+                           simhash, substring_dedup, token_counts, token_files, toxicity)
 from tidewater.llm.common import read
 
 
@@ -80,3 +80,13 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = read(spark, tables, "embeddings")
     return neighbours.nearest(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def quality_filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of applying them."""
+    return filter_audit.filter_interactions(read(spark, tables, "documents"), read(spark, tables, "labels"))
+
+
+def document_token_counts(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """The number of tokens of every document, and whether it is over 2048."""
+    return token_counts.count_tokens(read(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers), limit=2048)

@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 WHITE_SPACE = b" \t\n\v\f\r"
 # Everything in ASCII but digits and letters; bytes of other characters belong to words.
@@ -21,6 +22,8 @@ NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
 _UPPER = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8)
 _BASE = np.uint64(0x9E3779B97F4A7C13)
+# Above this many bytes, different words can be made up that a sum of powers can't tell apart.
+_LONG_WORD = 64
 # Inverse of the base modulo 2**64.
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -97,7 +100,13 @@ def word_hashes(words: Words) -> np.ndarray:
     weighed = letters[words.data] * up[: len(words.data)]
     total = np.zeros(len(weighed) + 1, np.uint64)
     np.cumsum(weighed, out=total[1:])
-    return mixed((total[words.ends] - total[words.starts]) * down[words.starts])
+    hashes = mixed((total[words.ends] - total[words.starts]) * down[words.starts])
+    long_words = np.flatnonzero(words.ends - words.starts > _LONG_WORD)
+    if len(long_words):
+        data = memoryview(np.ascontiguousarray(words.data))
+        bounds = zip(words.starts[long_words].tolist(), words.ends[long_words].tolist())
+        hashes[long_words] = np.array([xxhash.xxh64_intdigest(data[a:b]) for a, b in bounds], np.uint64)
+    return hashes
 
 
 def hashes_of(texts: list[str], separators: bytes = WHITE_SPACE, lower: bool = True) -> list[np.ndarray]:
