@@ -244,9 +244,9 @@ def test_version_drift_matches_states_by_label(spark):
 
 
 def test_only_entities_with_new_days_are_decoded(spark):
-    from tidewater.plans.modeling import entities_with_new_days
+    from tidewater.plans.scoring import entities_with_new_days
     mart = spark.createDataFrame([("A", D0), ("A", D0 + dt.timedelta(days=1)), ("B", D0), ("C", D0)],
                                  "entity string, date date")
     stored = spark.createDataFrame([prediction("A", 0, "stress"), prediction("B", 0, "stress")], PREDICTIONS)
-    kept = sorted((r.entity, r.date.day) for r in entities_with_new_days(mart, stored).collect())
+    kept = sorted((r.entity, r.date.day) for r in mart.join(entities_with_new_days(mart, stored), "entity").collect())
     assert kept == [("A", 1), ("A", 2), ("C", 1)]

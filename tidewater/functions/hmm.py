@@ -175,7 +175,13 @@ def forward_backward(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray):
 
 
 def viterbi(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray) -> tuple[np.ndarray, float]:
-    """Most probable state path of one model: ``log_b`` (T, k). Returns (path, log prob).
+    """Most probable state path of one model: ``log_b`` (T, k). Returns (path, log prob)."""
+    path, last = best_path(start, trans, log_b)
+    return path, float(last.max())
+
+
+def best_path(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The most probable state path, and the log probability of the best path into each last state.
 
     Max-plus form of the blocked scheme of :func:`forward_backward`: block transfer
     matrices ``max_k (P(i, k) + M_t(k, j))`` for all blocks at once, the best scores at
@@ -187,7 +193,7 @@ def viterbi(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray) -> tuple[np
         log_start, log_trans = np.log(start), np.log(trans)
     delta0 = log_start + log_b[0]
     if t_ == 1:
-        return np.array([int(delta0.argmax())]), float(delta0.max())
+        return np.array([int(delta0.argmax())]), delta0
     length, nb = _blocks(t_)
     pad = nb * length - (t_ - 1)
     # padded steps add a zero score for staying and minus infinity for moving
@@ -218,7 +224,7 @@ def viterbi(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray) -> tuple[np
     for t in range(t_ - 2, -1, -1):
         state = pointers[t][state]
         path.append(state)
-    return np.array(path[::-1], dtype=np.int64), float(last.max())
+    return np.array(path[::-1], dtype=np.int64), last
 
 
 @dataclass

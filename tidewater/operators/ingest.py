@@ -96,24 +96,27 @@ def new_rows(incoming: DataFrame, marks: DataFrame, keys: Sequence[str] = ENTITY
 
 
 def loadable_rows(daily: DataFrame, validation: DataFrame, observations: DataFrame, run_at: str,
-                  keys: Sequence[str] = ENTITY) -> DataFrame:
+                  keys: Sequence[str] = ENTITY, marks: DataFrame | None = None) -> DataFrame:
     """The rows an incremental load appends: entities whose whole extract passed,
-    dates after the stored marks, stamped with ``run_at``."""
+    dates after the stored marks, stamped with ``run_at``. With ``marks``, the marks of
+    ``observations``, these aren't read."""
     failed = validation.filter(~F.col("passed")).select(*keys).distinct()
     eligible = daily.join(failed, list(keys), "left_anti")
-    fresh = new_rows(eligible, high_water_marks(observations, keys), keys)
+    marks = high_water_marks(observations, keys) if marks is None else marks
+    fresh = new_rows(eligible, marks, keys)
     return fresh.select(*keys, "date", "series_name", "series_id", "value",
                         F.to_timestamp_ntz(F.lit(run_at)).alias("ingested_at"))
 
 
 def missed_rows(daily: DataFrame, validation: DataFrame, observations: DataFrame, run_at: str,
-                keys: Sequence[str] = ENTITY) -> DataFrame:
+                keys: Sequence[str] = ENTITY, marks: DataFrame | None = None) -> DataFrame:
     """Late values that :func:`loadable_rows` leaves out for good: of entities whose whole
     extract passed, dated on or before the stored mark, where no value is stored (the day
     was never loaded, or its newest revision is NULL). Stored values are never replaced."""
     failed = validation.filter(~F.col("passed")).select(*keys).distinct()
     eligible = daily.filter(F.col("value").isNotNull()).join(failed, list(keys), "left_anti")
-    late = (eligible.join(high_water_marks(observations, keys), [*keys, "series_name"])
+    marks = high_water_marks(observations, keys) if marks is None else marks
+    late = (eligible.join(marks, [*keys, "series_name"])
             .filter(F.col("date") <= F.col("mark_date")))
     missed = late.join(stage_series(observations, keys), [*keys, "series_name", "date"], "left_anti")
     return missed.select(*keys, "date", "series_name", "series_id", "value",

@@ -14,6 +14,7 @@ from tidewater.config import FEATURE_COLS, MART_REQUIRED, SERIES
 from tidewater.operators import features as feat
 from tidewater.operators import quality as q
 from tidewater.operators import timeseries as ts
+from tidewater.plans import derived
 from tidewater.plans.common import source, warehouse_for
 from tidewater.sources.tables import Warehouse
 
@@ -128,22 +129,24 @@ def feature_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return feature_quality_report_frame(source(spark, root, "observations"))
 
 
+def run_data_tests(warehouse: Warehouse, observations: DataFrame | None = None) -> bool:
+    """Runs the data tests on the stored features and mart and stores their report as table
+    ``feature_quality_report``. Returns whether an error check blocks scoring."""
+    observations = warehouse.read("observations") if observations is None else observations
+    checks = quality_checks(observations, warehouse.read("cross_asset_features"), warehouse.read("feature_mart"))
+    report = warehouse.replace("feature_quality_report", q.quality_report(checks))
+    return bool(report.agg(F.max("blocking")).first()[0])
+
+
 def build_mart(warehouse: Warehouse, observations: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Rebuilds the stored feature mart from ``observations`` (the warehouse's) and runs the
-    data tests. Returns the stored mart and whether an error check blocks scoring;
-    the report is stored as table ``feature_quality_report``.
+    data tests. Returns the stored mart and whether an error check blocks scoring.
 
     The cross-asset features are computed once and stored with each row's calendar
     position; the mart is a filter of that table and the data tests read both.
     """
-    observations = warehouse.read("observations") if observations is None else observations
-    features = warehouse.replace("cross_asset_features",
-                                 feat.cross_asset_features(observations, calendar_row=True))
-    stored = warehouse.replace("feature_mart", feat.mart_from_features(features))
-    checks = quality_checks(observations, features=features, mart=stored)
-    report = warehouse.replace("feature_quality_report", q.quality_report(checks))
-    blocking = bool(report.agg(F.max("blocking")).first()[0])
-    return stored, blocking
+    stored = derived.rebuild_mart(warehouse, observations)
+    return stored, run_data_tests(warehouse, observations)
 
 
 def build_feature_mart(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None) -> DataFrame:

@@ -14,19 +14,21 @@ from tidewater.operators import regimes as rg
 from tidewater.operators.models import latest_models
 from tidewater.operators.timeseries import stage_series
 from tidewater.plans.common import DEFAULT_RUN_AT, run_identity, warehouse_for
-from tidewater.plans.features import build_mart
+from tidewater.plans.derived import current_mart
+from tidewater.plans.features import build_mart, run_data_tests
 from tidewater.plans.loading import load_quotes
-from tidewater.plans.modeling import rescore, score_incremental, train
+from tidewater.plans.modeling import train
+from tidewater.plans.scoring import rescore, score_incremental
 from tidewater.schemas import PREDICTIONS
 from tidewater.sources.tables import Warehouse
 
 
 def refresh(warehouse: Warehouse, run_id: str, run_at: str) -> DataFrame:
-    """Load new quotes, rebuild the mart, run its data tests, score new days unless an
+    """Load new quotes, bring the mart up to date, run its data tests, score new days unless an
     error check blocks, and report regime changes on the predictions as they stand."""
     load_quotes(warehouse, warehouse.read("quotes"), run_id, run_at)
-    _, blocking = build_mart(warehouse)
-    if not blocking:
+    current_mart(warehouse)
+    if not run_data_tests(warehouse):
         score_incremental(warehouse, run_at)
     return rg.regime_change_alert(warehouse.read("predictions"))
 
@@ -77,8 +79,6 @@ def retrain(warehouse: Warehouse, run_at: str, rescore_history: bool = True, **f
     Without ``rescore_history`` stored predictions stay as they are, and the new models score
     only the days after them.
     """
-    if not warehouse.exists("feature_mart"):
-        build_mart(warehouse)
     train(warehouse, run_at, **fit_options)
     if rescore_history:
         rescore(warehouse, run_at)

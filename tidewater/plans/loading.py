@@ -16,7 +16,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.config import SERIES
 from tidewater.operators import ingest as ing
+from tidewater.plans import derived
 from tidewater.plans.common import DEFAULT_RUN_AT, run_identity, source, warehouse_for
 from tidewater.plans.features import STAGE_SERIES_SQL
 from tidewater.schemas import INGESTION_RUNS, OBSERVATIONS
@@ -73,7 +75,7 @@ def load_quotes(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at: st
     is written, so replaying a run never changes the tables twice.
 
     ``choose`` picks the rows to append from the extract, its validation, the stored
-    observations and the run's time. A run that raises leaves a ``failed`` audit row with
+    observations, the run's time and the stored marks. A run that raises leaves a ``failed`` audit row with
     the error, then raises; it can be repeated under the same id.
     """
     try:
@@ -97,8 +99,8 @@ def _load(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at: str, cho
         appended = (warehouse.spark.read.schema(OBSERVATIONS).parquet(*done) if done
                     else warehouse.spark.createDataFrame([], OBSERVATIONS))
     else:
-        observations = warehouse.read("observations")
-        rows = choose(daily, validation, observations, run_at)
+        marks = derived.high_water_marks(warehouse)
+        rows = choose(daily, validation, warehouse.read("observations"), run_at, marks=marks)
         appended = warehouse.append("observations", rows, tag=tag)
     if tag in warehouse.tags("ingestion_runs"):
         audit = warehouse.read("ingestion_runs").filter(F.col("run_id") == run_id)
@@ -112,32 +114,46 @@ def load_entities(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at:
     """One incremental load in which every entity is a run of its own, with its own audit row.
 
     All entities load in the same Spark jobs; an entity that fails validation loads nothing
-    and doesn't hold up the others. If the load itself raises, every entity gets a ``failed``
-    row with the error, and the load can be repeated under the same id.
+    and doesn't hold up the others. If the load itself raises, every entity of ``quotes`` gets a
+    ``failed`` row with the error, and the load can be repeated under the same id.
     """
     tag = f"run:{run_id}"
-    daily = warehouse.append("daily_extract", ing.daily_quote_averages(quotes, warehouse.read("series_catalog")))
-    columns = INGESTION_RUNS.fieldNames()
     try:
+        daily = warehouse.append("daily_extract", ing.daily_quote_averages(quotes, warehouse.read("series_catalog")))
         validation = warehouse.append("extract_validation", ing.validate_extract(daily).withColumn("run_id", F.lit(run_id)))
         if tag not in warehouse.tags("observations"):
-            warehouse.append("observations", ing.loadable_rows(daily, validation, warehouse.read("observations"), run_at), tag=tag)
+            marks = derived.high_water_marks(warehouse)
+            warehouse.append("observations", ing.loadable_rows(daily, validation, warehouse.read("observations"), run_at, marks=marks), tag=tag)
         done = warehouse.tagged("observations", tag)
         appended = (warehouse.spark.read.schema(OBSERVATIONS).parquet(*done) if done
                     else warehouse.spark.createDataFrame([], OBSERVATIONS))
         audits = warehouse.append("entity_loads", ing.entity_audits(daily, validation, appended, run_id, run_at))
     except Exception as error:
-        message = (str(error).splitlines() or [type(error).__name__])[0]
-        nothing = warehouse.spark.createDataFrame([], OBSERVATIONS)
-        crashed = ing.entity_audits(daily, ing.validate_extract(daily), nothing, run_id, run_at)
-        warehouse.append("ingestion_runs", crashed.withColumns(
-            {"status": F.lit("failed"), "error_message": F.lit(message)}).select(*columns))
+        audit_crash(warehouse, quotes, run_id, run_at, error)
         raise
     if tag not in warehouse.tags("ingestion_runs"):
-        warehouse.append("ingestion_runs", audits.select(*columns), tag=tag)
+        warehouse.append("ingestion_runs", audits.select(*INGESTION_RUNS.fieldNames()), tag=tag)
     return audits
 
 
+def audit_crash(warehouse: Warehouse, quotes: DataFrame, run_id: str, run_at: str, error: Exception) -> None:
+    """A ``failed`` audit row for every entity of ``quotes``, or one for the whole load if not even the
+    entities can be read."""
+    message = (str(error).splitlines() or [type(error).__name__])[0]
+
+    def crashed(runs: DataFrame) -> DataFrame:
+        return runs.select(
+            "run_id", F.to_timestamp_ntz(F.lit(run_at)).alias("run_at"), F.lit(len(SERIES)).alias("series_pulled"),
+            F.lit(0).alias("rows_inserted"), F.lit(None).cast("date").alias("min_date"), F.lit(None).cast("date").alias("max_date"),
+            F.lit("failed").alias("status"), F.lit(message).alias("error_message"))
+
+    try:
+        entities = quotes.select("entity").distinct()
+        warehouse.append("ingestion_runs", crashed(entities.select(F.concat(F.lit(f"{run_id}/"), "entity").alias("run_id"))))
+    except Exception:
+        warehouse.append("ingestion_runs", crashed(warehouse.spark.createDataFrame([(run_id,)], "run_id string")))
+
+
 def audited_entity_loads(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None,
                          run_id: str | None = None, run_at: str | None = None) -> DataFrame:
     """Loads each entity as a run of its own; returns every run's audit row with its entity.

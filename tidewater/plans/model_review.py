@@ -10,7 +10,7 @@ from tidewater.operators import models as md
 from tidewater.operators import timeseries as ts
 from tidewater.plans import modeling
 from tidewater.plans.common import DEFAULT_RUN_AT, source, warehouse_for
-from tidewater.plans.features import build_mart
+from tidewater.plans.derived import current_mart
 from tidewater.sources.tables import Warehouse
 
 
@@ -43,9 +43,7 @@ def quarterly_retrain_preview(spark: SparkSession, root: str, warehouse: str | W
     """How many days before ``quarter_start`` get another label from models fitted on all
     history than from models fitted on the history before it. Registers nothing."""
     wh = warehouse_for(spark, root, warehouse)
-    if not wh.exists("feature_mart"):
-        build_mart(wh)
-    mart = wh.read("feature_mart")
+    mart = current_mart(wh)
     before = F.col("date") < F.lit(quarter_start).cast("date")
 
     def labelled(rows: DataFrame, name: str) -> DataFrame:

@@ -28,7 +28,8 @@ from tidewater.operators import models as md
 from tidewater.operators import regimes as rg
 from tidewater.operators.timeseries import spread
 from tidewater.plans.common import DEFAULT_RUN_AT, source, warehouse_for
-from tidewater.plans.features import build_mart, fit_scaler_frame
+from tidewater.plans.derived import current_mart
+from tidewater.plans.features import fit_scaler_frame
 from tidewater.schemas import PREDICTIONS, REGIME_MODELS
 from tidewater.sources.tables import Warehouse
 
@@ -56,7 +57,17 @@ def _sequence(pdf: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
 
 def _decode_group(seq: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     """Viterbi states and posteriors of one entity's whole history under its model."""
-    cols = ["entity", "date", "model_version", "regime_state", "posteriors", "hy_oas", "stress_composite", "labels"]
+    return decode_and_stop(seq, model).drop(columns="best")
+
+
+def decode_and_stop(seq: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    """Viterbi states and posteriors of one entity's rows under its model.
+
+    The last row's ``best``, the log probability of the best path into each state, and its posteriors
+    are all that later rows need: if the model's row carries them as ``best`` and ``filtered``, decoding
+    goes on from there as if the earlier rows were present.
+    """
+    cols = ["entity", "date", "model_version", "regime_state", "posteriors", "hy_oas", "stress_composite", "labels", "best"]
     if seq.empty or model.empty:
         return pd.DataFrame(columns=cols)
     m = model.iloc[0]
@@ -66,11 +77,16 @@ def _decode_group(seq: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         log_b = hmm.log_emissions(X, p.means, p.covs)
     except np.linalg.LinAlgError:
         return pd.DataFrame(columns=cols)
-    _, gamma, _ = hmm.forward_backward(p.start, p.trans, log_b)
-    path, _ = hmm.viterbi(p.start[0], p.trans[0], log_b[0])
+    start, best_start = p.start, p.start[0]
+    if m.get("best") is not None:
+        start = np.asarray(m["filtered"])[None] @ p.trans[0]
+        best_start = (np.exp(np.asarray(m["best"]))[:, None] * p.trans[0]).max(axis=0)
+    _, gamma, _ = hmm.forward_backward(start, p.trans, log_b)
+    path, last = hmm.best_path(best_start, p.trans[0], log_b[0])
     n = len(ordered)
     labels = list(m["labels"])
     return pd.DataFrame({
+        "best": [None] * (n - 1) + [last - last.max()],
         "entity": ordered["entity"].to_numpy(), "date": ordered["date"].to_numpy(),
         "model_version": np.full(n, int(m["version"]), dtype=np.int64),
         "regime_state": path.astype(np.int32), "posteriors": list(gamma[0]),
@@ -130,10 +146,15 @@ def model_inputs(mart: DataFrame, models: DataFrame) -> DataFrame:
 def decode(mart: DataFrame, models: DataFrame, group=_decode_group, schema: str = DECODED_SCHEMA) -> DataFrame:
     """Per entity and mart date: Viterbi state, posteriors, model version, labels (or what
     another ``group`` function makes of an entity's sequence and model)."""
-    current = current_models(models)
+    return decode_with(mart, current_models(models), group, schema)
+
+
+def decode_with(mart: DataFrame, current: DataFrame, group=_decode_group, schema: str = DECODED_SCHEMA,
+                carried: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`decode` with models from :func:`current_models`; ``carried`` names further columns for ``group``."""
     seq = model_inputs(mart, current)
     params = current.select("entity", "model_name", "version", "start_prob", "transition", "means",
-                            "covariances", "labels")
+                            "covariances", "labels", *carried)
     return spread(seq, "entity").groupBy("entity").cogroup(params.groupBy("entity")).applyInPandas(group, schema)
 
 
@@ -157,22 +178,6 @@ def labelled_scores(decoded: DataFrame, run_at: str) -> DataFrame:
         F.to_timestamp_ntz(F.lit(run_at)).alias("scored_at"))
 
 
-def entities_with_new_days(mart: DataFrame, stored: DataFrame) -> DataFrame:
-    """Mart rows of the entities whose latest mart date is after their latest stored
-    prediction (or that have none). Only they can gain rows, so only they are decoded."""
-    last = mart.groupBy("entity").agg(F.max("date").alias("_last"))
-    marks = stored.groupBy("entity").agg(F.max("date").alias("_mark"))
-    todo = last.join(marks, "entity", "left").filter(F.col("_mark").isNull() | (F.col("_last") > F.col("_mark")))
-    return mart.join(todo.select("entity"), "entity", "left_semi")
-
-
-def after_stored(scores: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows dated after the entity's latest stored prediction (all rows of a new entity)."""
-    marks = stored.groupBy("entity").agg(F.max("date").alias("_mark"))
-    return (scores.join(marks, "entity", "left")
-            .filter(F.col("_mark").isNull() | (F.col("date") > F.col("_mark"))).drop("_mark"))
-
-
 # ---------------------------------------------------------------------------
 # Scoring jobs
 # ---------------------------------------------------------------------------
@@ -236,42 +241,6 @@ def regime_agreement(spark: SparkSession, root: str) -> DataFrame:
     return rg.regime_agreement(source(spark, root, "predictions"), fresh)
 
 
-def score_incremental(warehouse: Warehouse, run_at: str) -> DataFrame:
-    """Scores the stored mart with the latest models and appends the days after each
-    entity's stored predictions; returns exactly the appended rows."""
-    mart = warehouse.read("feature_mart")
-    stored = warehouse.read("predictions")
-    scores = labelled_scores(decode(entities_with_new_days(mart, stored), warehouse.read("regime_models")), run_at)
-    fresh = after_stored(scores, stored)
-    return warehouse.append("predictions", fresh.select(*PREDICTIONS.fieldNames()), tag=f"score:{run_at}")
-
-
-def score_regimes_incremental(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None,
-                              run_at: str = DEFAULT_RUN_AT) -> DataFrame:
-    """Daily scoring: decode every entity's history and append only the new days."""
-    wh = warehouse_for(spark, root, warehouse)
-    if not wh.exists("feature_mart"):
-        build_mart(wh)
-    return score_incremental(wh, run_at)
-
-
-def rescore(warehouse: Warehouse, run_at: str) -> DataFrame:
-    """Scores every mart date of every modelled entity and replaces the predictions
-    table with them; the new rows are written before the switch."""
-    mart = warehouse.read("feature_mart")
-    scores = labelled_scores(decode(mart, warehouse.read("regime_models")), run_at)
-    return warehouse.replace("predictions", scores.select(*PREDICTIONS.fieldNames()), tag=f"rescore:{run_at}")
-
-
-def rescore_full_refresh(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None,
-                         run_at: str = DEFAULT_RUN_AT) -> DataFrame:
-    """After a retrain: rescore all history and replace the stored predictions."""
-    wh = warehouse_for(spark, root, warehouse)
-    if not wh.exists("feature_mart"):
-        build_mart(wh)
-    return rescore(wh, run_at)
-
-
 # ---------------------------------------------------------------------------
 # Training
 # ---------------------------------------------------------------------------
@@ -360,9 +329,7 @@ def model_selection_scores(spark: SparkSession, root: str, warehouse: str | Ware
     """Per entity and state count: the best selection fit and its score under both
     model-selection conventions, with the count each convention would choose."""
     wh = warehouse_for(spark, root, warehouse)
-    if not wh.exists("feature_mart"):
-        build_mart(wh)
-    mart = wh.read("feature_mart")
+    mart = current_mart(wh)
     inputs = md.scale_features(mart, scaler_arrays(mart)).select("entity", "date", "features")
     return selection_scores(selection_fits(inputs, wh))
 
@@ -426,7 +393,7 @@ def registry_rows(fits: DataFrame, run_at: str) -> DataFrame:
 
 def train(warehouse: Warehouse, run_at: str, **fit_options) -> DataFrame:
     """Retrain every entity on the stored mart, label and register the new models."""
-    mart = warehouse.read("feature_mart")
+    mart = current_mart(warehouse)
     fits = warehouse.append("model_fits", fit_models(mart, warehouse, **fit_options))
     registered = register(warehouse, registry_rows(fits, run_at))
     labelled = md.with_state_labels(registered).select("entity", "model_name", "version", "labels")
@@ -440,10 +407,7 @@ def train_regime_models(spark: SparkSession, root: str, warehouse: str | Warehou
                         run_at: str = DEFAULT_RUN_AT) -> DataFrame:
     """Retrain: per entity, choose between two and three states by BIC, refit, label
     and register the new version."""
-    wh = warehouse_for(spark, root, warehouse)
-    if not wh.exists("feature_mart"):
-        build_mart(wh)
-    return train(wh, run_at)
+    return train(warehouse_for(spark, root, warehouse), run_at)
 
 # ---------------------------------------------------------------------------
 # The same results in SQL

@@ -71,6 +71,21 @@ FEATURE_MART = _struct(
     ("hy_oas_vol_21d", _D), ("hy_oas_vol_63d", _D), ("stress_composite", _D),
 )
 
+# every calendar row with its position, from which the mart is cut
+CROSS_ASSET_FEATURES = _struct(
+    ("entity", _S), ("date", _DT), *((c, _D) for c in (
+        "hy_oas", "ig_oas", "hy_ig_spread_ratio", "hy_oas_mom_21d", "hy_oas_mom_63d", "hy_oas_zscore_252d",
+        "ig_oas_zscore_252d", "hy_oas_vol_21d", "hy_oas_vol_63d", "hy_oas_avg_63d", "hy_oas_avg_252d", "vix",
+        "yield_curve", "ted_spread", "vix_zscore_252d", "vix_mom_21d", "yield_curve_mom_21d", "stress_composite")),
+    ("calendar_row", _I),
+)
+
+HIGH_WATER_MARKS = _struct(("entity", _S), ("series_name", _S), ("mark_date", _DT))
+
+# where decoding an entity's features stopped, to go on from there
+DECODER_STATES = _struct(
+    ("entity", _S), ("version", _L), ("created_at", _TS), ("last_date", _DT), ("filtered", _VEC), ("best", _VEC))
+
 STREAM_ALERTS = _struct(("entity", _S), ("change_date", _DT), ("previous_label", _S), ("current_label", _S))
 
 # the last row of each entity that the alert stream has worked on
@@ -85,7 +100,10 @@ TABLES: dict[str, T.StructType] = {
     "ingestion_runs": INGESTION_RUNS,
     "regime_models": REGIME_MODELS,
     "predictions": PREDICTIONS,
+    "cross_asset_features": CROSS_ASSET_FEATURES,
     "feature_mart": FEATURE_MART,
+    "high_water_marks": HIGH_WATER_MARKS,
+    "decoder_states": DECODER_STATES,
     "stream_alerts": STREAM_ALERTS,
     "alert_state": ALERT_STATE,
 }

@@ -140,6 +140,26 @@ class Warehouse:
         """Paths of the appended segments with exactly this tag."""
         return [e["path"] for e in self._current(name) if e["op"] in ("append", "replace") and e.get("tag") == tag]
 
+    def state(self, name: str) -> str:
+        """Names the rows that the table has now; every later write that changes them gives another name."""
+        return next((e["path"] for e in reversed(self._current(name)) if e["op"] != "mark"), "")
+
+    def changes_since(self, name: str, state: str) -> tuple[list[str], list[str]] | None:
+        """Paths of the rows added and of the keys deleted since the table had ``state``.
+
+        None if it never had, or was replaced since.
+        """
+        entries = [e for e in self._current(name) if e["op"] != "mark"]
+        known = next((i for i, e in enumerate(entries) if e["path"] == state), None)
+        later = entries[known + 1 :] if known is not None else []
+        if known is None or any(e["op"] == "replace" for e in later):
+            return None
+        return [e["path"] for e in later if e["op"] == "append"], [e["path"] for e in later if e["op"] == "delete"]
+
+    def latest_tag(self, name: str) -> str | None:
+        """The tag of the table's last write."""
+        return next((e.get("tag") for e in reversed(self._current(name))), None)
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The table as of its latest manifest; an empty frame if it was never written.
 
