@@ -50,3 +50,16 @@ def test_retraining_can_keep_stored_predictions(spark, warehouse):
     assert len(new) == 16 and {r.model_version for r in new} == {2}
     kept = warehouse.read("predictions").filter("scored_at < '2025-02-02'")
     assert sorted(map(tuple, kept.collect()), key=str) == before
+
+
+def test_unreadable_quotes_leave_a_failed_row_for_each_entity(spark, warehouse):
+    broken = warehouse.read("quotes").withColumn("value", F.raise_error(F.lit("feed is broken")).cast("double"))
+    with pytest.raises(Exception, match="feed is broken"):
+        loading.load_entities(warehouse, broken, "run-1", "2025-02-01 00:00:00")
+    runs = warehouse.read("ingestion_runs").orderBy("run_id").collect()
+    assert [(r.run_id, r.status, r.rows_inserted) for r in runs] == [("run-1/ENT-A", "failed", 0), ("run-1/ENT-B", "failed", 0)]
+    unnamed = broken.withColumn("entity", F.raise_error(F.lit("no entities either")).cast("string"))
+    with pytest.raises(Exception):
+        loading.load_entities(warehouse, unnamed, "run-2", "2025-02-01 00:00:00")
+    assert warehouse.read("ingestion_runs").filter("run_id = 'run-2' and error_message is not null").count() == 1
+    assert loading.load_entities(warehouse, warehouse.read("quotes"), "run-1", "2025-02-01 00:00:00").count() == 2

@@ -74,3 +74,23 @@ def test_readiness_names_what_is_missing(spark, scratch):
     rows = model_review.readiness(known, wh.read("observations"), mart, models).collect()
     assert {r.entity: r.status for r in rows} == {"ENT-A": "ready", "ENT-B": "unusable model", "ENT-Z": "no history"}
     assert {r.entity for r in modeling.decode(mart, models).select("entity").distinct().collect()} == {"ENT-A"}
+
+
+def test_retraining_accounts_for_every_entity(spark, scratch):
+    made_up_tables(spark, os.path.join(scratch, "tables"))
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), inputs=os.path.join(scratch, "tables"))
+    observations = wh.read("observations")
+    # Made up: ENT-C has the first 253 days of ENT-A, so one row of features, and ENT-D fewer.
+    days = [r.date for r in observations.select("date").distinct().orderBy("date").collect()]
+    for entity, n in (("ENT-C", 253), ("ENT-D", 100)):
+        wh.append("observations", observations.filter("entity = 'ENT-A'").filter(F.col("date") < F.lit(days[n])).withColumn("entity", F.lit(entity)))
+    wh.replace("entities", spark.createDataFrame([tuple("ENT-Z" if f.name == "entity" else None for f in ENTITIES)], ENTITIES))
+    rows = {r.entity: r for r in model_review.retrain_outcomes(spark, "", wh, "2025-01-01 00:00:00", **FIT).collect()}
+    assert {e: (r.n_mart_rows, r.status, r.version) for e, r in rows.items()} == {
+        "ENT-A": (78, "registered", 1), "ENT-B": (78, "registered", 1), "ENT-C": (1, "not fitted", None),
+        "ENT-D": (0, "no features", None), "ENT-Z": (0, "no features", None)}
+    assert "1 rows" in rows["ENT-C"].reason and rows["ENT-A"].reason is rows["ENT-D"].reason is None
+    wh.replace("observations", wh.read("observations").filter("entity = 'ENT-C'"))
+    with pytest.raises(RuntimeError, match="no entity could be fitted"):
+        modeling.train(wh, "2025-01-02 00:00:00", **FIT)
+    assert wh.read("regime_models").count() == 2

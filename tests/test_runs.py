@@ -41,7 +41,8 @@ def test_unfinished_manifests_are_ignored_and_versions_written_once(spark, scrat
 
 def test_doubles_as_plain_text(spark):
     cases = {1.2345678901234567e-05: "0.000012345678901234568", 1.5e-22: "0." + "0" * 21 + "15", 1e20: "1" + "0" * 20 + ".0",
-             -1.25e7: "-12500000.0", 123456789.125: "123456789.125", -0.35: "-0.35", 13.0: "13.0", 1e-4: "0.0001"}
+             2e23: "2" + "0" * 23 + ".0", 2.0**-44: "0.00000000000005684341886080802", 9007199254740993.0: "9007199254740992.0",
+             1 / 3: "0.3333333333333333", -1.25e7: "-12500000.0", 123456789.125: "123456789.125", -0.35: "-0.35", 13.0: "13.0", 1e-4: "0.0001"}
     df = spark.createDataFrame([(v,) for v in cases], "v double").select("v", double_text("v").alias("text"))
     for row in df.collect():
         assert float(row.text) == row.v and (row.text == cases[row.v] or row.v == 1.2345678901234567e-05)

@@ -95,6 +95,11 @@ def double_text(c: ColumnOrName) -> Column:
     the magnitude. Other values keep Spark's text (``13.0``, ``-0.35``).
     """
     text = _col(c).cast("string")
+    # Java writes a few doubles with more digits than they need: try fewer, then read them back.
+    for digits in (16, 15):
+        shorter = F.format_string(f"%.{digits - 1}E", _col(c))
+        shorter = F.regexp_replace(F.regexp_replace(F.regexp_replace(shorter, r"0+E", "E"), r"\.E", ".0E"), r"E\+?(-?)0*(\d)", "E$1$2")
+        text = F.when((F.length(_col(c).cast("string")) > 16) & (shorter.try_cast("double") == _col(c)), shorter).otherwise(text)
     part = lambda n: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", n)
     digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
     power = F.coalesce(part(4).try_cast("int"), F.lit(0))

@@ -38,6 +38,22 @@ def scoring_readiness(spark: SparkSession, root: str) -> DataFrame:
                      source(spark, root, "regime_models"))
 
 
+def retrain_outcomes(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None,
+                     run_at: str = DEFAULT_RUN_AT, **fit_options) -> DataFrame:
+    """Retrains all entities and accounts for each known one: registered, or why not.
+
+    Entities that get no new model keep their older ones. Ends with an error if there are features but
+    no entity could be fitted.
+    """
+    wh = warehouse_for(spark, root, warehouse)
+    modeling.train(wh, run_at, **fit_options)
+    known = wh.read("entities").select("entity").union(wh.read("observations").select("entity")).distinct()
+    status = (F.when(F.col("n_mart_rows").isNull(), "no features").when(F.col("version").isNull(), "not fitted")
+              .otherwise("registered"))
+    return known.join(wh.read("training_outcomes"), "entity", "left").select(
+        "entity", F.coalesce("n_mart_rows", F.lit(0)).alias("n_mart_rows"), status.alias("status"), "version", "reason")
+
+
 def quarterly_retrain_preview(spark: SparkSession, root: str, warehouse: str | Warehouse | None = None,
                               quarter_start: str = "2026-10-01", **fit_options) -> DataFrame:
     """How many days before ``quarter_start`` get another label from models fitted on all

@@ -246,12 +246,14 @@ def regime_agreement(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _fit_candidate(pdf: pd.DataFrame, seeds, max_iter: int, tol: float, bic_mode: str) -> pd.DataFrame:
-    """The best of the restarts ``seeds`` for one entity and state count."""
+    """The best of the restarts ``seeds`` for one entity and state count; no row if all fail."""
     if pdf.empty:
         return pd.DataFrame(columns=CANDIDATE_COLUMNS)
     ordered, X = _sequence(pdf)
     n, d = X.shape
     k = int(ordered["n_components"].iloc[0])
+    if n < k or not np.isfinite(X).all():
+        return pd.DataFrame(columns=CANDIDATE_COLUMNS)
     seeds = list(seeds)
     res = hmm.fit(X, k, seeds, max_iter, tol)
     b = hmm.best_restart(res)
@@ -339,7 +341,8 @@ def fit_models(mart: DataFrame, warehouse: Warehouse, ks=(2, 3), n_restarts: int
     """Per entity with mart rows: fit k-state models for each k in ``ks`` from
     ``n_restarts`` seeds (0, 1, ...), keep the best log-likelihood per k (lowest seed
     on ties, failed restarts skipped), choose the k with the lowest BIC rounded to 2
-    places (smaller k on ties), and refit it with seeds up to ``final_restarts``.
+    places (smaller k on ties), and refit it with seeds up to ``final_restarts``. An entity
+    for which every restart fails with some k has no row.
 
     Two grouped stages. The first runs one task per entity and state count; its fits
     table is stored in the warehouse (``model_candidates``), and the choice of k is a
@@ -351,7 +354,10 @@ def fit_models(mart: DataFrame, warehouse: Warehouse, ks=(2, 3), n_restarts: int
     scalers = scaler_arrays(mart)
     inputs = md.scale_features(mart, scalers).select("entity", "date", "features")
     candidates = selection_fits(inputs, warehouse, ks, n_restarts, max_iter, tol, bic_mode)
-    choice = candidates.groupBy("entity").agg(
+    counts = F.array(*[F.lit(int(k)) for k in ks])
+    fitted = warehouse.replace("fitted_state_counts", candidates.groupBy("entity").agg(
+        F.array_except(counts, F.collect_set("n_components")).alias("failed")))
+    choice = candidates.join(fitted.filter(F.size("failed") == 0), "entity", "left_semi").groupBy("entity").agg(
         F.min_by("n_components", F.struct(F.round("bic", 2), "n_components")).alias("chosen"),
         *[F.max(F.when(F.col("n_components") == k, F.col("bic"))).alias(f"bic_{k}") for k in (2, 3)])
     best = candidates.join(choice, "entity").filter(F.col("n_components") == F.col("chosen")).drop("chosen", "bic")
@@ -391,11 +397,29 @@ def registry_rows(fits: DataFrame, run_at: str) -> DataFrame:
                              F.col("train_end"), F.col("n_obs"), F.col("converged")).alias("metadata"))
 
 
+def training_outcomes(mart: DataFrame, fitted: DataFrame, registered: DataFrame) -> DataFrame:
+    """One row per entity with mart rows: ``n_mart_rows``, the ``version`` registered and, if there is none,
+    the ``reason``. ``fitted`` has each entity's ``failed`` state counts."""
+    rows = mart.groupBy("entity").agg(F.count(F.lit(1)).alias("n_mart_rows"))
+    outcome = rows.join(fitted, "entity", "left").join(registered.select("entity", "version"), "entity", "left")
+    counts = F.coalesce(F.array_join("failed", " or "), F.lit("any number of"))
+    reason = F.concat(F.lit("no restart with "), counts, F.lit(" states gave a finite log-likelihood on "),
+                      F.col("n_mart_rows").cast("string"), F.lit(" rows"))
+    return outcome.select("entity", "n_mart_rows", "version", F.when(F.col("version").isNull(), reason).alias("reason"))
+
+
 def train(warehouse: Warehouse, run_at: str, **fit_options) -> DataFrame:
-    """Retrain every entity on the stored mart, label and register the new models."""
+    """Retrain every entity on the stored mart, label and register the new models.
+
+    Table ``training_outcomes`` says for every entity of the mart whether it was fitted and, if not,
+    why. If none was, nothing is registered and the job ends with an error.
+    """
     mart = current_mart(warehouse)
     fits = warehouse.append("model_fits", fit_models(mart, warehouse, **fit_options))
     registered = register(warehouse, registry_rows(fits, run_at))
+    outcomes = warehouse.replace("training_outcomes", training_outcomes(mart, warehouse.read("fitted_state_counts"), registered))
+    if registered.isEmpty() and not outcomes.isEmpty():
+        raise RuntimeError(f"no entity could be fitted; the first: {outcomes.orderBy('entity').first().reason}")
     labelled = md.with_state_labels(registered).select("entity", "model_name", "version", "labels")
     return labelled.join(fits, "entity").select(
         "entity", "model_name", "version", "n_components", "n_obs", "train_start", "train_end", "loglik",

@@ -42,6 +42,10 @@ QUOTES = _struct(
     ("value", _D), ("source", _S), ("ingested_at", _TS),
 )
 
+CORRECTIONS = _struct(
+    ("correction_id", _L), ("entity", _S), ("series_name", _S), ("date", _DT), ("value", _D), ("published_at", _TS),
+)
+
 INGESTION_RUNS = _struct(
     ("run_id", _S), ("run_at", _TS), ("series_pulled", _I), ("rows_inserted", _I),
     ("min_date", _DT), ("max_date", _DT), ("status", _S), ("error_message", _S),
@@ -97,6 +101,7 @@ TABLES: dict[str, T.StructType] = {
     "ratings": RATINGS,
     "observations": OBSERVATIONS,
     "quotes": QUOTES,
+    "corrections": CORRECTIONS,
     "ingestion_runs": INGESTION_RUNS,
     "regime_models": REGIME_MODELS,
     "predictions": PREDICTIONS,
