@@ -20,15 +20,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def fold(parts: int, number: int) -> Column:
-    """True for the documents of one fold: which fold depends on the id alone."""
-    return F.crc32(F.col("doc_id").cast("string")) % parts == number
+    """True for the documents of one fold: which fold depends on the id alone. Those without an id are in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == number, F.lit(False))
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document, learnt from labelled documents outside the first of five folds."""
     docs, labels = read(spark, tables, "documents"), read(spark, tables, "labels")
     labels = labels.select("doc_id", F.col("toxic").alias("label")).filter(~fold(5, 0))
-    scorer = toxicity.fit_scorer(docs.select("doc_id", "text").join(labels, "doc_id"))
+    scorer = toxicity.fit_scorer(toxicity.labelled_texts(docs, labels))
     return toxicity.score(docs, scorer).select("doc_id", fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

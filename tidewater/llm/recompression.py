@@ -7,7 +7,8 @@ what it stands for, so every task gives equal runs and pairs the same name witho
 
 What a passage turns into depends on its surroundings at its two ends only. Inside, where no
 neighbour from outside can join in, its symbols are those of any equal passage. The name of
-a passage is made of these inner symbols in the last round that leaves any.
+a passage is the widest of these inner symbols in the last round that leaves any. So a name that
+stands in one place only shows that the passages around it are repeated nowhere.
 """
 
 from __future__ import annotations
@@ -54,23 +55,43 @@ def compress(symbols: np.ndarray, text: np.ndarray, turn: int) -> tuple[np.ndarr
     return pairs[~joins], text[~joins], np.cumsum(begins) - 1, np.cumsum(~joins) - 1, right
 
 
+def _largest(scores: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The largest score in each range ``low <= place < high``; no range is empty."""
+    level = np.frexp((high - low).astype(float))[1] - 1
+    found, table = np.zeros(len(low), np.uint64), scores
+    for k in range(int(level.max(initial=-1)) + 1):
+        # Here table[i] is the largest of the 2**k scores from i on.
+        at = np.flatnonzero(level == k)
+        found[at] = np.maximum(table[low[at]], table[high[at] - (1 << k)])
+        table = np.maximum(table[: -(1 << k)], table[1 << k :])
+    return found
+
+
 def passage_names(symbols: np.ndarray, text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A name for each passage of ``length`` symbols beginning at ``starts``.
+    """A name for each passage of ``length`` symbols beginning at ``starts``: its widest inner symbol.
 
-    ``text`` is the text of each symbol; no passage may run into another text.
+    ``text`` is the text of each symbol; no passage may run into another text. Neighbouring passages
+    mostly share their name, so a text has far fewer names than passages.
     """
     low, high, open_ = starts.copy(), starts + length, np.arange(len(starts))
-    names = np.zeros(len(starts), np.uint64)
+    names, width = np.zeros(len(starts), np.uint64), np.ones(len(symbols), np.int64)
     for turn in range(ROUNDS):
-        names[open_] = RangeHashes(symbols)(low, high)
-        if turn == ROUNDS - 1 or not len(open_):
+        # How many words a symbol stands for comes first, then its hash.
+        scores = np.minimum(width, 63).astype(np.uint64) << np.uint64(58) | mixed(symbols) >> np.uint64(6)
+        if turn == ROUNDS - 1:
+            names[open_] = _largest(scores, low, high)
             break
         symbols, text, run_of, pair_of, right = compress(symbols, text, turn)
+        width = np.bincount(pair_of[run_of], width, len(symbols)).astype(np.int64)
         # The runs at both ends may go on outside; what is then first or last may pair up.
-        low, high = run_of[low] + 1, run_of[high - 1]
-        inside = low < high
-        low, high, open_ = low[inside], high[inside], open_[inside]
-        low, high = low + right[low], high - ~right[high - 1]
-        inside = low < high
-        low, high, open_ = pair_of[low[inside]], pair_of[high[inside] - 1] + 1, open_[inside]
+        inner_low, inner_high = run_of[low] + 1, run_of[high - 1]
+        inside = inner_low < inner_high
+        inner_low[inside] += right[inner_low[inside]]
+        inner_high[inside] -= ~right[inner_high[inside] - 1]
+        inside &= inner_low < inner_high
+        last = ~inside  # this round is the last one that leaves anything of them
+        names[open_[last]] = _largest(scores, low[last], high[last])
+        low, high, open_ = pair_of[inner_low[inside]], pair_of[inner_high[inside] - 1] + 1, open_[inside]
+        if not len(open_):
+            break
     return names

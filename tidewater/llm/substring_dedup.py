@@ -5,35 +5,37 @@ stays, by document id and then by place; words covered by any later one go. Rows
 and text are one document that is stored repeatedly: none is a repeat of the other, and all
 keep the same words. Documents without an id come after all others.
 
-Every task names the passages of its documents by recompression, so equal passages meet in
-one group wherever they come from, and a group checks them by a hash of their words. Of
-passages that repeat within a task only the first is sent: a text with many copies sends no
-more than one passage per task to any group.
+Recompression gives equal passages equal high-level symbols in any context. The corpus is stored once
+in segments. Each segment first tells its distinct symbols, about one for five words; only
+passages around a symbol that another segment has too are then sent, as a hash of their words, to be
+verified and put in order. Of passages that repeat within a segment only the first is sent, so a
+text with many copies sends no more than one passage per segment to any group.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress as pick
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidewater.llm.common import free_name
+from tidewater.llm.common import free_name, stored
 from tidewater.llm.recompression import RangeHashes, passage_names
-from tidewater.llm.words import pieces, split_words, word_hashes
+from tidewater.llm.words import mixed, pieces, split_words, word_hashes
 
 PASSAGE_WORDS = 20
 PASSAGES_PER_GROUP = 2_000_000
+SEGMENT_BYTES = 4 << 20
 # Small corpora too are spread over this many groups, so that any cluster is busy.
 LEAST_GROUPS = 64
-_SENT = "part int, keys binary, gaps binary, ids array<long>, marks array<int>, firsts array<int>, counts array<int>"
-
-
 def _to_planes(numbers: np.ndarray) -> bytes:
     """Small numbers as all lowest bytes, then all second bytes, and so on: easy to compress."""
     return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
@@ -43,13 +45,6 @@ def _from_planes(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
-def _later_passages(ids: np.ndarray, marks: np.ndarray, first: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The documents of the given word positions, with the first word and the passages of each."""
-    doc = np.searchsorted(first, start, "right") - 1
-    some, count = np.unique(doc, return_counts=True)
-    return ids[some], marks[some], first[some].astype(np.int32), count.astype(np.int32)
-
-
 def _identity() -> Column:
     """What tells documents apart: the id with a mark of the text, or without an id the text's hash and -1."""
     text = F.xxhash64("text")
@@ -64,42 +59,119 @@ def _in_order(ids: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order, np.append(np.ones(min(len(ids), 1), bool), (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1]))
 
 
-def repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
-    """``document`` (its :func:`_identity`) and ``starts``: the words at which passages begin that also begin earlier.
+class Passages(NamedTuple):
+    """The distinct documents of a segment, in order, and their passages."""
+
+    rows: np.ndarray  # the document of each row
+    ids: np.ndarray
+    marks: np.ndarray
+    first: np.ndarray  # word at which each document begins, and one more
+    symbols: np.ndarray  # of the words
+    starts: np.ndarray  # word at which each passage begins
+    keys: np.ndarray  # hash of its words
+    again: np.ndarray  # whether an equal one comes before it here
+
+    def names(self, length: int) -> np.ndarray:
+        text = np.repeat(np.arange(len(self.ids)), np.diff(self.first))
+        return passage_names(self.symbols, text, self.starts, length)
+
+
+def _passages(batch: pa.RecordBatch, length: int) -> Passages:
+    """``batch`` as stored by :func:`_segments`: its first columns are the id and mark of each document."""
+    ids, marks = np.asarray(batch[0]), np.asarray(batch[1])
+    order, new = _in_order(ids, marks)
+    rows = np.empty(len(ids), np.int64)
+    rows[order] = np.cumsum(new) - 1
+    words = split_words(batch["text"].take(pa.array(order[new])), lower=False)
+    n_words = np.diff(words.first)
+    end = np.repeat(words.first[1:], n_words)
+    starts = np.flatnonzero(np.arange(len(end)) + length <= end)
+    symbols = word_hashes(words)
+    keys = RangeHashes(symbols)(starts, starts + length)
+    again = np.ones(len(keys), bool)
+    again[np.unique(keys, return_index=True)[1]] = False
+    return Passages(rows, ids[order[new]], marks[order[new]], words.first, symbols, starts, keys, again)
+
+
+def _segments(docs: DataFrame) -> DataFrame:
+    """``segment`` and ``docs``: compressed batches of documents with their identity, stored."""
+    identity = [F.col("_identity.id").alias(free_name(docs, "id")), F.col("_identity.mark").alias(free_name(docs, "mark"))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, piece in enumerate(pieces(batches, "text", SEGMENT_BYTES)):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, piece.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(piece)
+            segment = TaskContext.get().partitionId() << 32 | number
+            yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([sink.getvalue().to_pybytes()])], ["segment", "docs"])
+
+    rows = docs.withColumn("_identity", _identity()).select(*identity, *[F.col(f"`{c}`") for c in docs.columns])
+    return stored(rows.mapInArrow(run, "segment long, docs binary"), "passage-segments")
+
+
+def _opened(blob: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(blob.as_buffer()).read_next_batch()
+
+
+def _by_part(numbers: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
+    """Each part with the places of its numbers."""
+    part = (mixed(numbers) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order])) + 1
+    return [(int(part[at[0]]), at) for at in np.split(order, cuts)] if len(order) else []
+
+
+def _answered(segments: DataFrame, answers: DataFrame) -> DataFrame:
+    """``segments`` with the ``found`` of all their ``answers``, null without any."""
+    return segments.join(answers.groupBy("segment").agg(F.collect_list("found").alias("found")), "segment", "left")
+
 
-    A document has one row or none. Words are runs of anything but ASCII white space.
+def shared_names(segments: DataFrame, length: int, parts: int) -> DataFrame:
+    """``segment`` and ``found``: which of its passages' names other segments have too."""
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for segment, blob in zip(batch["segment"].to_pylist(), batch["docs"]):
+                names = np.unique(_passages(_opened(blob), length).names(length))
+                rows = _by_part(names, parts)
+                yield pa.RecordBatch.from_pydict({
+                    "segment": pa.array([segment] * len(rows), pa.int64()), "part": pa.array([part for part, _ in rows], pa.int32()),
+                    "names": pa.array([names[at].tobytes() for _, at in rows], pa.binary())})
+
+    def meet(group: pd.DataFrame) -> pd.DataFrame:
+        told = [np.frombuffer(raw, np.uint64) for raw in group.names]
+        names, code, count = np.unique(np.concatenate(told), return_inverse=True, return_counts=True)
+        shared = np.split(count[code] > 1, np.cumsum([len(n) for n in told])[:-1])
+        answers = pd.DataFrame({"segment": group.segment, "found": [n[s].tobytes() for n, s in zip(told, shared)]})
+        return answers[answers.found.str.len() > 0]
+
+    told = segments.mapInArrow(tell, "segment long, part int, names binary")
+    return told.groupBy("part").applyInPandas(meet, "segment long, found binary")
+
+
+def later_passages(segments: DataFrame, length: int, parts: int) -> DataFrame:
+    """``segment`` and ``found``: the words at which passages begin that also begin earlier in another segment.
+
+    Of equal passages in a segment only the first counts here.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(LEAST_GROUPS, int(size / 6 / PASSAGES_PER_GROUP) + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, piece in enumerate(pieces(batches, "text", 2 << 20)):
-            # In order of documents, each once, so that the first of equal passages here is the earliest.
-            order, new = _in_order(np.asarray(piece["id"]), np.asarray(piece["mark"]))
-            piece = piece.take(pa.array(order[new]))
-            ids, marks = np.asarray(piece["id"]), np.asarray(piece["mark"])
-            words = split_words(piece["text"], lower=False)
-            n_words = np.diff(words.first)
-            text = np.repeat(np.arange(len(ids)), n_words)
-            starts = np.flatnonzero(np.arange(len(text)) + length <= words.first[text + 1]) if len(text) else np.zeros(0, int)
-            symbols = word_hashes(words)
-            keys = RangeHashes(symbols)(starts, starts + length)
-            _, first = np.unique(keys, return_index=True)
-            again = np.ones(len(keys), bool)
-            again[first] = False
-            part = (passage_names(symbols, text, starts, length) % np.uint64(parts)).astype(np.int64)
-            part[again] = parts  # known to be later ones, whatever other tasks find
-            order = np.argsort(part, kind="stable")
-            rows = []
-            for found in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
-                own, at = int(part[found[0]]), starts[found]
-                rows.append({"part": own if own < parts else turn % parts, "keys": keys[found].tobytes() if own < parts else None,
-                             "gaps": _to_planes(np.diff(at, prepend=0)),
-                             **dict(zip(("ids", "marks", "firsts", "counts"), _later_passages(ids, marks, words.first, at)))})
-            if rows:
-                yield pa.RecordBatch.from_pydict({k: pa.array([r[k] for r in rows], t) for k, t in (
-                    ("part", pa.int32()), ("keys", pa.binary()), ("gaps", pa.binary()), ("ids", pa.list_(pa.int64())),
-                    ("marks", pa.list_(pa.int32())), ("firsts", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32())))})
+        for batch in batches:
+            for segment, blob, found in zip(batch["segment"].to_pylist(), batch["docs"], batch["found"].to_pylist()):
+                own = _passages(_opened(blob), length)
+                shared = np.frombuffer(b"".join(found), np.uint64)
+                sent = np.flatnonzero(~own.again & np.isin(own.names(length), shared))
+                rows = []
+                for part, at in _by_part(own.keys[sent], parts):
+                    start = own.starts[sent[at]]
+                    doc = np.searchsorted(own.first, start, "right") - 1
+                    some, count = np.unique(doc, return_counts=True)
+                    rows.append((part, own.keys[sent[at]].tobytes(), _to_planes(np.diff(start, prepend=0)),
+                                 own.ids[some], own.marks[some], own.first[some], count))
+                kinds = (pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 3)
+                columns = [pa.array(list(c), t) for c, t in zip(zip(*rows), kinds)] if rows else [pa.array([], t) for t in kinds]
+                yield pa.RecordBatch.from_arrays([pa.array([segment] * len(rows), pa.int64()), *columns],
+                                                 ["segment", "part", "keys", "gaps", "ids", "marks", "firsts", "counts"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         counts = np.concatenate(group.counts.to_list())
@@ -107,37 +179,43 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame
         ranked, new = _in_order(ids, marks)
         rank = np.empty(len(ids), np.int32)
         rank[ranked] = np.cumsum(new) - 1
-        ids, marks = ids[ranked[new]], marks[ranked[new]]
         doc = np.repeat(rank, counts)
-        start = np.concatenate([np.cumsum(_from_planes(g)) for g in group.gaps]) - np.repeat(np.concatenate(group.firsts.to_list()), counts)
-        sent = group["keys"].notna().to_numpy()
-        known = np.repeat(~sent, [c.sum() for c in group.counts])
-        keys = np.frombuffer(b"".join(group["keys"][sent]), np.uint64)
-        at = np.flatnonzero(~known)
-        order = np.argsort(keys)
-        equal = keys[order][1:] == keys[order][:-1]
-        shared = order[(np.append(equal, False) | np.append(False, equal))[: len(order)]]
-        shared = shared[np.lexsort((start[at[shared]], doc[at[shared]], keys[shared]))]
+        place = np.concatenate([np.cumsum(_from_planes(g)) for g in group.gaps])
+        start = place - np.repeat(np.concatenate(group.firsts.to_list()), counts)
+        keys = np.frombuffer(b"".join(group["keys"]), np.uint64)
+        row = np.repeat(np.arange(len(group)), group["keys"].str.len() // 8)
+        order = np.lexsort((start, doc, keys))
         # The earliest place of each passage; a document that is stored repeatedly has it several times.
-        run = np.append(True, keys[shared][1:] != keys[shared][:-1])[: len(shared)]
-        earliest = at[shared[run]][np.cumsum(run) - 1]
-        later = (doc[at[shared]] != doc[earliest]) | (start[at[shared]] != start[earliest])
-        found = np.concatenate([np.flatnonzero(known), at[shared[later]]])
-        found = found[np.lexsort((start[found], doc[found]))]
-        some, first = np.unique(doc[found], return_index=True)
-        starts = np.split(start[found].astype(np.int32), first[1:]) if len(some) else []
-        return pd.DataFrame({"id": ids[some], "mark": marks[some], "starts": pd.Series(starts, dtype=object)})
+        run = np.append(True, keys[order][1:] != keys[order][:-1])
+        earliest = order[run][np.cumsum(run) - 1]
+        later = np.sort(order[(doc[order] != doc[earliest]) | (start[order] != start[earliest])])
+        some, first = np.unique(row[later], return_index=True)
+        found = [x.astype("<i4").tobytes() for x in np.split(place[later], first[1:])] if len(some) else []
+        return pd.DataFrame({"segment": group.segment.to_numpy()[some], "found": pd.Series(found, dtype=object)})
 
-    sent = docs.select(_identity().alias("document"), "text").select("document.*", "text").mapInArrow(send, _SENT)
-    found = sent.groupBy("part").applyInPandas(compare, "id long, mark int, starts array<int>")
-    return found.groupBy(F.struct("id", "mark").alias("document")).agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    asked = _answered(segments, shared_names(segments, length, parts)).filter("found is not null")
+    sent = asked.mapInArrow(send, "segment long, part int, keys binary, gaps binary, ids array<long>, marks array<int>, "
+                                  "firsts array<int>, counts array<int>")
+    return sent.groupBy("part").applyInPandas(compare, "segment long, found binary")
 
 
-def _kept(n_words: int, starts: np.ndarray, length: int) -> np.ndarray:
-    change = np.zeros(n_words + 1, np.int32)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + length, -1)
-    return np.cumsum(change[:-1]) == 0
+def _map_kept(docs: DataFrame, length: int, use: Callable[[pa.RecordBatch, list[np.ndarray]], pa.RecordBatch], schema: StructType | str) -> DataFrame:
+    """Applies ``use`` to batches of ``docs`` and, for each text, which of its words stay."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(LEAST_GROUPS, int(size / 6 / PASSAGES_PER_GROUP) + 1)
+    segments = _segments(docs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for blob, found in zip(batch["docs"], batch["found"].to_pylist()):
+                rows = _opened(blob)
+                own = _passages(rows, length)
+                gone = np.concatenate([own.starts[own.again], np.frombuffer(b"".join(found or []), "<i4")])
+                change = np.bincount(gone, minlength=own.first[-1] + 1) - np.bincount(gone + length, minlength=own.first[-1] + 1)
+                kept = np.split(np.cumsum(change[:-1]) == 0, own.first[1:-1])
+                yield use(rows.select(range(2, rows.num_columns)), [kept[i] for i in own.rows])
+
+    return _answered(segments, later_passages(segments, length, parts)).select("docs", "found").mapInArrow(run, schema)
 
 
 def repeat_digests(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
@@ -146,20 +224,14 @@ def repeat_digests(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     Null and empty texts have no words and the digest of nothing.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", 4 << 20):
-            rows = []
-            for text, starts in zip(piece["text"].cast(pa.binary()).to_pylist(), piece["starts"]):
-                words, removed = (text or b"").split(), 0
-                n = len(words)
-                if starts.is_valid:
-                    keep = _kept(n, np.asarray(starts.values), length)
-                    words, removed = pick(words, keep.tolist()), n - int(keep.sum())
-                rows.append((n, removed, hashlib.sha256(b" ".join(words)).hexdigest()))
-            yield pa.RecordBatch.from_arrays([piece["doc_id"], *map(pa.array, zip(*rows))], ["doc_id", "n_words", "n_removed", "kept_sha256"])
+    def digest(rows: pa.RecordBatch, kept: list[np.ndarray]) -> pa.RecordBatch:
+        texts = rows["text"].cast(pa.binary()).to_pylist()
+        sums = [hashlib.sha256(b" ".join(pick((text or b"").split(), keep.tolist()))).hexdigest() for text, keep in zip(texts, kept)]
+        return pa.RecordBatch.from_arrays([
+            rows["doc_id"], pa.array([len(k) for k in kept], pa.int64()), pa.array([int(len(k) - k.sum()) for k in kept], pa.int64()),
+            pa.array(sums, pa.string())], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    joined = docs.select("doc_id", "text", _identity().alias("document")).join(repeated_passages(docs, length), "document", "left")
-    return joined.select("doc_id", "text", "starts").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return _map_kept(docs.select("doc_id", "text"), length, digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
 def remove_repeats(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
@@ -169,23 +241,18 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     those without words from the start stay. Other columns are unchanged.
     """
 
-    extra, document = free_name(docs, "starts"), free_name(docs, "document")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", 4 << 20):
-            texts, stays = piece["text"].to_pylist(), np.ones(piece.num_rows, bool)
-            for row in np.flatnonzero(np.asarray(piece[extra].is_valid())).tolist():
-                words = split_words(piece["text"].slice(row, 1), lower=False)
-                keep = _kept(len(words.starts), np.asarray(piece[extra][row].values), length)
-                stays[row] = keep.any()
-                # A word takes the white space after it along.
-                size = np.diff(np.append(words.starts, len(words.data)))
-                inside = np.append(np.ones(words.starts[0], bool), np.repeat(keep, size))
-                texts[row] = words.data[inside].tobytes().decode()
-            columns = [pa.array(texts, c.type) if name == "text" else c for name, c in zip(piece.schema.names, piece.columns) if name != extra]
-            yield pa.RecordBatch.from_arrays(columns, docs_names).filter(pa.array(stays))
-
-    docs_names = docs.columns
-    repeats = repeated_passages(docs, length).withColumnsRenamed({"starts": extra, "document": document})
-    joined = docs.withColumn(document, _identity()).join(repeats, document, "left").select(*docs_names, extra)
-    return joined.mapInArrow(cut, docs.schema)
+    def cut(rows: pa.RecordBatch, kept: list[np.ndarray]) -> pa.RecordBatch:
+        texts, stays = rows["text"].to_pylist(), np.ones(rows.num_rows, bool)
+        for row, keep in enumerate(kept):
+            if keep.all():
+                continue
+            words = split_words(rows["text"].slice(row, 1), lower=False)
+            stays[row] = keep.any()
+            # A word takes the white space after it along.
+            size = np.diff(np.append(words.starts, len(words.data)))
+            inside = np.append(np.ones(words.starts[0], bool), np.repeat(keep, size))
+            texts[row] = words.data[inside].tobytes().decode()
+        columns = [pa.array(texts, c.type) if name == "text" else c for name, c in zip(rows.schema.names, rows.columns)]
+        return pa.RecordBatch.from_arrays(columns, rows.schema.names).filter(pa.array(stays))
+
+    return _map_kept(docs, length, cut, docs.schema)

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.common import stored
 from tidewater.llm.ngrams import ngrams
 from tidewater.llm.words import pieces
 
@@ -73,6 +74,17 @@ def log_ratios(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int)
     return rate, np.abs(rate) / np.maximum(error, 1e-9)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """``text`` and ``label`` of at most ``max_rows`` labelled documents, stored.
+
+    Labels (``doc_id``, ``label`` 0 or 1) are drawn before they meet the texts, by a hash of the id, so only the
+    drawn ones travel. Labels without an id or a document find no text.
+    """
+    drawn = labels.filter("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label"))
+    drawn = stored(drawn.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows), "drawn-labels")
+    return stored(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label"), "labelled-texts")
+
+
 def fit_scorer(labelled: DataFrame, max_rows: int = 20_000, kept_ngrams: int = 4096) -> Scorer:
     """Learns from ``text`` and ``label`` (1 toxic, 0 not; other rows are left out).
 
