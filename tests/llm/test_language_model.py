@@ -87,3 +87,12 @@ def test_letters_after_any_context_add_up_to_one():
         whole = pitman_yor.log_probabilities(levels, np.frombuffer(b"".join(tries), np.uint8), np.full(256, len(context) + 1))
         before = pitman_yor.log_probabilities(levels, np.frombuffer(context, np.uint8), np.array([len(context)]))[0] if context else 0
         assert (10 ** whole).sum() == pytest.approx(10 ** before)
+
+
+def test_scores_do_not_depend_on_partitions_and_ids_may_be_missing(spark, documents):
+    pick = random.Random(6)
+    texts = [" ".join(f"w{int(pick.paretovariate(0.5)) % 900}" for _ in range(pick.randrange(60))) for _ in range(80)]
+    docs = documents([(None if i % 9 == 0 else i, t) for i, t in enumerate(texts)] + [(5, texts[5])])
+    one, many = (sorted((r.doc_id or -1, r.n_tokens, r.held_out, round(r.score, 6)) for r in score_documents(
+        docs.repartition(n), F.col("doc_id") % 4 == 0).collect()) for n in (1, 7))
+    assert one == many and len(one) == 81 and not any(held for i, _, held, _ in one if i == -1)

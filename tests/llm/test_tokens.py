@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tidewater.llm import simple8b
-from tidewater.llm.bpe import decode_documents, encode_documents, token_digests
+from tidewater.llm.bpe import decode_documents, encode_documents, token_digests, vocabulary
 from tidewater.llm.token_files import read_token_files, write_token_files
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,6 +45,30 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(spark, documents, texts):
         assert r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()
 
 
+def test_long_words_and_many_odd_ones_equal_tiktoken():
+    import base64
+    import time
+
+    import tiktoken
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pick = random.Random(9)
+    words = ["".join(pick.choices(letters, k=pick.randrange(2, 90))) for letters in
+             ("th", "the", "ing", "aeiou", "estr", "abcdefghijklmnopqrstuvwxyz", "-=", "=-_*", "0123456789", "éèç") for _ in range(700)]
+    words += ["th" * 2000, "a" * 999 + "th" * 500, "ation" * 800, "".join(pick.choices("etaoins", k=20_000))]
+    ids, counts = vocabulary(path).merge([w.encode() for w in words])
+    for word, got in zip(words, np.split(ids, np.cumsum(counts)[:-1])):
+        # The library looks up whole words first, which merging alone need not give.
+        assert got.tolist() == library.encode_ordinary(word) or word.encode() in ranks, word
+    begun = time.monotonic()
+    ids, _ = vocabulary(path).merge([b"th" * 500_000])
+    assert b"".join(vocabulary(path).tokens[i] for i in ids.tolist()) == b"th" * 500_000
+    assert time.monotonic() - begun < 60
+
+
 def test_token_files_hold_the_library_ids_in_order(spark, documents, texts, scratch):
     from tokenizers import Tokenizer
 

@@ -86,7 +86,7 @@ class Vocabulary:
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
-        at = np.searchsorted(self.pair_keys, key)
+        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == key, self.pair_ranks[at], NO_MERGE)
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,19 +120,26 @@ class Vocabulary:
             at = at[rank[at] == r]
             if not len(at):
                 continue
-            if self.next_rank[r] > r:
-                # In a run like aaaa every other pair overlaps the one before it.
-                overlaps = np.zeros(len(at), bool)
-                overlaps[1:] = after[at[:-1]] == at[1:]
-                if overlaps.any():
-                    index = np.arange(len(at))
-                    at = at[(index - np.maximum.accumulate(np.where(overlaps, 0, index))) % 2 == 0]
-            else:
-                first = np.ones(len(at), bool)
-                first[1:] = word[at[1:]] != word[at[:-1]]
-                if not first.all():
-                    queue.push(r, at[~first])
-                at = at[first]
+            # In a run like aaaa every other pair overlaps the one before it.
+            overlaps = np.zeros(len(at), bool)
+            overlaps[1:] = after[at[:-1]] == at[1:]
+            index = np.arange(len(at))
+            taken = (index - np.maximum.accumulate(np.where(overlaps, 0, index))) % 2 == 0
+            if self.next_rank[r] < r:
+                # A merge may open one of lower rank beside it, which then comes first: in each word, stop there.
+                left = at[taken]
+                following = after[after[left]]
+                preceding = symbol[before[left]]
+                preceding[1:][following[:-1] == left[1:]] = r
+                opens = left[(self.rank_of(r, symbol[following]) < r) | (self.rank_of(preceding, np.int64(r)) < r)]
+                if len(opens):
+                    words_at, first = np.unique(word[opens], return_index=True)
+                    place = np.minimum(np.searchsorted(words_at, word[at]), len(words_at) - 1)
+                    waits = (words_at[place] == word[at]) & (at > opens[first][place])
+                    if waits.any():
+                        queue.push(r, at[waits])
+                    taken &= ~waits
+            at = at[taken]
             right = after[at]
             symbol[at] = r
             alive[right] = False

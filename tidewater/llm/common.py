@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,19 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def packed(rows: pa.RecordBatch) -> bytes:
+    """A batch as compressed bytes, to store and move documents in few large rows."""
+    sink = pa.BufferOutputStream()
+    codec = pa.Codec("zstd", compression_level=6)
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(blob: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(blob.as_buffer()).read_next_batch()
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + length)`` of every pair."""
     total = int(lengths.sum())

@@ -97,6 +97,18 @@ def fit_centroids(labelled: DataFrame, rows_per_language: int = 3000, centroids:
     return Centroids(learned.lang.tolist(), np.array(learned.centre.tolist(), np.float32), learned.floor.to_numpy() * tolerance, rarity)
 
 
+def nearest(texts: pa.Array, known: Centroids) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The language of each text, its cosine, and whether it is rejected."""
+    names = np.array([*known.languages, UNKNOWN], object)
+    cosine = np.full((len(texts), 1), -1.0)
+    if known.languages:
+        cosine = vectors(texts, known.rarity) @ known.vectors.T
+    letters = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)) & bool(known.languages)
+    best = np.where(letters, cosine.argmax(1), len(names) - 1)
+    score = np.where(letters, np.clip(cosine.max(1), 0, 1), 0.0)
+    return names[best], score.astype(float), score < np.append(known.floors, 2.0)[best]
+
+
 def identify(docs: DataFrame, model: Centroids) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (the cosine, 0 to 1) and ``rejected`` per document.
 
@@ -106,18 +118,20 @@ def identify(docs: DataFrame, model: Centroids) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        names = np.array([*known.languages, UNKNOWN], object)
         for piece in pieces(batches, "text"):
-            cosine = np.full((piece.num_rows, 1), -1.0)
-            if known.languages:
-                cosine = vectors(piece["text"], known.rarity) @ known.vectors.T
-            letters = np.asarray(pc.fill_null(pc.match_substring_regex(piece["text"], r"\p{L}"), False)) & bool(known.languages)
-            best = np.where(letters, cosine.argmax(1), len(names) - 1)
-            score = np.where(letters, np.clip(cosine.max(1), 0, 1), 0.0)
-            rejected = score < np.append(known.floors, 2.0)[best]
-            yield pa.RecordBatch.from_arrays([
-                piece["doc_id"], pa.array(names[best], pa.string()), pa.array(score.astype(float)), pa.array(rejected),
-            ], ["doc_id", "lang_pred", "score", "rejected"])
+            names, score, rejected = nearest(piece["text"], shared.value)
+            yield pa.RecordBatch.from_arrays([piece["doc_id"], pa.array(names, pa.string()), pa.array(score), pa.array(rejected)],
+                                             ["doc_id", "lang_pred", "score", "rejected"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double, rejected boolean")
+
+
+def keep_known(docs: DataFrame, model: Centroids) -> DataFrame:
+    """The documents that :func:`identify` doesn't reject, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            yield piece.filter(pa.array(~nearest(piece["text"], shared.value)[2]))
+
+    return docs.mapInArrow(run, docs.schema)

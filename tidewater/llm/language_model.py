@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm import pitman_yor
-from tidewater.llm.common import stored
+from tidewater.llm.common import packed, stored, unpacked
 from tidewater.llm.words import mixed, pieces, split_words, word_hashes
 
 BYTES_PER_GROUP = 20_000_000
@@ -84,8 +84,7 @@ def _width(groups: int) -> np.uint64:
 
 
 def _open(blob: pa.Scalar) -> Segment:
-    rows = pa.ipc.open_stream(blob.as_buffer()).read_all().combine_chunks()
-    rows = rows.to_batches()[0]
+    rows = unpacked(blob)
     words = split_words(rows["text"])
     hashes = word_hashes(words)
     n_words = np.diff(words.first)
@@ -118,20 +117,17 @@ def store_segments(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, piece in enumerate(pieces(batches, "text", 4 << 20)):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, piece.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_batch(piece)
             segment = TaskContext.get().partitionId() << 32 | number
-            yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([sink.getvalue().to_pybytes()])], ["segment", "docs"])
+            yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([packed(piece)])], ["segment", "docs"])
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     return stored(rows.mapInArrow(run, "segment long, docs binary"), "segments")
 
 
 def letter_model(segments: DataFrame) -> list[pitman_yor.Level]:
     """The model of letters, learnt from every word of the training documents.
 
-    A word counts once in each segment, as letters spell the tables of words, not their customers.
+    A word's letters count as often as the word, so it doesn't matter how the corpus is cut into segments.
 
     Only counts of short letter sequences reach the driver. Their number follows the writing
     systems in the corpus, not its length.
@@ -142,8 +138,7 @@ def letter_model(segments: DataFrame) -> list[pitman_yor.Level]:
             for blob in batch["docs"]:
                 segment = _open(blob)
                 code, grams = pd.factorize(pitman_yor.letter_grams(segment.letters, segment.letter_counts))
-                known = segment.training_counts() > 0
-                count = np.bincount(code, np.repeat(known, segment.letter_counts), len(grams)).astype(np.int64)
+                count = np.bincount(code, np.repeat(segment.training_counts(), segment.letter_counts), len(grams)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(grams[count > 0]), pa.array(count[count > 0])], ["gram", "n"])
 
     counted = segments.select("docs").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()

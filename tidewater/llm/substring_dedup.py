@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.llm.common import free_name, stored
+from tidewater.llm.common import free_name, packed, stored, unpacked
 from tidewater.llm.recompression import RangeHashes, passage_names
 from tidewater.llm.words import mixed, pieces, split_words, word_hashes
 
@@ -99,20 +99,13 @@ def _segments(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, piece in enumerate(pieces(batches, "text", SEGMENT_BYTES)):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, piece.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_batch(piece)
             segment = TaskContext.get().partitionId() << 32 | number
-            yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([sink.getvalue().to_pybytes()])], ["segment", "docs"])
+            yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([packed(piece)])], ["segment", "docs"])
 
     rows = docs.withColumn("_identity", _identity()).select(*identity, *[F.col(f"`{c}`") for c in docs.columns])
     return stored(rows.mapInArrow(run, "segment long, docs binary"), "passage-segments")
 
 
-def _opened(blob: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(blob.as_buffer()).read_next_batch()
-
-
 def _by_part(numbers: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
     """Each part with the places of its numbers."""
     part = (mixed(numbers) % np.uint64(parts)).astype(np.int64)
@@ -132,7 +125,7 @@ def shared_names(segments: DataFrame, length: int, parts: int) -> DataFrame:
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for segment, blob in zip(batch["segment"].to_pylist(), batch["docs"]):
-                names = np.unique(_passages(_opened(blob), length).names(length))
+                names = np.unique(_passages(unpacked(blob), length).names(length))
                 rows = _by_part(names, parts)
                 yield pa.RecordBatch.from_pydict({
                     "segment": pa.array([segment] * len(rows), pa.int64()), "part": pa.array([part for part, _ in rows], pa.int32()),
@@ -158,7 +151,7 @@ def later_passages(segments: DataFrame, length: int, parts: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for segment, blob, found in zip(batch["segment"].to_pylist(), batch["docs"], batch["found"].to_pylist()):
-                own = _passages(_opened(blob), length)
+                own = _passages(unpacked(blob), length)
                 shared = np.frombuffer(b"".join(found), np.uint64)
                 sent = np.flatnonzero(~own.again & np.isin(own.names(length), shared))
                 rows = []
@@ -208,7 +201,7 @@ def _map_kept(docs: DataFrame, length: int, use: Callable[[pa.RecordBatch, list[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for blob, found in zip(batch["docs"], batch["found"].to_pylist()):
-                rows = _opened(blob)
+                rows = unpacked(blob)
                 own = _passages(rows, length)
                 gone = np.concatenate([own.starts[own.again], np.frombuffer(b"".join(found or []), "<i4")])
                 change = np.bincount(gone, minlength=own.first[-1] + 1) - np.bincount(gone + length, minlength=own.first[-1] + 1)
