@@ -11,16 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import bpe, decontamination, language_id, simhash, substring_dedup
-from tidewater.llm.common import free_name, read, row_key, stored
+from tidewater.llm.common import read, stored
 from tidewater.llm.queries import tokenizer_file
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents of no known language and those without letters."""
-    key = free_name(docs, "row")
-    keyed = docs.withColumn(key, row_key())
-    found = language_id.identify(keyed.select(F.col(key).alias("doc_id"), "text"), language_id.fit_centroids(docs))
-    return keyed.join(found.filter("not rejected").select(F.col("doc_id").alias(key)), key, "left_semi").select(docs.columns)
+    return language_id.keep_known(docs, language_id.fit_centroids(docs))
 
 
 def one_of_each_near_duplicate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
