@@ -31,10 +31,10 @@ def table_names(spark: SparkSession, root: str) -> list[str]:
 
 
 def union_by_pattern(spark: SparkSession, root: str, pattern: str = "%tions",
-                     exclude: str | None = "conversations") -> DataFrame:
+                     exclude: str | None = "co%") -> DataFrame:
     """Every stored table whose name matches a LIKE pattern (case-insensitive), minus
-    ``exclude``, unioned by column name and tagged with its table name. The default
-    pattern picks the two date-keyed fact tables, observations and predictions."""
+    ``exclude`` (likewise), unioned by column name and tagged with its table name. The default
+    patterns pick observations and predictions, but neither conversations nor corrections."""
     names = rs.matching_names(table_names(spark, root), pattern, exclude)
     if not names:
         raise ValueError(f"no table under {root} matches {pattern!r}")
