@@ -30,7 +30,7 @@ from tidewater.operators.timeseries import spread
 from tidewater.plans.common import DEFAULT_RUN_AT, source, warehouse_for
 from tidewater.plans.derived import current_mart
 from tidewater.plans.features import fit_scaler_frame
-from tidewater.schemas import PREDICTIONS, REGIME_MODELS
+from tidewater.schemas import REGIME_MODELS
 from tidewater.sources.tables import Warehouse
 
 # Grouped tasks run this package's kernel on the executors; ship it with the
