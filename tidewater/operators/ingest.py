@@ -193,14 +193,14 @@ def replacement_rows(daily: DataFrame, series: str, run_at: str, keys: Sequence[
                     F.to_timestamp_ntz(F.lit(run_at)).alias("ingested_at")))
 
 
-def sequential_loads(daily: DataFrame, validation: DataFrame, observations: DataFrame, run_col: str,
+def sequential_loads(daily: DataFrame, validation: DataFrame, marks: DataFrame, run_col: str,
                      run_at: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame:
     """The rows that loading several runs one after another, in ``run_col`` order,
     would append, computed for all runs at once.
 
     ``daily`` and ``validation`` carry ``run_col``; ``run_at`` maps each run to its load
     time. An entity failing validation in a run loads nothing in that run. A row is
-    appended when it is dated after the stored mark and after every date its entity
+    appended when it is dated after its stored mark (in ``marks``) and after every date its entity
     and series appended in earlier runs. Because a row at or before that mark would
     not have raised it, the earlier runs' contribution is simply the latest date of
     their passing rows, a running maximum over runs: one window per entity and series
@@ -213,7 +213,7 @@ def sequential_loads(daily: DataFrame, validation: DataFrame, observations: Data
     w = Window.partitionBy(*ks).orderBy(run_col).rowsBetween(Window.unboundedPreceding, -1)
     earlier = tops.select(*ks, run_col, F.max("_top").over(w).alias("_earlier"))
     marked = (passing.join(earlier, [*ks, run_col], "left")
-              .join(high_water_marks(observations, keys), ks, "left"))
+              .join(marks, ks, "left"))
     mark = F.greatest(F.col("mark_date"), F.col("_earlier"))
     fresh = marked.filter(mark.isNull() | (F.col("date") > mark)).join(run_at, run_col)
     return fresh.select(run_col, *keys, "date", "series_name", "series_id", "value", "ingested_at")

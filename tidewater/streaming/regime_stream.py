@@ -3,7 +3,8 @@
 Per entity the warehouse keeps the last processed date and label (table ``alert_state``).
 A row dated on or before the last processed date is skipped; a row whose label differs
 from the last one emits an alert; an entity's first row only sets the state. Scoring days
-are taken in date order, all waiting days in one pass of column arithmetic.
+are taken in date order, all waiting days in one pass of column arithmetic. Rows that land
+after their scoring day was worked on follow the same rules when they come.
 """
 
 from __future__ import annotations
@@ -63,6 +64,9 @@ def stream_regime_changes(warehouse: Warehouse, source_dir: str, checkpoint: str
     files have come. Returns all alerts so far.
     """
     land(warehouse, source_dir, PREDICTIONS, "landed_predictions", checkpoint, files_per_batch)
-    work_by_days(warehouse, "landed_predictions", PREDICTIONS, "scored_at", prefix, ("stream_alerts", "alert_state"),
-                 close_last_day, lambda rows, tag: alert_days(warehouse, rows, tag))
+
+    def alert(rows: DataFrame, tag: str) -> None:
+        alert_days(warehouse, rows, tag)
+
+    work_by_days(warehouse, "landed_predictions", PREDICTIONS, "scored_at", prefix, "alert_state", close_last_day, alert, alert)
     return warehouse.read("stream_alerts")
