@@ -26,7 +26,7 @@ from tidewater.llm.words import mixed, pieces, split_words, word_hashes
 BYTES_PER_GROUP = 20_000_000
 # Small corpora too are spread over this many groups, so that any cluster is busy.
 LEAST_GROUPS = 24
-# Followers are told apart by the upper 48 bits of their keys.
+# Where neighbouring words are counted, they are told apart by the upper 48 bits of their keys.
 SHORT_KEY = np.uint64((1 << 64) - (1 << 16))
 WORD_END, TEXT_END = 32, 10
 
@@ -166,17 +166,21 @@ def seat_followers(segments: DataFrame, groups: int) -> DataFrame:
                 parts = part[np.append(0, cuts)]
                 inner = np.searchsorted(pairs.before, cuts)
                 size = np.bincount(pairs.before, minlength=len(part)).astype(np.int32)
+                # Each group gets the keys of its followers once, and for each pair the place among them.
+                names, words = zip(*(np.unique(w, return_inverse=True) for w in np.split(pairs.word, inner)))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([number] * len(parts), pa.int64()), pa.array(parts.astype(np.int32)),
-                    pa.array([_pack(np.diff(k, prepend=np.uint64(0))) for k in np.split(segment.keys, cuts)]),
+                    pa.array([_pack(np.diff(k & SHORT_KEY, prepend=np.uint64(0))) for k in np.split(segment.keys, cuts)]),
                     pa.array([_pack(n) for n in np.split(size, cuts)]),
-                    pa.array([_pack(w) for w in np.split(segment.keys[pairs.word] & SHORT_KEY, inner)]),
+                    pa.array([_pack(np.diff(segment.keys[n] & SHORT_KEY, prepend=np.uint64(0))) for n in names]),
+                    pa.array([_pack(w.astype(np.int32)) for w in words]),
                     pa.array([_pack(c) for c in np.split(pairs.counts.astype(np.int32), inner)])],
-                    ["segment", "part", "contexts", "sizes", "words", "own"])
+                    ["segment", "part", "contexts", "sizes", "names", "words", "own"])
 
     def seat(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("segment")
-        contexts, sizes, words = _joined(group.contexts, np.uint64, sums=True), _joined(group.sizes, np.int32), _joined(group.words, np.uint64)
+        contexts, sizes = _joined(group.contexts, np.uint64, sums=True), _joined(group.sizes, np.int32)
+        words = np.concatenate([np.cumsum(_unpack(n, np.uint64))[_unpack(w, np.int32)] for n, w in zip(group.names, group.words)])
         names, place = np.unique(contexts, return_inverse=True)
         room = np.repeat(place, sizes)
         _, first, code = np.unique(mixed(names)[room] + words, return_index=True, return_inverse=True)
@@ -188,7 +192,7 @@ def seat_followers(segments: DataFrame, groups: int) -> DataFrame:
         total = (np.bincount(room, customers, len(names)) + pitman_yor.STRENGTH).astype(np.float32)
         spare = (np.bincount(room, tables, len(names)) * pitman_yor.FOLLOWER_DISCOUNT + pitman_yor.STRENGTH).astype(np.float32)
         n_contexts = [int.from_bytes(raw[:8], "little") // 8 for raw in group.contexts]
-        n_pairs = [int.from_bytes(raw[:8], "little") // 8 for raw in group.words]
+        n_pairs = [int.from_bytes(raw[:8], "little") // 4 for raw in group.own]
         at, inner = np.cumsum(n_contexts)[:-1], np.cumsum(n_pairs)[:-1]
         answers = pd.DataFrame({"segment": group.segment.astype("Int64"), "part": group.part, "served": [_pack(x) for x in np.split(served[code], inner)],
                                 "total": [_pack(x) for x in np.split(total[place], at)], "spare": [_pack(x) for x in np.split(spare[place], at)],
@@ -202,7 +206,7 @@ def seat_followers(segments: DataFrame, groups: int) -> DataFrame:
                              "words": [_pack(x) for x in np.split(known, cuts)][: len(parts)], "fewer": [_pack(x) for x in np.split(fewer, cuts)][: len(parts)]})
         return pd.concat([answers, told], ignore_index=True) if len(told) else answers
 
-    asked = segments.mapInArrow(ask, "segment long, part int, contexts binary, sizes binary, words binary, own binary")
+    asked = segments.mapInArrow(ask, "segment long, part int, contexts binary, sizes binary, names binary, words binary, own binary")
     return asked.groupBy("part").applyInPandas(
         seat, "segment long, part int, served binary, total binary, spare binary, words binary, fewer binary")
 
