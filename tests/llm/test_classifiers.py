@@ -48,3 +48,17 @@ def test_languages_are_learnt_and_others_rejected(spark, documents):
     assert found[303].rejected and found[303].lang_pred in SYLLABLES
     none = language_id.fit_centroids(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {r.lang_pred for r in language_id.identify(docs, none).collect()} == {"und"}
+
+
+def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark, documents):
+    pick = random.Random(3)
+    names = ["aa", "bb"] * 40
+    learnt = documents([made(pick, n, 30) for n in names])
+    languages = F.when(F.col("doc_id") % 2 == 0, "aa").otherwise("bb")
+    texts = [made(pick, n, 30) for n in ("aa", "bb", "aa", "bb", "bb")]
+    docs = documents(list(zip([None, None, 7, 7, 7], texts)))
+    found = language_id.identify(docs, language_id.fit_centroids(learnt.withColumn("lang", languages), centroids=2)).collect()
+    assert sorted((r.doc_id or 0, r.lang_pred) for r in found) == [(0, "aa"), (0, "bb"), (7, "aa"), (7, "bb"), (7, "bb")]
+    scorer = toxicity.fit_scorer(learnt.withColumn("label", (languages == "bb").cast("int")))
+    scores = sorted((r.doc_id or 0, r.score >= 0.5) for r in toxicity.score(docs, scorer).collect())
+    assert scores == [(0, False), (0, True), (7, False), (7, True), (7, True)]

@@ -114,6 +114,7 @@ def identify(docs: DataFrame, model: Centroids) -> DataFrame:
 
     Texts that are null or hold no letter are ``und``, with score 0, and rejected. A rejected
     text with letters still names its nearest language. Without any learned language all are ``und``.
+    Every row is judged by its own text, also where ids are null or repeated.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

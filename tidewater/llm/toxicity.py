@@ -151,7 +151,8 @@ def score_texts(texts: pa.Array, scorer: Scorer) -> np.ndarray:
 def score(docs: DataFrame, scorer: Scorer) -> DataFrame:
     """``doc_id`` and ``score``, the chance from 0 to 1 that a text is toxic.
 
-    Null and empty texts hold no n-grams and get the score of the bias alone.
+    Null and empty texts hold no n-grams and get the score of the bias alone. Every row is
+    scored by its own text, also where ids are null or repeated.
     """
     model = docs.sparkSession.sparkContext.broadcast(scorer)
 
