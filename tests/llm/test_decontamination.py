@@ -5,7 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
+
+from tidewater.llm.common import stored
 from tidewater.llm.decontamination import contamination, find_passages, remove_contaminated
 
 
@@ -66,3 +70,11 @@ def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contamination(documents([]).limit(0), none).count() == 0
     assert [r.contaminated for r in contamination(documents(["a b"]), none).collect()] == [False]
+
+
+def test_rows_of_megabytes_are_stored_a_few_to_a_row_group(spark):
+    rows = stored(spark.range(0, 60, 1, 1).selectExpr("id", "randstr(1000000, 7) AS text"), "large-rows", large_rows=True)
+    assert rows.count() == 60
+    groups = [file.row_group(i).num_rows for name in rows.inputFiles() if (file := pq.ParquetFile(Path(name.removeprefix("file:"))).metadata)
+              for i in range(file.num_row_groups)]
+    assert sum(groups) == 60 and max(groups) <= 20

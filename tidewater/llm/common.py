@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 from tidewater.config import shared_dir
 from tidewater.sources.tables import table_path
 
+# For rows of megabytes. Parquet looks at the size of its buffers after 100 rows at the earliest, and readers take
+# a row group at once, so without these a task's memory grows with the number of rows it stores.
+LARGE_ROWS = {f"parquet.{part}.size.row.check.{bound}": 1 for part in ("page", "block") for bound in ("min", "max")} | {
+    "parquet.block.size": 16 << 20}
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+
+def stored(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """``df`` written to a fresh folder under ``spark.checkpoint.dir`` and read back.
 
-    This cuts lineage: later steps read the files, which survive lost executors.
+    This cuts lineage: later steps read the files, which survive lost executors. With ``large_rows``
+    they are written so that a task holds few rows at a time.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**(LARGE_ROWS if large_rows else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -149,7 +149,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slop: int
     without regard to ASCII case; null and empty texts have none and match nothing. Items are
     searched in blocks of a bounded size, each in one pass over the stored index.
     """
-    index = stored(build_index(docs), "passage-index")
+    index = stored(build_index(docs), "passage-index", large_rows=True)
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = size // block_chars + 1
     parts = []

@@ -121,7 +121,7 @@ def store_segments(docs: DataFrame, held_out: Column) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([packed(piece)])], ["segment", "docs"])
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    return stored(rows.mapInArrow(run, "segment long, docs binary"), "segments")
+    return stored(rows.mapInArrow(run, "segment long, docs binary"), "segments", large_rows=True)
 
 
 def letter_model(segments: DataFrame) -> list[pitman_yor.Level]:

@@ -103,7 +103,7 @@ def _segments(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([packed(piece)])], ["segment", "docs"])
 
     rows = docs.withColumn("_identity", _identity()).select(*identity, *[F.col(f"`{c}`") for c in docs.columns])
-    return stored(rows.mapInArrow(run, "segment long, docs binary"), "passage-segments")
+    return stored(rows.mapInArrow(run, "segment long, docs binary"), "passage-segments", large_rows=True)
 
 
 def _by_part(numbers: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
