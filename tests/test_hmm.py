@@ -108,6 +108,34 @@ def test_restarts_are_repeatable_and_batched_like_single_fits():
     assert together.loglik[2] == pytest.approx(alone.loglik[0], abs=1e-8)
 
 
+def test_restarts_from_the_same_means_are_fitted_once(monkeypatch):
+    X, _ = planted(np.random.default_rng(5), 30)
+    a, b = X[:2].copy(), X[100:102].copy()
+    starts = {0: a, 1: a[::-1].copy(), 2: b, 3: a}
+    monkeypatch.setattr(hmm, "kmeans_centers", lambda X, k, seed: starts[seed])
+    smooth, models = hmm._smooth, []
+    monkeypatch.setattr(hmm, "_smooth", lambda *args: (models.append(len(args[0])), smooth(*args))[1])
+    together = hmm.fit(X, 2, range(4), max_iter=3)
+    assert max(models) == 2
+    assert hmm.best_restart(together) in (0, 2)  # the lowest seed of equal ones
+    for seed in starts:
+        alone = hmm.fit(X, 2, [seed], max_iter=3)
+        for name in ("start", "trans", "means", "covs"):
+            np.testing.assert_allclose(getattr(together.params, name)[seed], getattr(alone.params, name)[0], atol=1e-9)
+
+
+@pytest.mark.parametrize("k", [2, 3])
+def test_batched_restarts_match_plain_steps(k):
+    X, _ = planted(np.random.default_rng(8), 37)
+    p = hmm.initial_params(X, k, range(3))
+    for _ in range(4):
+        _, gamma, xi = hmm.forward_backward(p.start, p.trans, hmm.log_emissions(X, p.means, p.covs))
+        p = hmm.m_step(X, gamma, xi, p)
+    got = hmm.fit(X, k, range(3), max_iter=4, tol=-np.inf).params
+    for name in ("start", "trans", "means", "covs"):
+        np.testing.assert_allclose(getattr(got, name), getattr(p, name), atol=1e-8)
+
+
 def test_bic_parameter_counts():
     assert hmm.parameter_count(2, 6) == 56
     assert hmm.parameter_count(3, 6) == 87

@@ -14,6 +14,7 @@ exponentiation, so far-away observations never underflow to zero.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,90 +24,141 @@ LOG_2PI = float(np.log(2.0 * np.pi))
 MIN_COVAR = 1e-3
 
 
-def outer_rows(X: np.ndarray) -> np.ndarray:
-    """Each row's outer product with itself, flattened: (T, d * d)."""
-    return (X[:, :, None] * X[:, None, :]).reshape(X.shape[0], -1)
+def moments(X: np.ndarray) -> np.ndarray:
+    """Per row: 1, the values, and the product of every pair of values (T, 1 + d + d (d + 1) / 2).
+
+    Log densities are weighted sums of these columns, and weighted sums of these rows give
+    the means and covariances, so both steps of a fit are one matrix product each.
+    """
+    i, j = np.triu_indices(X.shape[1])
+    return np.concatenate([np.ones((len(X), 1)), X, X[:, i] * X[:, j]], axis=1)
 
 
-def log_emissions(X: np.ndarray, means: np.ndarray, covs: np.ndarray, xx: np.ndarray | None = None) -> np.ndarray:
+def _precisions(means: np.ndarray, covs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Precision matrices ``P``, ``P mu`` and log determinants of the covariances."""
+    chol = np.linalg.cholesky(covs)
+    inv_chol = np.linalg.inv(chol)
+    prec = np.matmul(np.swapaxes(inv_chol, -1, -2), inv_chol)
+    logdet = 2.0 * np.log(np.diagonal(chol, axis1=-2, axis2=-1)).sum(-1)
+    return prec, np.matmul(prec, means[..., None])[..., 0], logdet
+
+
+def _density_weights(means: np.ndarray, covs: np.ndarray) -> np.ndarray:
+    """Weights of :func:`moments` that give each state's log density: (S, k, columns)."""
+    d = means.shape[2]
+    prec, pm, logdet = _precisions(means, covs)
+    i, j = np.triu_indices(d)
+    constant = -0.5 * (d * LOG_2PI + logdet + (means * pm).sum(-1))
+    return np.concatenate([constant[..., None], pm, prec[..., i, j] * np.where(i == j, -0.5, -1.0)], axis=2)
+
+
+def log_emissions(X: np.ndarray, means: np.ndarray, covs: np.ndarray) -> np.ndarray:
     """Log Gaussian densities: ``X`` (T, d), ``means`` (S, k, d), ``covs`` (S, k, d, d) ->
     (S, T, k). Raises ``numpy.linalg.LinAlgError`` if a covariance is not positive definite.
 
     The quadratic form is expanded as ``x'Px - 2 (P mu)'x + mu'P mu`` with precision
     ``P``, so every state of every seed is evaluated by two matrix products against the
-    rows and their outer products ``xx`` (computed here when not given).
+    rows and their outer products.
     """
     s_, k, d = means.shape
-    chol = np.linalg.cholesky(covs)
-    inv_chol = np.linalg.inv(chol)
-    prec = np.matmul(np.swapaxes(inv_chol, -1, -2), inv_chol)
-    logdet = 2.0 * np.log(np.diagonal(chol, axis1=-2, axis2=-1)).sum(-1)
-    xx = outer_rows(X) if xx is None else xx
-    pm = np.matmul(prec, means[..., None])[..., 0]
+    prec, pm, logdet = _precisions(means, covs)
+    xx = (X[:, :, None] * X[:, None, :]).reshape(len(X), -1)
     quad = (xx @ prec.reshape(s_ * k, d * d).T - 2.0 * (X @ pm.reshape(s_ * k, d).T)).reshape(-1, s_, k)
     quad = quad + (means * pm).sum(-1)[None]
     return np.swapaxes(-0.5 * (d * LOG_2PI + logdet[None] + quad), 0, 1)
 
 
-def _scaled(log_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    shift = log_b.max(axis=2, keepdims=True)
-    return np.exp(log_b - shift), shift[:, :, 0]
-
-
-def _blocks(t_: int) -> tuple[int, int]:
-    """Block length and count for the blocked recursions over ``t_`` - 1 steps."""
+def _blocks(t_: int, shorter: int = 1) -> tuple[int, int]:
+    """Block length and count for the blocked recursions over ``t_`` - 1 steps. Blocks ``shorter``
+    than the square root pay off where a step inside the blocks costs more than one between them."""
     steps = max(t_ - 1, 1)
-    length = max(int(np.ceil(np.sqrt(steps))), 1)
+    length = max(int(np.ceil(np.sqrt(steps) / shorter)), 1)
     return length, int(np.ceil(steps / length))
 
 
-def _blocked(b: np.ndarray) -> tuple[np.ndarray, int, int]:
-    """Emissions of steps 1..T-1 laid out (block step, S, block, k), padded with ones.
+def _blocked(rows: np.ndarray) -> np.ndarray:
+    """Steps 1..T-1 of ``rows`` (..., T) as (step in the block, ..., block), padded with zeros.
 
-    A padded step multiplies by the transition matrix alone; its rows sum to one,
-    so padding changes neither the forward mass nor the backward vectors.
+    A log density of zero in every state multiplies by the transition matrix alone; its rows
+    sum to one, so padding changes neither the forward mass nor the backward vectors.
     """
-    s_, t_, k = b.shape
-    length, nb = _blocks(t_)
-    tail = np.ones((s_, nb * length - (t_ - 1), k))
-    steps = np.concatenate([b[:, 1:], tail], axis=1).reshape(s_, nb, length, k)
-    return np.ascontiguousarray(steps.transpose(2, 0, 1, 3)), length, nb
-
-
-def _block_products(trans: np.ndarray, bl: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Normalised transfer matrix of every block, ``prod(A diag(B_t))``, and its log scale."""
-    length = bl.shape[0]
-    prod = trans[:, None, :, :] * bl[0][:, :, None, :]
-    z = prod.sum((2, 3))
-    prod = prod / z[:, :, None, None]
-    log_prod = np.log(z)
-    a_b = trans[:, None, :, :]
+    length, nb = _blocks(rows.shape[-1], shorter=3)
+    out = np.zeros((*rows.shape[:-1], nb * length))
+    out[..., : rows.shape[-1] - 1] = rows[..., 1:]
+    return np.ascontiguousarray(np.moveaxis(out.reshape(*rows.shape[:-1], nb, length), -1, 0))
+
+
+def _block_products(trans_t: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Transfer matrix ``prod(A diag(B_t))`` of every block, transposed and up to a factor: (block, S, k, k)."""
+    length, k, s_, nb = b.shape
+    prod = trans_t.transpose(1, 0, 2)[..., None] * b[0][:, :, None]
+    following = np.empty_like(prod)
     for j in range(1, length):
-        prod = np.matmul(prod, a_b) * bl[j][:, :, None, :]
-        z = prod.sum((2, 3))
-        prod = prod / z[:, :, None, None]
-        log_prod += np.log(z)
-    return prod, log_prod
+        scaled = b[j] / np.add.reduce(np.add.reduce(prod, 0), 1)
+        np.matmul(trans_t, prod.reshape(k, s_, k * nb).transpose(1, 0, 2), out=following.reshape(k, s_, k * nb).transpose(1, 0, 2))
+        following *= scaled[:, :, None]
+        prod, following = following, prod
+    prod /= prod.sum((0, 2))[:, None]
+    return prod.transpose(3, 1, 0, 2)
 
 
-def forward_loglik(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray) -> np.ndarray:
-    """Log-likelihood (S,) of each model, by block transfer matrices."""
-    b, shift = _scaled(log_b)
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore", under="ignore"):
-        a = start * b[:, 0]
-        z = a.sum(1)
-        loglik = np.log(z) + shift.sum(1)
-        if b.shape[1] == 1:
-            return loglik
-        a = a / z[:, None]
-        bl, _, nb = _blocked(b)
-        prod, log_prod = _block_products(trans, bl)
-        for j in range(nb):
-            a = np.matmul(a[:, None, :], prod[:, j])[:, 0]
-            z = a.sum(1)
-            a = a / z[:, None]
-            loglik += np.log(z) + log_prod[:, j]
-    return loglik
+def _smooth(start: np.ndarray, trans: np.ndarray, log_first: np.ndarray, log_b: np.ndarray, steps: int):
+    """:func:`forward_backward` over log densities of step 0 (S, k) and of the ``steps`` later ones as :func:`_blocked`.
+
+    Returns the log-likelihood, the posteriors of step 0 (S, k) and of the later ones (length, k, S,
+    block), and the expected transition counts.
+
+    The backward recursion is kept as ``u_t = B_t beta_t``, so that ``u_{t-1} = B_{t-1} A u_t`` has the form of
+    the forward one, and both run together: the first S of every pair of models go forward, the others backward.
+    """
+    length, k, s_, nb = log_b.shape
+    trans_t = np.ascontiguousarray(np.swapaxes(trans, 1, 2))
+    shift_first, shift = log_first.max(axis=1), log_b.max(axis=1)
+    b = log_b - shift[:, None]
+    np.exp(b, out=b)
+    first = start * np.exp(log_first - shift_first[:, None])
+    mass = first.sum(1)
+    first = first / mass[:, None]
+
+    # vectors at block edges, one step per block
+    products = _block_products(trans_t, b)
+    across = np.concatenate([products, np.swapaxes(products[::-1], 2, 3)], axis=1)
+    edges = np.empty((nb, 2 * s_, k))
+    v = np.concatenate([first, np.ones((s_, k))])
+    for j in range(nb):
+        edges[j] = v
+        v = np.einsum("sji,si->sj", across[j], v)
+        v /= np.add.reduce(v, 1)[:, None]
+
+    # vectors inside every block, all blocks at once
+    moves = np.concatenate([trans_t, trans])
+    moved, vectors = np.empty((length, k, 2 * s_, nb)), np.empty((length + 1, k, 2 * s_, nb))
+    scale = np.empty((length, 2 * s_, nb))
+    vectors[0, :, :s_] = edges[:, :s_].transpose(2, 1, 0)
+    vectors[0, :, s_:] = edges[::-1, s_:].transpose(2, 1, 0) * b[-1]
+    vectors[0, :, s_:] /= vectors[0, :, s_:].sum(0)
+    for j in range(length):
+        new = vectors[j + 1]
+        np.matmul(moves, vectors[j].transpose(1, 0, 2), out=moved[j].transpose(1, 0, 2))
+        np.multiply(moved[j, :, :s_], b[j], out=new[:, :s_])
+        np.multiply(moved[j, :, s_:], b[length - 2 - j], out=new[:, s_:])  # of no use in the last step
+        new /= np.add.reduce(new, 0, out=scale[j])
+    loglik = np.log(mass) + shift_first + shift.sum((0, 2)) + np.log(scale[:, :s_]).sum((0, 2))
+
+    first = first * moved[-1, :, s_:, 0].T
+    first /= first.sum(1)[:, None]
+    # xi_t(i, j) = alpha_{t-1}(i) A(i, j) u_t(j) / z_t, which sums to gamma_t(j) over i
+    u = vectors[length - 1 :: -1, :, s_:]
+    gamma = moved[:, :, :s_] * u
+    z = gamma.sum(1)[:, None]
+    gamma /= z
+    weighted = u / z
+    weighted[length - (nb * length - steps) :, :, :, -1] = 0.0
+    xi = np.einsum("tisn,tjsn->sij", vectors[:-1, :, :s_], weighted) * trans
+    return loglik, first, gamma, xi
+
+
+QUIET = {"divide": "ignore", "invalid": "ignore", "over": "ignore", "under": "ignore"}
 
 
 def forward_backward(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray):
@@ -120,58 +172,16 @@ def forward_backward(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray):
     renormalised at every step; posteriors are normalised per time step, so those
     scalings cancel, and the log-likelihood keeps track of them.
     """
-    b, shift = _scaled(log_b)
-    s_, t_, k = b.shape
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore", under="ignore"):
-        a0 = start * b[:, 0]
-        z0 = a0.sum(1)
-        loglik = np.log(z0) + shift.sum(1)
-        a0 = a0 / z0[:, None]
-        if t_ == 1:
-            return loglik, a0[:, None, :], np.zeros((s_, k, k))
-        bl, length, nb = _blocked(b)
-        prod, log_prod = _block_products(trans, bl)
-        # forward vectors entering each block, and the log-likelihood
-        a_in = np.empty((s_, nb, k))
-        a = a0
-        for j in range(nb):
-            a_in[:, j] = a
-            a = np.matmul(a[:, None, :], prod[:, j])[:, 0]
-            z = a.sum(1)
-            a = a / z[:, None]
-            loglik += np.log(z) + log_prod[:, j]
-        # backward vectors leaving each block
-        b_out = np.empty((s_, nb, k))
-        v = np.ones((s_, k))
-        for j in range(nb - 1, -1, -1):
-            b_out[:, j] = v
-            v = np.matmul(prod[:, j], v[:, :, None])[:, :, 0]
-            v = v / v.sum(1, keepdims=True)
-        # vectors inside every block, all blocks at once
-        alpha = np.empty((length, s_, nb, k))
-        a = a_in
-        for j in range(length):
-            a = np.matmul(a, trans) * bl[j]
-            a = a / a.sum(2, keepdims=True)
-            alpha[j] = a
-        beta = np.empty((length, s_, nb, k))
-        v = b_out
-        trans_t = np.swapaxes(trans, 1, 2)
-        for j in range(length - 1, -1, -1):
-            beta[j] = v
-            v = np.matmul(v * bl[j], trans_t)
-            v = v / v.sum(2, keepdims=True)
-        alpha_all = np.concatenate(
-            [a0[:, None], alpha.transpose(1, 2, 0, 3).reshape(s_, nb * length, k)[:, : t_ - 1]], axis=1)
-        beta_all = np.concatenate(
-            [v[:, :1], beta.transpose(1, 2, 0, 3).reshape(s_, nb * length, k)[:, : t_ - 1]], axis=1)
-        gamma = alpha_all * beta_all
-        gamma /= gamma.sum(2, keepdims=True)
-        # xi_t(i, j) = alpha_{t-1}(i) A(i, j) B_t(j) beta_t(j) / z_t, summed over t
-        weighted = b[:, 1:] * beta_all[:, 1:]
-        z = (np.matmul(alpha_all[:, :-1], trans) * weighted).sum(2)
-        xi = np.matmul(np.swapaxes(alpha_all[:, :-1], 1, 2), weighted / z[:, :, None]) * trans
-    return loglik, gamma, xi
+    s_, t_, k = log_b.shape
+    with np.errstate(**QUIET):
+        loglik, first, gamma, xi = _smooth(start, trans, log_b[:, 0], _blocked(log_b.transpose(2, 0, 1)), t_ - 1)
+    later = gamma.transpose(2, 3, 0, 1).reshape(s_, -1, k)[:, : t_ - 1]
+    return loglik, np.concatenate([first[:, None], later], axis=1), xi
+
+
+def forward_loglik(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray) -> np.ndarray:
+    """Log-likelihood (S,) of each model for log densities ``log_b`` (S, T, k)."""
+    return forward_backward(start, trans, log_b)[0]
 
 
 def viterbi(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray) -> tuple[np.ndarray, float]:
@@ -277,18 +287,22 @@ def kmeans_centers(X: np.ndarray, k: int, seed: int, iterations: int = 10) -> np
     rng = np.random.default_rng(seed)
     t_ = X.shape[0]
     centers = [X[rng.integers(t_)]]
+    d2 = np.full(t_, np.inf)
     for _ in range(1, k):
-        d2 = np.min(((X[:, None, :] - np.array(centers)[None]) ** 2).sum(-1), axis=1)
+        away = X - centers[-1]
+        d2 = np.minimum(d2, np.einsum("td,td->t", away, away))
         total = d2.sum()
         pick = rng.integers(t_) if total <= 0 else rng.choice(t_, p=d2 / total)
         centers.append(X[pick])
     c = np.array(centers, dtype=float)
+    lab = None
     for _ in range(iterations):
-        lab = ((X[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
-        for j in range(k):
-            members = X[lab == j]
-            if len(members):
-                c[j] = members.mean(0)
+        before, lab = lab, ((c ** 2).sum(1)[:, None] - 2.0 * (c @ X.T)).argmin(0)
+        if before is not None and (lab == before).all():
+            break
+        member = (lab == np.arange(k)[:, None]).astype(float)
+        size = member.sum(1)[:, None]
+        c = np.where(size > 0, member @ X / np.maximum(size, 1.0), c)
     return c
 
 
@@ -303,25 +317,24 @@ def initial_params(X: np.ndarray, k: int, seeds) -> Params:
                   np.broadcast_to(cov, (s_, k, d, d)).copy())
 
 
-def m_step(X: np.ndarray, gamma: np.ndarray, xi: np.ndarray, old: Params, xx: np.ndarray | None = None) -> Params:
-    """Maximum-likelihood update; a state or row without mass keeps its old values.
+def m_step(X: np.ndarray, gamma: np.ndarray, xi: np.ndarray, old: Params) -> Params:
+    """Maximum-likelihood update; a state or row without mass keeps its old values."""
+    return _update(gamma[:, 0], np.matmul(np.swapaxes(gamma, 1, 2), moments(X)), xi, old)
 
-    Covariances come from the posterior-weighted sums of the rows' outer products
-    ``xx`` minus the mean's outer product, one matrix product for all states and seeds.
-    """
-    d = X.shape[1]
-    start = gamma[:, 0]
+
+def _update(start: np.ndarray, sums: np.ndarray, xi: np.ndarray, old: Params) -> Params:
+    """:func:`m_step` from the posterior-weighted ``sums`` (S, k, columns) of :func:`moments`."""
+    d = old.means.shape[2]
+    i, j = np.triu_indices(d)
+    pair = np.empty((d, d), dtype=np.int64)
+    pair[i, j] = pair[j, i] = np.arange(len(i))
     rows = xi.sum(2, keepdims=True)
-    xx = outer_rows(X) if xx is None else xx
-    weights = np.swapaxes(gamma, 1, 2)
+    mass = sums[:, :, 0]
     with np.errstate(divide="ignore", invalid="ignore"):
         trans = np.where(rows > 0, xi / rows, old.trans)
-        mass = gamma.sum(1)
-        means = np.matmul(weights, X) / mass[:, :, None]
-        means = np.where(mass[:, :, None] > 1e-10, means, old.means)
-        second = (np.matmul(weights, xx) / mass[:, :, None]).reshape(*mass.shape, d, d)
+        means = np.where(mass[:, :, None] > 1e-10, sums[:, :, 1 : d + 1] / mass[:, :, None], old.means)
+        second = (sums[:, :, d + 1 :] / mass[:, :, None])[..., pair]
         covs = second - means[..., :, None] * means[..., None, :]
-        covs = 0.5 * (covs + np.swapaxes(covs, -1, -2))
     covs = np.where(mass[:, :, None, None] > 1e-10, covs + MIN_COVAR * np.eye(d), old.covs)
     return Params(start, trans, means, covs)
 
@@ -334,36 +347,39 @@ class FitResult:
     iterations: np.ndarray  # (S,)
 
 
-def _estep(X: np.ndarray, p: Params, xx: np.ndarray | None = None):
-    """Batched E-step; a seed whose covariance is not positive definite gets NaN."""
-    try:
-        return forward_backward(p.start, p.trans, log_emissions(X, p.means, p.covs, xx))
-    except np.linalg.LinAlgError:
-        pass
-    s_, k = p.start.shape
-    ll = np.full(s_, np.nan)
-    gamma = np.full((s_, X.shape[0], k), np.nan)
-    xi = np.full((s_, k, k), np.nan)
-    for i in range(s_):
-        one = p.take(slice(i, i + 1))
+def _positive_definite(covs: np.ndarray) -> np.ndarray:
+    """Which models (S,) have covariances (S, k, d, d) that all define a density."""
+    def factors(c: np.ndarray) -> bool:
         try:
-            ll[i:i + 1], gamma[i:i + 1], xi[i:i + 1] = forward_backward(
-                one.start, one.trans, log_emissions(X, one.means, one.covs, xx))
+            np.linalg.cholesky(c)
         except np.linalg.LinAlgError:
-            continue
-    return ll, gamma, xi
+            return False
+        return True
+
+    return np.ones(len(covs), dtype=bool) if factors(covs) else np.array([factors(c) for c in covs], dtype=bool)
+
+
+def distinct_starts(centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Restarts that begin with the same means (S, k, d), in whatever order of the states.
+
+    Returns the first restart of each such group, every restart's group, and for each restart
+    where its states stand among those of the first.
+    """
+    order = np.stack([np.lexsort(c.T[::-1]) for c in centers])
+    arranged = np.take_along_axis(centers, order[:, :, None], axis=1).reshape(len(centers), -1)
+    _, first, group = np.unique(arranged, axis=0, return_index=True, return_inverse=True)
+    group = group.reshape(-1)
+    return first, group, np.take_along_axis(order[first[group]], np.argsort(order, axis=1), axis=1)
 
 
 def sequence_loglik(X: np.ndarray, p: Params) -> np.ndarray:
     """Log-likelihood of ``X`` under each model of ``p``; -inf where a model is invalid."""
     out = np.full(p.start.shape[0], -np.inf)
-    for i in range(p.start.shape[0]):
-        one = p.take(slice(i, i + 1))
-        try:
-            ll = forward_loglik(one.start, one.trans, log_emissions(X, one.means, one.covs))[0]
-        except np.linalg.LinAlgError:
-            continue
-        out[i] = ll if np.isfinite(ll) else -np.inf
+    sound = np.flatnonzero(_positive_definite(p.covs))
+    if sound.size:
+        one = p.take(sound)
+        ll = forward_loglik(one.start, one.trans, log_emissions(X, one.means, one.covs))
+        out[sound] = np.where(np.isfinite(ll), ll, -np.inf)
     return out
 
 
@@ -373,36 +389,52 @@ def fit(X: np.ndarray, k: int, seeds, max_iter: int = 1000, tol: float = 1e-4) -
     A seed stops when its log-likelihood improves by less than ``tol`` (it is then
     converged) or after ``max_iter`` iterations; one whose likelihood stops being
     finite or whose covariance breaks down is marked failed (log-likelihood -inf).
+
+    All else being equal at the start, seeds with the same initial means differ in the
+    order of their states only. They are fitted once, and each gets the result in its order.
     """
-    seeds = list(seeds)
-    p = initial_params(X, k, seeds)
-    s_ = len(seeds)
+    initial = initial_params(X, k, seeds)
+    first, group, states = distinct_starts(initial.means)
+    p = initial.take(first)
+    s_ = len(first)
     active = np.ones(s_, dtype=bool)
     failed = np.zeros(s_, dtype=bool)
     converged = np.zeros(s_, dtype=bool)
     iterations = np.zeros(s_, dtype=np.int64)
     previous = np.full(s_, -np.inf)
-    xx = outer_rows(X)
+    rows = moments(X)
+    steps = _blocked(rows.T)
+    length, columns, nb = steps.shape
     for _ in range(max_iter):
+        sound = _positive_definite(p.covs[active])
         idx = np.flatnonzero(active)
+        failed[idx[~sound]], active[idx[~sound]] = True, False
+        idx = idx[sound]
         if idx.size == 0:
             break
         sub = p.take(idx)
-        ll, gamma, xi = _estep(X, sub, xx)
-        ok = np.isfinite(ll) & np.isfinite(gamma).all((1, 2)) & np.isfinite(xi).all((1, 2))
-        bad = idx[~ok]
-        failed[bad], active[bad] = True, False
+        weights = _density_weights(sub.means, sub.covs)
+        with np.errstate(**QUIET):
+            by_state = weights.transpose(1, 0, 2)
+            log_b = np.matmul(by_state.reshape(-1, columns), steps).reshape(length, k, len(idx), nb)
+            loglik, start, gamma, xi = _smooth(sub.start, sub.trans, weights @ rows[0], log_b, len(X) - 1)
+            sums = np.matmul(gamma.reshape(length, -1, nb), steps.transpose(0, 2, 1)).sum(0)
+            sums = sums.reshape(by_state.shape).transpose(1, 0, 2) + start[..., None] * rows[0]
+        ok = np.isfinite(loglik) & np.isfinite(start).all(1) & np.isfinite(sums).all((1, 2)) & np.isfinite(xi).all((1, 2))
+        failed[idx[~ok]], active[idx[~ok]] = True, False
         good = np.flatnonzero(ok)
         if good.size:
             sel = idx[good]
-            p.put(sel, m_step(X, gamma[good], xi[good], sub.take(good), xx))
+            p.put(sel, _update(start[good], sums[good], xi[good], sub.take(good)))
             iterations[sel] += 1
-            done = sel[(ll[good] - previous[sel]) < tol]
+            done = sel[(loglik[good] - previous[sel]) < tol]
             converged[done], active[done] = True, False
-            previous[sel] = ll[good]
+            previous[sel] = loglik[good]
     loglik = sequence_loglik(X, p)
     loglik[failed] = -np.inf
-    return FitResult(p, loglik, converged & ~failed, iterations)
+    each, to = group[:, None], states[:, :, None]
+    own = Params(p.start[each, states], p.trans[each[..., None], to, states[:, None]], p.means[each, states], p.covs[each, states])
+    return FitResult(own, loglik[group], (converged & ~failed)[group], iterations[group])
 
 
 def parameter_count(k: int, d: int) -> int:
