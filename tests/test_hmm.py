@@ -207,3 +207,19 @@ def test_m_step_matches_weighted_moments():
         cov = ((X - mu).T * w) @ (X - mu) / w.sum() + hmm.MIN_COVAR * np.eye(3)
         np.testing.assert_allclose(new.means[0, j], mu, atol=1e-12)
         np.testing.assert_allclose(new.covs[0, j], cov, atol=1e-10)
+
+
+@pytest.mark.parametrize("spread", [1.0, 40.0])
+def test_steps_scaled_by_block_match_the_plain_recursion(spread):
+    """Also where a state can't be reached again and its densities leave the range of floats."""
+    X, _ = planted(np.random.default_rng(4), 60)
+    X = X * spread
+    trans = np.array([[[0.9, 0.1, 0.0], [0.0, 0.8, 0.2], [0.0, 0.3, 0.7]], np.full((3, 3), 1 / 3)])
+    start = np.array([[1.0, 0.0, 0.0], [0.2, 0.3, 0.5]])
+    means = np.stack([X[[0, 50, 100]], X[[3, 70, 20]]])
+    p = hmm.Params(start, trans, means, np.broadcast_to(0.05 * np.eye(X.shape[1]), (2, 3, X.shape[1], X.shape[1])).copy())
+    ll, gamma, xi = hmm.forward_backward(start, trans, hmm.log_emissions(X, means, p.covs))
+    got = hmm.FitSequence(X, 3, 4).expect(p)
+    want = (ll, gamma[:, 0], np.matmul(gamma.transpose(0, 2, 1), hmm.moments(X)), xi)
+    for a, b in zip(got, want):
+        np.testing.assert_allclose(a, b, rtol=1e-7, atol=1e-6)

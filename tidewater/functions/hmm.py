@@ -13,6 +13,7 @@ exponentiation, so far-away observations never underflow to zero.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -252,6 +253,114 @@ class Params:
         self.means[idx], self.covs[idx] = other.means, other.covs
 
 
+# Restarts are scaled anew once in so many steps of a block.
+SCALED_EVERY = 8
+
+
+class FitSequence:
+    """One sequence laid out for the repeated expectation steps of a fit.
+
+    The steps after the first are cut into blocks of equal length, so that step j of all blocks is worked on at
+    once. ``columns`` has their :func:`moments` as (step in the block, column, block), padded with zeros.
+    """
+
+    def __init__(self, X: np.ndarray, k: int, n_models: int):
+        rows = moments(X)
+        self.rows, self.steps = rows, len(X) - 1
+        self.length, self.blocks = _blocks(len(X))
+        padded = np.zeros((self.blocks * self.length, rows.shape[1]))
+        padded[: self.steps] = rows[1:]
+        self.columns = np.ascontiguousarray(padded.reshape(self.blocks, self.length, -1).transpose(1, 2, 0))
+        # kept between steps: fresh arrays of this size cost more than the sums made in them
+        self.forward = np.empty((self.length + 1) * k * n_models * self.blocks)
+        self.densities, self.posteriors = np.empty((2, self.length * k * n_models * self.blocks))
+
+    def expect(self, p: Params) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Log-likelihood (S,), posteriors of step 0 (S, k), posterior-weighted sums of :func:`moments`
+        (S, k, columns) and expected transition counts (S, k, k)."""
+        weights = _density_weights(p.means, p.covs)
+        with np.errstate(**QUIET):
+            loglik, start, sums, xi = self._expect_scaled_by_block(p, weights)
+            # Posteriors add up to the number of steps unless a number left the range of floats.
+            sound = np.isfinite(loglik) & (np.abs(sums[:, :, 0].sum(1) / len(self.rows) - 1.0) < 1e-9)
+        rest = np.flatnonzero(~sound)
+        if rest.size:
+            log_b = np.matmul(weights[rest], self.rows.T).transpose(0, 2, 1)
+            loglik[rest], gamma, xi[rest] = forward_backward(p.start[rest], p.trans[rest], log_b)
+            start[rest], sums[rest] = gamma[:, 0], np.matmul(gamma.transpose(0, 2, 1), self.rows)
+        return loglik, start, sums, xi
+
+    def _expect_scaled_by_block(self, p: Params, weights: np.ndarray):
+        """:meth:`expect` by the scheme of :func:`forward_backward`, with fewer scalings.
+
+        Forward and backward vectors of a block share the factors that its transfer matrix was scaled by. Their
+        products then add up to the same number at each of its steps, so posteriors need no scaling of their own.
+        """
+        s_, k, columns = weights.shape
+        length, nb = self.length, self.blocks
+        trans_t = np.ascontiguousarray(np.swapaxes(p.trans, 1, 2))
+        alpha = self.forward[: (length + 1) * k * s_ * nb].reshape(length + 1, k, s_, nb)
+        b, gamma = (kept[: length * k * s_ * nb].reshape(length, k, s_, nb) for kept in (self.densities, self.posteriors))
+        np.matmul(weights.transpose(1, 0, 2).reshape(-1, columns), self.columns, out=b.reshape(length, -1, nb))
+        shift = b.max(1)
+        b -= shift[:, None]
+        np.exp(b, out=b)
+        log_first = weights @ self.rows[0]
+        shift_first = log_first.max(1)
+        first = p.start * np.exp(log_first - shift_first[:, None])
+        loglik = shift_first + shift.sum((0, 2))
+
+        # transfer matrices of all blocks, transposed: (to, S, from, block)
+        prod = trans_t.transpose(1, 0, 2)[..., None] * b[0][:, :, None]
+        following = np.empty_like(prod)
+        by_model, following_by_model = (m.reshape(k, s_, -1).transpose(1, 0, 2) for m in (prod, following))
+        for j in range(1, length):
+            if j % SCALED_EVERY == 0:
+                size = prod.sum((0, 2))
+                b[j] /= size
+                loglik += np.log(size).sum(1)
+            np.matmul(trans_t, by_model, out=following_by_model)
+            following *= b[j][:, :, None]
+            prod, following, by_model, following_by_model = following, prod, following_by_model, by_model
+        size = prod.sum((0, 2))
+        loglik += np.log(size).sum(1)
+        prod /= size[:, None]
+
+        # vectors at block edges: the first S go forward, the others backward
+        products = prod.transpose(3, 1, 0, 2)
+        across = np.concatenate([products, np.swapaxes(products[::-1], 2, 3)], axis=1)
+        edges = np.empty((nb + 1, 2 * s_, k, 1))
+        edges[0, :s_, :, 0], edges[0, s_:] = first, 1.0
+        for n in range(nb):
+            if n % SCALED_EVERY == 0:
+                size = edges[n].sum(1, keepdims=True)
+                edges[n] /= size
+                loglik += np.log(size[:s_, 0, 0])
+            np.matmul(across[n], edges[n], out=edges[n + 1])
+        loglik += np.log(edges[nb, :s_].sum((1, 2)))
+
+        # vectors inside every block, all blocks at once
+        alpha[0] = edges[:nb, :s_, :, 0].transpose(2, 1, 0)
+        moved = np.empty((k, s_, nb))
+        for j in range(length):
+            np.matmul(trans_t, alpha[j].transpose(1, 0, 2), out=moved.transpose(1, 0, 2))
+            np.multiply(moved, b[j], out=alpha[j + 1])
+        beta = np.ascontiguousarray(edges[nb - 1 :: -1, s_:, :, 0].transpose(2, 1, 0))
+        beta /= (alpha[length] * beta).sum(0)
+        for j in range(length - 1, -1, -1):
+            np.multiply(alpha[j + 1], beta, out=gamma[j])
+            b[j] *= beta
+            np.matmul(p.trans, b[j].transpose(1, 0, 2), out=beta.transpose(1, 0, 2))
+        start = (alpha[0, :, :, 0] * beta[:, :, 0]).T
+
+        # b now holds u_t = B_t beta_t, and xi_t(i, j) = alpha_{t-1}(i) A(i, j) u_t(j)
+        b[length - (nb * length - self.steps) :, :, :, -1] = 0.0
+        xi = np.matmul(alpha[:length].transpose(0, 2, 1, 3), b.transpose(0, 2, 3, 1)).sum(0) * p.trans
+        sums = np.matmul(gamma.reshape(length, -1, nb), self.columns.transpose(0, 2, 1)).sum(0)
+        sums = sums.reshape(k, s_, columns).transpose(1, 0, 2) + start[..., None] * self.rows[0]
+        return loglik, start, sums, xi
+
+
 def last_states(start: np.ndarray, trans: np.ndarray, log_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every t, given only the rows up to t: the last state of the most probable state
     sequence, and the probability that the chain is in that state at t."""
@@ -282,6 +391,17 @@ def defines_density(start, transition, means, covariances, scaler_mean, scaler_s
     return np.allclose(covs, covs.swapaxes(1, 2)) and bool((np.linalg.eigvalsh(covs) > 0).all())
 
 
+def _first_smallest(values: np.ndarray) -> np.ndarray:
+    """For each column of ``values`` (k, T), which row has the smallest value, the first one on ties: (k, T)."""
+    out = np.empty(values.shape, dtype=bool)
+    left = np.ones(values.shape[1], dtype=bool)
+    for i in range(len(values) - 1):
+        np.logical_and(left, values[i] <= functools.reduce(np.minimum, values[i + 1 :]), out=out[i])
+        left &= ~out[i]
+    out[-1] = left
+    return out
+
+
 def kmeans_centers(X: np.ndarray, k: int, seed: int, iterations: int = 10) -> np.ndarray:
     """k-means++ seeding from ``seed`` followed by Lloyd iterations."""
     rng = np.random.default_rng(seed)
@@ -295,12 +415,12 @@ def kmeans_centers(X: np.ndarray, k: int, seed: int, iterations: int = 10) -> np
         pick = rng.integers(t_) if total <= 0 else rng.choice(t_, p=d2 / total)
         centers.append(X[pick])
     c = np.array(centers, dtype=float)
-    lab = None
+    nearest = None
     for _ in range(iterations):
-        before, lab = lab, ((c ** 2).sum(1)[:, None] - 2.0 * (c @ X.T)).argmin(0)
-        if before is not None and (lab == before).all():
+        before, nearest = nearest, _first_smallest((c ** 2).sum(1)[:, None] - 2.0 * (c @ X.T))
+        if before is not None and np.array_equal(nearest, before):
             break
-        member = (lab == np.arange(k)[:, None]).astype(float)
+        member = nearest.astype(float)
         size = member.sum(1)[:, None]
         c = np.where(size > 0, member @ X / np.maximum(size, 1.0), c)
     return c
@@ -402,9 +522,7 @@ def fit(X: np.ndarray, k: int, seeds, max_iter: int = 1000, tol: float = 1e-4) -
     converged = np.zeros(s_, dtype=bool)
     iterations = np.zeros(s_, dtype=np.int64)
     previous = np.full(s_, -np.inf)
-    rows = moments(X)
-    steps = _blocked(rows.T)
-    length, columns, nb = steps.shape
+    sequence = FitSequence(X, k, s_)
     for _ in range(max_iter):
         sound = _positive_definite(p.covs[active])
         idx = np.flatnonzero(active)
@@ -413,13 +531,7 @@ def fit(X: np.ndarray, k: int, seeds, max_iter: int = 1000, tol: float = 1e-4) -
         if idx.size == 0:
             break
         sub = p.take(idx)
-        weights = _density_weights(sub.means, sub.covs)
-        with np.errstate(**QUIET):
-            by_state = weights.transpose(1, 0, 2)
-            log_b = np.matmul(by_state.reshape(-1, columns), steps).reshape(length, k, len(idx), nb)
-            loglik, start, gamma, xi = _smooth(sub.start, sub.trans, weights @ rows[0], log_b, len(X) - 1)
-            sums = np.matmul(gamma.reshape(length, -1, nb), steps.transpose(0, 2, 1)).sum(0)
-            sums = sums.reshape(by_state.shape).transpose(1, 0, 2) + start[..., None] * rows[0]
+        loglik, start, sums, xi = sequence.expect(sub)
         ok = np.isfinite(loglik) & np.isfinite(start).all(1) & np.isfinite(sums).all((1, 2)) & np.isfinite(xi).all((1, 2))
         failed[idx[~ok]], active[idx[~ok]] = True, False
         good = np.flatnonzero(ok)
