@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import pytest
 from frames import assert_same_rows, duckdb_rows, spark_rows
 
+from tidewater.operators import timeseries as ts
 from tidewater.plans import features as jobs
 
 CASES = [
@@ -71,3 +73,29 @@ def test_features_equal_pandas(spark, sf001):
     assert_same_rows(spark_rows(jobs.spread_features(spark, sf001))[SPREAD_COLUMNS], want[SPREAD_COLUMNS], rel=1e-6, abs_tol=1e-8)
     cross = spark_rows(jobs.cross_asset_features(spark, sf001))
     assert_same_rows(cross, want[list(cross.columns)], rel=1e-6, abs_tol=1e-8)
+
+
+def test_rolling_stats_equal_pandas_on_hard_values(spark):
+    """Missing values, long runs of one value, a value far off, and calendars shorter and longer than the window."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for key, n in enumerate((1, 6, 7, 8, 60)):
+        values = np.where(rng.random(n) < 0.2, np.nan, rng.normal(5.0, 0.1, n))
+        values[8:20], values[25:40], values[45:46] = 0.1, np.nan, 1e12
+        rows += [(key, day, None if np.isnan(v) else float(v)) for day, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "k int, date int, v double")
+    stats = ts.rolling_stats(df, ["v"], ["k"], 7)
+    got = stats.select("*", ts.zscore("v").alias("z")).toPandas().sort_values(["k", "date"], ignore_index=True)
+    for _, part in got.groupby("k"):
+        for i, row in enumerate(part.itertuples()):
+            window = part.v.iloc[max(0, i - 6): i + 1].dropna()
+            flat = window.nunique() < 2
+            assert row.v_mean == pytest.approx(window.mean(), rel=1e-12, nan_ok=True)
+            assert row.v_deviation == (0.0 if flat else pytest.approx(window.std(), rel=1e-9)) or len(window) < 2
+            want = np.nan if flat or np.isnan(row.v) else (row.v - window.mean()) / window.std()
+            assert row.z == pytest.approx(want, rel=1e-9, nan_ok=True)
+
+
+def test_yearly_windows_are_not_summed_anew_for_each_day(spark, sf001):
+    executed = jobs.cross_asset_features(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "RowFrame, -62" in executed and "RowFrame, -251, currentrow" not in executed

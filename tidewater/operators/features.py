@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.config import MART_REQUIRED, SERIES, WARMUP_ROWS
 from tidewater.operators.timeseries import (
-    ENTITY, complete_cases, lag_difference, rolling_zscore, spread, stage_series, trailing,
+    ENTITY, complete_cases, lag_difference, rolling_stats, spread, stage_series, trailing, zscore,
 )
 
 SPREAD_COLUMNS = (
@@ -60,18 +60,19 @@ def spread_ratio(num: str, den: str) -> F.Column:
 
 
 def _spread_columns(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    changed = df.withColumn("_hy_change", lag_difference("hy_oas", keys, 1))
+    yearly = rolling_stats(df, [c for c in ("hy_oas", "ig_oas", "vix") if c in df.columns], keys, 252)
+    changed = yearly.withColumn("_hy_change", lag_difference("hy_oas", keys, 1))
     return changed.select(
-        *keys, "date", *[c for c in df.columns if c not in (*keys, "date")],
+        *keys, "date", *[c for c in yearly.columns if c not in (*keys, "date")],
         spread_ratio("hy_oas", "ig_oas").alias("hy_ig_spread_ratio"),
         lag_difference("hy_oas", keys, 21).alias("hy_oas_mom_21d"),
         lag_difference("hy_oas", keys, 63).alias("hy_oas_mom_63d"),
-        rolling_zscore("hy_oas", keys, 252).alias("hy_oas_zscore_252d"),
-        rolling_zscore("ig_oas", keys, 252).alias("ig_oas_zscore_252d"),
+        zscore("hy_oas").alias("hy_oas_zscore_252d"),
+        zscore("ig_oas").alias("ig_oas_zscore_252d"),
         F.stddev_samp("_hy_change").over(trailing(keys, 21)).alias("hy_oas_vol_21d"),
         F.stddev_samp("_hy_change").over(trailing(keys, 63)).alias("hy_oas_vol_63d"),
         F.avg("hy_oas").over(trailing(keys, 63)).alias("hy_oas_avg_63d"),
-        F.avg("hy_oas").over(trailing(keys, 252)).alias("hy_oas_avg_252d"),
+        F.col("hy_oas_mean").alias("hy_oas_avg_252d"),
     )
 
 
@@ -95,7 +96,7 @@ def cross_asset_features(observations: DataFrame, keys: Sequence[str] = ENTITY,
     w = Window.partitionBy(*keys).orderBy("date")
     crossed = spreads.select(
         "*",
-        rolling_zscore("vix", keys, 252).alias("vix_zscore_252d"),
+        zscore("vix").alias("vix_zscore_252d"),
         lag_difference("vix", keys, 21).alias("vix_mom_21d"),
         lag_difference("yield_curve", keys, 21).alias("yield_curve_mom_21d"),
         F.row_number().over(w).alias("calendar_row"),

@@ -114,11 +114,47 @@ def lag_difference(c: str, keys: Sequence[str], n: int, order: str = "date") ->
     return F.col(c) - F.lag(c, n).over(Window.partitionBy(*keys).orderBy(order))
 
 
-def rolling_zscore(c: str, keys: Sequence[str], n: int, order: str = "date") -> Column:
-    """(value - mean) / sample standard deviation over the last ``n`` rows.
+def rolling_stats(df: DataFrame, cols: Sequence[str], keys: Sequence[str], n: int, order: str = "date") -> DataFrame:
+    """Adds ``<col>_mean`` and ``<col>_deviation`` (of the sample) over the last ``n`` rows, NULLs ignored.
 
-    NULLs inside the frame are ignored; NULL when the value is NULL or the deviation
-    is 0 or undefined.
+    ``order`` is unique within the keys. Each calendar is cut into blocks of ``n`` rows, so that the last ``n``
+    rows are the end of one block and the beginning of the next. Both are running aggregates, and the work
+    doesn't grow with ``n``. Nothing is subtracted, so a far-off value has no effect once it has left the window.
     """
-    frame = trailing(keys, n, order)
-    return F.try_divide(F.col(c) - F.avg(c).over(frame), F.stddev_samp(c).over(frame))
+    row = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1
+    cut = df.withColumn("_row", row).withColumn("_block", F.floor(F.col("_row") / n))
+    block = Window.partitionBy(*keys, "_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def moments(c: str, w: Window) -> Column:
+        # An average of equal values may be off in its last digit, which would give them a deviation.
+        mean = F.when(F.min(c).over(w) == F.max(c).over(w), F.min(c).over(w)).otherwise(F.avg(c).over(w))
+        count = F.count(c).over(w)
+        return F.struct(count.alias("n"), F.sum(c).over(w).alias("sum"), mean.alias("mean"),
+                        (F.var_pop(c).over(w) * count).alias("squares"))
+
+    ends = cut.select("*", *[moments(c, block.orderBy(F.desc("_row"))).alias(f"_end_{c}") for c in cols])
+    parts = ends.select("*", *[moments(c, block.orderBy("_row")).alias(f"_begin_{c}") for c in cols])
+    calendar = Window.partitionBy(*keys).orderBy(order)
+    stats = []
+    for c in cols:
+        begin = F.col(f"_begin_{c}")
+        end = F.when(F.col("_row") % n != n - 1, F.lag(f"_end_{c}", n - 1).over(calendar))
+        parts = parts.withColumn(f"_end_{c}", end)
+        end = F.col(f"_end_{c}")
+        both = (end["n"] > 0) & (begin["n"] > 0)
+        count = F.coalesce(end["n"], F.lit(0)) + begin["n"]
+        total = F.when(both, end["sum"] + begin["sum"]).otherwise(F.coalesce(begin["sum"], end["sum"]))
+        apart = begin["mean"] - end["mean"]
+        squares = F.when(both, end["squares"] + begin["squares"] + apart * apart * end["n"] * begin["n"] / count).otherwise(
+            F.coalesce(begin["squares"], end["squares"]))
+        stats += [F.try_divide(total, count).alias(f"{c}_mean"),
+                  F.when(count > 1, F.sqrt(F.try_divide(squares, count - 1))).alias(f"{c}_deviation")]
+    return parts.select(*df.columns, *stats)
+
+
+def zscore(c: str) -> Column:
+    """(value - mean) / deviation of a column with :func:`rolling_stats`.
+
+    NULL when the value is NULL or the deviation is 0 or undefined.
+    """
+    return F.try_divide(F.col(c) - F.col(f"{c}_mean"), F.col(f"{c}_deviation"))
